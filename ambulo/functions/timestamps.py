@@ -14,7 +14,7 @@ the whole second, which can move the date. Everything else is NULL.
 
 Each accepted form is one regular expression whose groups already enforce
 the hour, minute and second ranges; a match is rewritten into one canonical
-``Y|M|D|seconds-of-day|family`` string with a single replacement, and the
+``Y|M|D|H|m|s|tenths|AP`` string with a single replacement, and the
 timestamp is assembled with ``try_make_timestamp_ntz`` (which refuses
 impossible calendar dates) plus the seconds of the day. The expression per
 column stays small enough for whole-stage code generation.
@@ -31,30 +31,32 @@ _H24 = r"([01]?\d|2[0-3])"
 _H12 = r"(0?[1-9]|1[0-2])"
 _MIN = r"([0-5]\d)"
 
-ISO_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T]" + _H24 + ":" + _MIN + r"(?::" + _MIN + r"(?:\.(\d)\d*)?)?)?$"
-US24_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: " + _H24 + ":" + _MIN + r"(?::" + _MIN + r")?)?$"
-US12_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) " + _H12 + ":" + _MIN + r"(?::" + _MIN + r")? ?([AaPp])[Mm]$"
-COMPACT_PATTERN = r"^(\d{4})(\d{2})(\d{2})$"
+ISO_PATTERN = r"(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T]" + _H24 + ":" + _MIN + r"(?::" + _MIN + r"(?:\.(\d)\d*)?)?)?"
+US24_PATTERN = r"(\d{1,2})/(\d{1,2})/(\d{4})(?: " + _H24 + ":" + _MIN + r"(?::" + _MIN + r")?)?"
+US12_PATTERN = r"(\d{1,2})/(\d{1,2})/(\d{4}) " + _H12 + ":" + _MIN + r"(?::" + _MIN + r")? ?([AaPp])[Mm]"
+COMPACT_PATTERN = r"(\d{4})(\d{2})(\d{2})"
+
+# One anchored alternation of the four forms. Groups: ISO 1-7, US 24-hour
+# 8-13, US 12-hour 14-20, compact 21-23. Groups of the alternatives that did
+# not match are replaced by empty text, so one template serves all forms.
+ANY_PATTERN = "^(?:" + "|".join((ISO_PATTERN, US24_PATTERN, US12_PATTERN, COMPACT_PATTERN)) + ")$"
+CANONICAL = "$1$10$16$21|$2$8$14$22|$3$9$15$23|$4$11$17|$5$12$18|$6$13$19|$7|$20"
 
 # Names of the accepted forms, as reported by :func:`timestamp_form`.
 FORMS = ("iso_datetime", "iso_date", "us_24h", "us_12h", "us_date", "compact_date", "blank", "invalid")
 
 
 def timestamp_parts(c: str | Column) -> Column:
-    """Array ``[Y, M, D, H, m, s, tenths, AP, family]`` (strings, empty when absent);
+    """Array ``[Y, M, D, H, m, s, tenths, AP]`` (strings, empty when absent);
     NULL when the text matches no accepted form."""
     s = F.trim(_col(c))
-    canonical = (
-        F.when(s.rlike(ISO_PATTERN), F.regexp_replace(s, ISO_PATTERN, "$1|$2|$3|$4|$5|$6|$7||iso"))
-        .when(s.rlike(US24_PATTERN), F.regexp_replace(s, US24_PATTERN, "$3|$1|$2|$4|$5|$6|||us"))
-        .when(s.rlike(US12_PATTERN), F.regexp_replace(s, US12_PATTERN, "$3|$1|$2|$4|$5|$6||$7|us"))
-        .when(s.rlike(COMPACT_PATTERN), F.regexp_replace(s, COMPACT_PATTERN, "$1|$2|$3|||||compact"))
-    )
-    return F.split(canonical, r"\|", -1)
+    return F.split(F.when(s.rlike(ANY_PATTERN), F.regexp_replace(s, ANY_PATTERN, CANONICAL)), r"\|", -1)
 
 
 def _int(parts: Column, i: int) -> Column:
-    return F.get(parts, i).try_cast("int")
+    # The patterns admit only ASCII digits here, so a plain cast cannot fail;
+    # an absent part is mapped to NULL first (a failing cast is far slower).
+    return F.nullif(F.get(parts, i), F.lit("")).cast("int")
 
 
 def timestamp_from_parts(parts: Column) -> Column:
@@ -80,7 +82,8 @@ def timestamp_form(c: str | Column) -> Column:
     """Which accepted form a raw time value takes (see :data:`FORMS`)."""
     raw = _col(c)
     parts = timestamp_parts(raw)
-    family = F.get(parts, 8)
+    text = F.trim(raw)
+    family = F.when(text.contains("/"), F.lit("us")).when(text.contains("-"), F.lit("iso")).otherwise(F.lit("compact"))
     has_time = F.get(parts, 3) != F.lit("")
     has_ampm = F.get(parts, 7) != F.lit("")
     return (

@@ -74,13 +74,23 @@ def add_record_hash(df: DataFrame, cols: Sequence[str] = spec.HASH_ORDER, name:
     return df.withColumn(name, record_hash(list(cols)))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a CPU-heavy projection every core when the input has fewer splits
+    than cores (one small file is one split). Large inputs, which already
+    have many splits, are left as they are: no shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def standardize(bronze: DataFrame) -> DataFrame:
     """Type every bronze row once: the silver columns plus ``error_type``.
 
     One narrow projection (no shuffle). The fingerprint is taken from the raw
     values, so it is computed before the raw columns are replaced.
     """
-    hashed = add_record_hash(bronze)
+    hashed = add_record_hash(spread(bronze))
     typed = clean_text_columns(hashed)
     typed = parse_timestamps(typed)
     typed = parse_ints(typed)
