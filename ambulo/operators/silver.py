@@ -78,6 +78,8 @@ def spread(df: DataFrame) -> DataFrame:
     """Give a CPU-heavy projection every core when the input has fewer splits
     than cores (one small file is one split). Large inputs, which already
     have many splits, are left as they are: no shuffle."""
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)

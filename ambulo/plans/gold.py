@@ -14,7 +14,6 @@ from ambulo.operators import integrity
 from ambulo.plans.inputs import silver, table
 from ambulo.session import checkpoint_root
 
-ORDER = F.col("silver_id")
 
 
 @dataclass
@@ -32,7 +31,7 @@ def dimension_values(clean: DataFrame, name: str) -> tuple[DataFrame, object]:
         values = dims.shared_values(clean, next(iter(d.roles.values())) + tuple(s for r in list(d.roles.values())[1:] for s in r), d.attributes[0])
         return values, F.struct("silver_id", "__role")
     sources = next(iter(d.roles.values()))
-    return clean.select("silver_id", *[F.col(s).alias(a) for s, a in zip(sources, d.attributes)]), ORDER
+    return clean.select("silver_id", *[F.col(s).alias(a) for s, a in zip(sources, d.attributes)]), F.col("silver_id")
 
 
 def start_members(spark: SparkSession, name: str, existing: DataFrame | None) -> DataFrame:
@@ -48,7 +47,7 @@ def start_members(spark: SparkSession, name: str, existing: DataFrame | None) ->
 def merge_dimension(clean: DataFrame, name: str, existing: DataFrame) -> DataFrame:
     d = spec.DIMENSION_BY_NAME[name]
     values, order = dimension_values(clean, name)
-    values = values.withColumn("__order", order) if not isinstance(order, str) else values
+    values = values.withColumn("__order", order)
     return dims.merge_members(
         values,
         existing,
@@ -208,3 +207,64 @@ def unknown_member_share(spark: SparkSession, folder: str) -> DataFrame:
         "rows",
         F.try_divide(F.col("s.unknown_rows").cast("double"), F.col("rows")).alias("share"),
     )
+
+
+def star_response_report(spark: SparkSession, folder: str, by: str = "county_name") -> DataFrame:
+    """Response and transport times and flag counts by a dimension attribute or a date role.
+
+    ``by`` is an attribute of one of the dimensions (e.g. ``county_name``,
+    ``provider_type_service_level``) or a date role key (e.g.
+    ``incident_date_key``), reported as the date.
+    """
+    star = _star(spark, folder)
+    fact = star.fact
+    if by in spec.DATE_ROLES:
+        group = dims_date_label(by)
+        grouped = fact.withColumn("group_value", group)
+    else:
+        owner = next(d for d in spec.DIMENSIONS if by in d.attributes)
+        role = next(iter(owner.roles))
+        members = star.members[owner.name]
+        if owner.kind == "current":
+            members = members.filter(F.col("is_current"))
+        lookup = members.select(F.col(owner.key).alias(role), F.col(by).cast("string").alias("group_value"))
+        grouped = fact.join(lookup, role, "left")
+    return grouped.groupBy("group_value").agg(
+        F.count(F.lit(1)).alias("encounters"),
+        F.avg("provider_to_scene_mins").alias("avg_scene_mins"),
+        F.avg("provider_to_destination_mins").alias("avg_destination_mins"),
+        F.count_if(F.col("injury_flg") == "Y").alias("injuries"),
+        F.count_if(F.col("naloxone_given_flg") == "Y").alias("naloxone"),
+    )
+
+
+def dims_date_label(role: str):
+    from ambulo.functions.dates import date_from_key
+
+    return date_from_key(F.col(role)).cast("string")
+
+
+def summary_fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily summary totals (summed over runs) against fact counts per date and county group."""
+    from ambulo.functions.dates import date_from_key
+    from ambulo.operators import summary
+
+    clean = silver(spark, folder)
+    star = build_star(spark, clean, table(spark, folder, "county_dim"), table(spark, folder, "provider_dim"))
+    per_run = summary.daily_summary(clean, by_run=True)
+    sums = per_run.groupBy("incident_date", F.upper("incident_county").alias("county_group")).agg(
+        F.sum("total_incidents").alias("summary_total")
+    )
+    counties = star.members["county"].select("county_key", F.upper("county_name").alias("county_group"))
+    facts = (
+        star.fact.join(counties, "county_key", "left")
+        .groupBy(date_from_key("incident_date_key").alias("incident_date"), "county_group")
+        .agg(F.count(F.lit(1)).alias("fact_total"))
+    )
+    both = sums.join(facts, ["incident_date", "county_group"], "full_outer")
+    return both.select(
+        "incident_date",
+        "county_group",
+        F.coalesce("summary_total", F.lit(0)).cast("bigint").alias("summary_total"),
+        F.coalesce("fact_total", F.lit(0)).cast("bigint").alias("fact_total"),
+    ).withColumn("difference", F.col("summary_total") - F.col("fact_total"))
