@@ -65,3 +65,50 @@ def step_duration_stats(spark: SparkSession, folder: str) -> DataFrame:
         F.avg(secs).alias("avg_seconds"),
         F.max(secs).alias("max_seconds"),
     )
+
+
+# DuckDB statements of what some of these jobs return, over the input tables
+# registered as views under their names.
+CURRENT_WATERMARKS_SQL = """
+SELECT pipeline_name, last_bronze_id, updated_utc FROM (
+  SELECT *, row_number() OVER (PARTITION BY pipeline_name ORDER BY updated_utc DESC, last_bronze_id DESC) AS rn
+  FROM watermark_log) WHERE rn = 1
+"""
+
+WATERMARK_REGRESSIONS_SQL = """
+SELECT pipeline_name, updated_utc, previous_mark, last_bronze_id AS new_mark FROM (
+  SELECT *, lag(last_bronze_id) OVER (PARTITION BY pipeline_name ORDER BY updated_utc, last_bronze_id) AS previous_mark
+  FROM (SELECT DISTINCT pipeline_name, updated_utc, last_bronze_id FROM watermark_log))
+WHERE last_bronze_id < previous_mark
+"""
+
+STEP_METRICS_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY step_log_id ORDER BY event_utc DESC,
+         CASE status WHEN 'FAILED' THEN 3 WHEN 'SUCCESS' THEN 2 ELSE 1 END DESC) AS rn
+  FROM step_log),
+starts AS (
+  SELECT step_log_id, coalesce(min(event_utc) FILTER (WHERE status = 'STARTED'), min(event_utc)) AS started_utc
+  FROM step_log GROUP BY step_log_id)
+SELECT r.step_log_id, r.run_id, r.step_name, s.started_utc,
+       CASE WHEN r.status <> 'STARTED' THEN r.event_utc END AS ended_utc, r.status,
+       r.rows_in, r.rows_out, r.rows_reject, r.error_message
+FROM ranked r JOIN starts s USING (step_log_id) WHERE r.rn = 1
+"""
+
+RUN_AUDIT_STATUS_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY event_utc DESC,
+         CASE status WHEN 'FAILED' THEN 3 WHEN 'SUCCESS' THEN 2 ELSE 1 END DESC) AS rn
+  FROM run_audit_log),
+failed AS (
+  SELECT run_id, error_message FROM (
+    SELECT run_id, error_message, row_number() OVER (PARTITION BY run_id ORDER BY event_utc DESC) AS rn
+    FROM run_audit_log WHERE status = 'FAILED') WHERE rn = 1),
+counts AS (SELECT run_id, count(*) AS n FROM ems_raw GROUP BY run_id),
+firsts AS (SELECT run_id, min(event_utc) AS started_utc FROM run_audit_log GROUP BY run_id)
+SELECT r.run_id, r.file_name, f.started_utc, CASE WHEN r.status <> 'RUNNING' THEN r.event_utc END AS ended_utc,
+       r.status, coalesce(c.n, 0) AS rows_bronze, x.error_message
+FROM ranked r JOIN firsts f USING (run_id) LEFT JOIN counts c USING (run_id) LEFT JOIN failed x USING (run_id)
+WHERE r.rn = 1
+"""

@@ -94,3 +94,21 @@ def trace_to_source(spark: SparkSession, folder: str) -> DataFrame:
     raw = bronze(spark, folder)
     rejects = silver_ops.new_rejects(silver_ops.reject_rows(silver_ops.standardize(raw)))
     return reconcile.trace_rejects(rejects, raw)
+
+
+# DuckDB statements of what some of these jobs return, over the input tables
+# registered as views under their names.
+FLAG_TOKEN_CENSUS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS flag_column, {c} AS raw_token, count(*) AS rows, "
+    f"CASE WHEN upper(trim({c}, ' ')) IN ('Y', 'YES', '1', 'TRUE', 'T') THEN 'Y' "
+    f"WHEN upper(trim({c}, ' ')) IN ('N', 'NO', '0', 'FALSE', 'F') THEN 'N' "
+    f"WHEN {c} IS NULL OR trim({c}, ' ') = '' THEN NULL ELSE 'X' END AS normalized FROM ems_raw GROUP BY {c}"
+    for c in spec.FLAG_COLUMNS
+)
+
+COLUMN_VALUE_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS null_values, "
+    f"count(*) FILTER (WHERE trim({c}, ' ') = '') AS blank_values, count(DISTINCT {c}) AS distinct_values, "
+    f"CAST(max(length({c})) AS INTEGER) AS max_length, avg(length({c})) AS avg_length FROM ems_raw"
+    for c in spec.RAW_COLUMNS
+)

@@ -94,3 +94,42 @@ def bronze_high_water_mark(spark: SparkSession, folder: str, default: int = 0) -
 def bronze_rows_per_run(spark: SparkSession, folder: str) -> DataFrame:
     """Landed rows per load with its file, load time and id range."""
     return state.bronze_runs(bronze(spark, folder))
+
+
+# DuckDB statements of what some of these jobs return, over the input tables
+# registered as views under their names.
+BRONZE_ROWS_PER_RUN_SQL = """
+SELECT run_id, min(file_name) AS file_name, min(load_utc) AS load_utc, count(*) AS rows,
+       min(bronze_id) AS min_bronze_id, max(bronze_id) AS max_bronze_id, max(source_row_num) AS max_source_row_num
+FROM ems_raw GROUP BY run_id
+"""
+
+BRONZE_HIGH_WATER_MARK_SQL = "SELECT coalesce(max(bronze_id), 0) AS max_bronze_id FROM ems_raw"
+
+CLEAN_TEXT_COLUMNS_SQL = "SELECT bronze_id, " + ", ".join(
+    f"nullif(trim({c}, ' '), '') AS {c}" for c in spec.TEXT_COLUMNS
+) + " FROM ems_raw"
+
+PARSE_MINUTE_VALUES_SQL = "SELECT bronze_id, " + ", ".join(
+    f"CASE WHEN regexp_full_match(trim({c}, ' '), '[+-]?[0-9]+') THEN TRY_CAST(trim({c}, ' ') AS INTEGER) END AS {c}"
+    for c in spec.MINUTE_COLUMNS
+) + " FROM ems_raw"
+
+
+def _flag_sql(c: str) -> str:
+    t = f"upper(trim({c}, ' '))"
+    return (
+        f"CASE WHEN {t} IN ('Y', 'YES', '1', 'TRUE', 'T') THEN 'Y' WHEN {t} IN ('N', 'NO', '0', 'FALSE', 'F') THEN 'N' "
+        f"WHEN {c} IS NULL OR trim({c}, ' ') = '' THEN NULL ELSE 'X' END"
+    )
+
+
+NORMALIZE_YES_NO_FLAGS_SQL = "SELECT bronze_id, " + ", ".join(f"{_flag_sql(c)} AS {c}" for c in spec.FLAG_COLUMNS) + " FROM ems_raw"
+
+PENDING_BRONZE_ROWS_SQL = """
+WITH mark AS (
+  SELECT coalesce(max(last_bronze_id), 0) AS m FROM (
+    SELECT last_bronze_id, row_number() OVER (ORDER BY updated_utc DESC, last_bronze_id DESC) AS rn
+    FROM watermark_log WHERE pipeline_name = 'SILVER_EMS') WHERE rn = 1)
+SELECT ems_raw.* FROM ems_raw, mark WHERE bronze_id > mark.m
+"""
