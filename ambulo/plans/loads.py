@@ -249,8 +249,7 @@ def run_gold(
         if full_refresh:
             rebuild_summaries(wh, new_rows)
         else:
-            run_summary = summary.daily_summary(new_rows.filter(F.col("run_id") == F.lit(run_id)), by_run=True)
-            replace_run(wh, run_summary.drop("run_id"), run_id)
+            replace_published_runs(wh, new_rows)
         if full_refresh:
             wh.commit_generation("gold")
         result = StepResult(spec.GOLD_STEP, "SUCCESS", rows_in, rows_out, 0)
@@ -268,6 +267,16 @@ def rebuild_summaries(wh: Warehouse, clean: DataFrame, load_time: datetime | Non
     rows.write.mode("overwrite").partitionBy("run_id").parquet(wh.path("daily_summary"))
 
 
+def replace_published_runs(wh: Warehouse, new_rows: DataFrame, load_time: datetime | None = None) -> None:
+    """Replace the daily summary of every run whose silver rows this load published.
+
+    Dynamic partition overwrite rewrites exactly those runs' partitions; other
+    runs stay as they are.
+    """
+    rows = summary.daily_summary(new_rows, by_run=True).withColumn("load_utc", F.lit(load_time or utc_now()).cast("timestamp_ntz"))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(wh.path("daily_summary"))
+
+
 def replace_run(wh: Warehouse, rows: DataFrame, run_id: str, load_time: datetime | None = None) -> None:
     """Replace one run's daily summary; an empty result clears the run, other runs stay."""
     stamped = rows.withColumn("load_utc", F.lit(load_time or utc_now()).cast("timestamp_ntz"))
