@@ -47,10 +47,14 @@ def clean_text_columns(df: DataFrame, cols: Sequence[str] = spec.TEXT_COLUMNS) -
 def parse_timestamps(df: DataFrame, cols: dict[str, str] = spec.TIMESTAMP_COLUMNS) -> DataFrame:
     """Raw time text -> ``timestamp_ntz``; the canonical parts are projected first
     so each column's regular expressions run once per row."""
-    parts = {f"__ts_{raw}": timestamp_parts(raw) for raw in cols}
-    out = df.withColumns(parts)
-    out = out.withColumns({typed: timestamp_from_parts(F.col(f"__ts_{raw}")) for raw, typed in cols.items()})
-    return out.drop(*parts.keys())
+    names = [f"__ts_{raw}" for raw in cols]
+    # The parts come out of a generator (``inline`` of a one-element array), so
+    # the optimizer cannot push a later filter on the parsed times below this
+    # point, which would inline and repeat the regular expressions there.
+    parts = F.struct(*[timestamp_parts(raw).alias(n) for raw, n in zip(cols, names)])
+    out = df.select("*", F.inline(F.array(parts)))
+    out = out.withColumns({typed: timestamp_from_parts(F.col(n)) for (raw, typed), n in zip(cols.items(), names)})
+    return out.drop(*names)
 
 
 def parse_ints(df: DataFrame, cols: Sequence[str] = spec.MINUTE_COLUMNS) -> DataFrame:
