@@ -113,6 +113,22 @@ def standardize(bronze: DataFrame) -> DataFrame:
     )
 
 
+def valid_fingerprints(bronze: DataFrame) -> DataFrame:
+    """(silver_id, run_id, record_hash) of valid rows, computed from only the
+    columns the rules read: one event-time parse instead of six."""
+    hashed = add_record_hash(spread(bronze))
+    timed = parse_timestamps(hashed.select("bronze_id", "run_id", "record_hash", "incident_dt", "incident_county", *spec.FLAG_COLUMNS), {"incident_dt": "incident_dttm"})
+    checked = timed.select(
+        F.col("bronze_id").alias("silver_id"),
+        "run_id",
+        "record_hash",
+        "incident_dttm",
+        clean_text("incident_county").alias("incident_county"),
+        *[normalize_flag(c).alias(c) for c in spec.FLAG_COLUMNS],
+    )
+    return checked.filter(reject_reason().isNull()).select("silver_id", "run_id", "record_hash")
+
+
 def classify_rejects(bronze: DataFrame) -> DataFrame:
     """``bronze_id`` and the first failed rule (NULL when the row is valid)."""
     return standardize(bronze).select(F.col("silver_id").alias("bronze_id"), "error_type")
@@ -160,6 +176,7 @@ def drop_known_records(
     mark: int = 0,
     batch_size: int = 50_000,
     id_col: str = "silver_id",
+    candidates: DataFrame | None = None,
 ) -> DataFrame:
     """Drop rows whose fingerprint is already known, then resolve identical rows.
 
@@ -174,22 +191,27 @@ def drop_known_records(
     The winner per fingerprint is found with a grouped ``min`` (partial
     aggregation, so a fingerprint held by a third of all rows is combined
     map-side) and applied with a semi-join, which adaptive execution splits
-    when a key is skewed.
+    when a key is skewed. ``candidates`` may give the same rows narrowed to
+    (id, run_id, record_hash), so deciding the winners does not recompute the
+    wide rows.
     """
     if twins not in TWIN_MODES:
         raise ValueError(f"twins must be one of {TWIN_MODES}")
+    deciders = candidates if candidates is not None else valid.select(id_col, "run_id", "record_hash")
     remaining = valid
     if known_hashes is not None:
-        remaining = remaining.join(known_hashes.select("record_hash").distinct(), "record_hash", "left_anti")
+        known = known_hashes.select("record_hash").distinct()
+        remaining = remaining.join(known, "record_hash", "left_anti")
+        deciders = deciders.join(known, "record_hash", "left_anti")
     if twins == "first":
-        winners = remaining.groupBy("record_hash").agg(F.min(id_col).alias(id_col))
+        winners = deciders.groupBy("record_hash").agg(F.min(id_col).alias(id_col))
         return remaining.join(winners, ["record_hash", id_col], "left_semi")
     if twins == "run":
         scope = F.col("run_id")
     else:
         scope = F.floor((F.col(id_col) - F.lit(mark) - 1) / F.lit(batch_size)).cast("bigint")
+    winners = deciders.withColumn("__scope", scope).groupBy("record_hash").agg(F.min_by("__scope", F.col(id_col)).alias("__scope"))
     scoped = remaining.withColumn("__scope", scope)
-    winners = scoped.groupBy("record_hash").agg(F.min_by("__scope", F.col(id_col)).alias("__scope"))
     return scoped.join(winners, ["record_hash", "__scope"], "left_semi").drop("__scope")
 
 
@@ -211,11 +233,12 @@ def silver_increment(
 
     Returns ``(clean, rejects)``; neither is written here.
     """
-    typed = standardize(rows_after(bronze, mark, upper))
+    pending = rows_after(bronze, mark, upper)
+    typed = standardize(pending)
     rejects = new_rejects(reject_rows(typed), existing_rejects)
     valid = typed.filter(F.col("error_type").isNull())
-    clean = project_clean(drop_known_records(valid, known_hashes, twins, mark, batch_size))
-    return clean, rejects
+    kept = drop_known_records(valid, known_hashes, twins, mark, batch_size, candidates=valid_fingerprints(pending))
+    return project_clean(kept), rejects
 
 
 def known_hashes_from_bronze(bronze: DataFrame, mark: int) -> DataFrame:
