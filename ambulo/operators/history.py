@@ -28,8 +28,10 @@ def scd2_versions(
     the next version's start date (the last to 9999-12-31, current).
 
     The change test is a ``lag`` inside (key, day) slices plus one ``lag``
-    over per-day first/last summaries, so no window ever holds a whole
-    key's rows: a key holding a third of all rows is split by day.
+    over per-day first/last summaries, and the next version's start is a
+    ``lead`` inside the slice or over the days holding a start, so no window
+    ever holds a whole key's rows: a key holding a third of all rows is split
+    by day.
     """
     keys = [f"__key{i}" for i in range(len(key_cols))]
     base = rows.filter(F.col(tracked).isNotNull()).select(
@@ -58,12 +60,20 @@ def scd2_versions(
     )
     cols = [*keys, *key_cols, tracked, "__t", "__id", "__d"]
     starts = inner_starts.select(*cols).unionByName(first_rows.select(*cols))
-    ver_w = Window.partitionBy(*keys).orderBy("__t", "__id")
-    versions = starts.withColumn("__next", F.lead("__d").over(ver_w)).withColumn("__n", F.row_number().over(ver_w))
+    # next version start: inside the (key, day) slice, else the next day holding a start
+    in_day = Window.partitionBy(*keys, "__d").orderBy("__t", "__id")
+    starts = starts.withColumn("__next_here", F.lead("__d").over(in_day)).withColumn("__i", F.row_number().over(in_day))
+    start_days = starts.select(*keys, "__d").distinct()
+    per_key = Window.partitionBy(*keys).orderBy("__d")
+    start_days = start_days.withColumn("__next_day", F.lead("__d").over(per_key)).withColumn(
+        "__first_day", F.row_number().over(per_key) == 1
+    )
+    versions = starts.join(start_days, [*keys, "__d"]).withColumn("__next", F.coalesce("__next_here", "__next_day"))
+    first = F.col("__first_day") & (F.col("__i") == 1)
     return versions.select(
         *key_cols,
         tracked,
-        F.when(F.col("__n") == 1, F.lit(OPEN_START).cast("date")).otherwise(F.col("__d")).alias("effective_start"),
+        F.when(first, F.lit(OPEN_START).cast("date")).otherwise(F.col("__d")).alias("effective_start"),
         F.coalesce(F.col("__next"), F.lit(OPEN_END).cast("date")).alias("effective_end"),
         F.col("__next").isNull().alias("is_current"),
     )

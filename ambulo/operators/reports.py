@@ -252,16 +252,43 @@ def response_quantiles(clean: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def incident_bursts(clean: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Per county group, incidents split into bursts by gaps over ``gap_minutes``.
 
-    Rows are first collapsed to distinct (county, second) counts, so repeated
-    times cost nothing; the gap test is a ``lag`` over those distinct times.
+    No window ever holds a whole county. Rows are collapsed to distinct
+    (county, second) counts; gaps are found inside (county, day) slices, and
+    a day's first incident starts a real burst only if the previous day's last
+    incident is more than the gap away (a window over per-day summaries, at
+    most one row per calendar day). Each local burst is then attached to the
+    real burst it continues: the latest real start at or before it, a running
+    maximum over the same day summaries. Bursts spanning days merge in a final
+    aggregate.
     """
+    gap = gap_minutes * 60
     per_time = county_group(clean).groupBy(F.col(COUNTY_GROUP).alias("county_group"), "incident_dttm").agg(
         F.count(F.lit(1)).alias("n")
+    ).withColumn("day", F.to_date("incident_dttm"))
+    slice_w = Window.partitionBy("county_group", "day").orderBy("incident_dttm")
+    since = F.timestamp_diff("SECOND", F.lag("incident_dttm").over(slice_w), F.col("incident_dttm"))
+    local = per_time.withColumn("__start", F.when(since.isNull() | (since > gap), 1).otherwise(0))
+    local = local.withColumn("__no", F.sum("__start").over(slice_w.rowsBetween(Window.unboundedPreceding, 0)))
+    pieces = local.groupBy("county_group", "day", "__no").agg(
+        F.min("incident_dttm").alias("p_start"), F.max("incident_dttm").alias("p_end"), F.sum("n").alias("n")
     )
-    w = Window.partitionBy("county_group").orderBy("incident_dttm")
-    gap = F.timestamp_diff("SECOND", F.lag("incident_dttm").over(w), F.col("incident_dttm"))
-    flagged = per_time.withColumn("__new", F.when(gap.isNull() | (gap > gap_minutes * 60), 1).otherwise(0))
-    labelled = flagged.withColumn("__burst", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return labelled.groupBy("county_group", "__burst").agg(
-        F.min("incident_dttm").alias("burst_start"), F.max("incident_dttm").alias("burst_end"), F.sum("n").alias("incidents")
-    ).drop("__burst")
+    days = pieces.groupBy("county_group", "day").agg(
+        F.min("p_start").alias("first_ts"),
+        F.max("p_end").alias("last_ts"),
+        F.max("__no").alias("pieces"),
+        F.max("p_start").alias("last_piece_start"),
+    )
+    day_w = Window.partitionBy("county_group").orderBy("day")
+    prev_end = F.lag("last_ts").over(day_w)
+    days = days.withColumn(
+        "__real_first", F.when(prev_end.isNull() | (F.timestamp_diff("SECOND", prev_end, F.col("first_ts")) > gap), F.col("first_ts"))
+    ).withColumn("__inner", F.when(F.col("pieces") > 1, F.col("last_piece_start")))
+    upto_here = F.max("__real_first").over(day_w.rowsBetween(Window.unboundedPreceding, 0))
+    before = F.max("__inner").over(day_w.rowsBetween(Window.unboundedPreceding, -1))
+    days = days.withColumn("__anchor", F.greatest(upto_here, before)).select("county_group", "day", "__anchor")
+    anchored = pieces.join(days, ["county_group", "day"]).withColumn(
+        "burst_start", F.when(F.col("__no") == 1, F.col("__anchor")).otherwise(F.col("p_start"))
+    )
+    return anchored.groupBy("county_group", "burst_start").agg(
+        F.max("p_end").alias("burst_end"), F.sum("n").alias("incidents")
+    ).select("county_group", "burst_start", "burst_end", "incidents")
