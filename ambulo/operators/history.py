@@ -104,3 +104,53 @@ def asof_lookup(
     return probe.select(id_col).join(best, id_col, "left").select(
         id_col, F.coalesce(F.col(key), F.lit(fallback)).cast("int").alias(key)
     )
+
+
+def apply_scd2(
+    dim: DataFrame,
+    changes: DataFrame,
+    key: str,
+    natural_key: Sequence[str],
+    tracked: Sequence[str],
+    as_of: str,
+) -> DataFrame:
+    """Apply attribute changes to a type-2 dimension as of a date.
+
+    ``changes`` holds the natural key and tracked attributes of members as
+    they are on ``as_of``. A current member whose tracked attributes differ
+    (case-insensitively, NULL equal to NULL) is expired (effective_end =
+    as_of, no longer current) and a new current version is added from as_of
+    to 9999-12-31 with the next key; unseen natural keys become new members.
+    Unchanged members and history rows are kept as they are.
+    """
+    from ambulo.operators.dimensions import assign_keys
+
+    nk = [f"__n{i}" for i in range(len(natural_key))]
+    tk = [f"__t{i}" for i in range(len(tracked))]
+    cur = dim.filter(F.col("is_current")).select(
+        key, *[match_key(c).alias(n) for c, n in zip(natural_key, nk)], *[match_key(c).alias(t) for c, t in zip(tracked, tk)]
+    )
+    chg = changes.select(
+        *natural_key, *tracked, *[match_key(c).alias(n) for c, n in zip(natural_key, nk)], *[match_key(c).alias(t) for c, t in zip(tracked, tk)]
+    ).dropDuplicates(nk)
+    joined = chg.join(cur.withColumnRenamed(key, "__old").select("__old", *nk, *[F.col(t).alias(f"{t}_old") for t in tk]), nk, "left")
+    differs = F.lit(False)
+    for t in tk:
+        differs = differs | (F.col(t) != F.col(f"{t}_old"))
+    moved = joined.filter(F.col("__old").isNull() | differs)
+    expired_keys = moved.filter(F.col("__old").isNotNull()).select(F.col("__old").alias(key))
+    day = F.lit(as_of).cast("date")
+    expired = dim.join(expired_keys.withColumn("__x", F.lit(True)), key, "left").select(
+        *[
+            F.when(F.col("__x"), day).otherwise(F.col(c)).alias(c) if c == "effective_end"
+            else F.when(F.col("__x"), F.lit(False)).otherwise(F.col(c)).alias(c) if c == "is_current"
+            else F.col(c)
+            for c in dim.columns
+        ]
+    )
+    new = assign_keys(moved.select(*natural_key, *tracked, *nk), dim, key, nk)
+    additions = new.select(
+        key, *natural_key, *tracked, day.alias("effective_start"), F.lit(OPEN_END).cast("date").alias("effective_end"),
+        F.lit(True).alias("is_current"), *([F.lit(0).alias("unknown_flag")] if "unknown_flag" in dim.columns else []),
+    )
+    return expired.unionByName(additions.select(*dim.columns))

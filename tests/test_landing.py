@@ -51,3 +51,25 @@ def test_text_line_numbers(spark, tmp_path):
     assert len(rows) == 20000
     assert all(rows[i + 1] == f"line {i}" for i in range(20000))
     assert os.path.basename(got.first()["file_name"]) == "feed.csv"
+
+
+def test_quoted_feed_option(spark):
+    cols = ["a", "b", "c"]
+    df = spark.createDataFrame([('"p,q",r,s',)], "line string")
+    got = [tuple(r) for r in landing.split_fields(df, cols, quote='"').select(*cols).collect()]
+    assert got == [("p,q", "r", "s")]
+
+
+def test_contract_and_lineage(spark):
+    from datetime import datetime
+
+    from ambulo.operators import bronze
+
+    df = spark.createDataFrame([("/in/a.csv", "xx", None), ("/in/a.csv", "x", "y")], "file_name string, incident_dt string, incident_county string")
+    found = bronze.contract_violations(df, {"incident_dt": 1}, required=["incident_county"]).collect()
+    assert {(r["column_name"], r["violations"], r["missing"]) for r in found} == {("incident_dt", 1, 0), ("incident_county", 0, 1)}
+    stamped = bronze.stamp_lineage(df, "run-9", datetime(2024, 1, 1)).first()
+    assert (stamped["file_name"], stamped["run_id"]) == ("a.csv", "run-9")
+    counted, obs = bronze.count_loaded(df)
+    counted.write.format("noop").mode("overwrite").save()
+    assert obs.get["rows"] == 2
