@@ -9,6 +9,7 @@ from ambulo import spec
 from ambulo.operators import profiling, reconcile
 from ambulo.operators import silver as silver_ops
 from ambulo.plans.inputs import bronze, silver, typed_bronze
+from ambulo.plans.silver_sql import SILVER_SQL, TYPED_SQL
 
 WIDE_COLUMNS = (
     "chief_complaint_dispatch",
@@ -112,3 +113,25 @@ COLUMN_VALUE_PROFILE_SQL = " UNION ALL ".join(
     f"CAST(max(length({c})) AS INTEGER) AS max_length, avg(length({c})) AS avg_length FROM ems_raw"
     for c in spec.RAW_COLUMNS
 )
+
+REJECT_RATES_SQL = f"""
+WITH {TYPED_SQL},
+totals AS (SELECT run_id, count(*) AS bronze_rows FROM typed GROUP BY run_id)
+SELECT r.run_id, r.file_name, r.error_type, count(*) AS rejects, t.bronze_rows, count(*) / t.bronze_rows AS reject_rate
+FROM typed r JOIN totals t USING (run_id) WHERE r.error_type IS NOT NULL GROUP BY r.run_id, r.file_name, r.error_type, t.bronze_rows
+"""
+
+GOLD_WIDTH_OVERFLOW_SQL = f"""
+WITH {SILVER_SQL}
+""" + " UNION ALL ".join(
+    f"SELECT silver_id, '{c}' AS column_name, CAST(length({c}) AS INTEGER) AS length FROM silver WHERE length({c}) > 255"
+    for c in WIDE_COLUMNS
+)
+
+RUN_RECONCILIATION_SQL = f"""
+WITH {SILVER_SQL}
+SELECT t.run_id, count(*) AS bronze_rows, count(s.silver_id) AS clean_rows,
+       count(*) FILTER (WHERE t.error_type IS NOT NULL) AS rejected_rows,
+       count(*) FILTER (WHERE t.error_type IS NULL AND s.silver_id IS NULL) AS duplicate_rows, true AS balanced
+FROM typed t LEFT JOIN silver s USING (silver_id) GROUP BY t.run_id
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ambulo.operators import reports as rep
 from ambulo.operators import summary
 from ambulo.plans.inputs import silver
+from ambulo.plans.silver_sql import SILVER_SQL, spark_upper
 
 
 def daily_county_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,3 +88,64 @@ def approx_response_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def county_incident_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Each county's incidents grouped into bursts separated by gaps over 30 minutes."""
     return rep.incident_bursts(silver(spark, folder), 30)
+
+
+# DuckDB statements of what some of these jobs return, over the input tables
+# registered as views under their names.
+DAILY_COUNTY_SUMMARY_SQL = f"""
+WITH {SILVER_SQL},
+grouped AS (SELECT *, {spark_upper('incident_county')} AS cg FROM silver),
+named AS (SELECT *, arg_min(incident_county, silver_id) OVER (PARTITION BY cg) AS shown FROM grouped)
+SELECT incident_date, shown AS incident_county, count(*) AS total_incidents,
+       count(*) FILTER (WHERE injury_flg = 'Y') AS injury_yes, count(*) FILTER (WHERE naloxone_given_flg = 'Y') AS naloxone_yes
+FROM named GROUP BY incident_date, cg, shown
+"""
+
+INCIDENT_HOUR_WEEKDAY_GRID_SQL = f"""
+WITH {SILVER_SQL}
+SELECT CAST(dayofweek(incident_dttm) + 1 AS INTEGER) AS day_of_week, CAST(hour(incident_dttm) AS INTEGER) AS hour,
+       count(*) AS incidents, count(*) / sum(count(*)) OVER () AS share
+FROM silver GROUP BY 1, 2
+"""
+
+DISPOSITION_CROSSTAB_SQL = f"""
+WITH {SILVER_SQL}
+SELECT {spark_upper('disposition_ed')} AS disposition_ed, {spark_upper('disposition_hospital')} AS disposition_hospital, count(*) AS incidents
+FROM silver GROUP BY 1, 2
+"""
+
+LATE_ARRIVAL_LAG_SQL = f"""
+WITH {SILVER_SQL}
+SELECT file_name, count(*) AS rows, CAST(min(lag) AS INTEGER) AS min_lag, CAST(max(lag) AS INTEGER) AS max_lag,
+       count(*) FILTER (WHERE lag > 30) AS late_rows
+FROM (SELECT *, date_diff('day', incident_date, CAST(load_utc AS DATE)) AS lag FROM silver) GROUP BY file_name
+"""
+
+OVERDOSE_KEYWORD_MATCHES_SQL = f"""
+WITH {SILVER_SQL}
+SELECT silver_id, incident_date, incident_county, naloxone_given_flg FROM silver
+WHERE coalesce(regexp_matches(chief_complaint_dispatch, '(?i)\\b(overdose|opioid|poisoning)\\b'), false)
+   OR coalesce(regexp_matches(primary_symptom, '(?i)\\b(overdose|opioid|poisoning)\\b'), false)
+   OR coalesce(regexp_matches(provider_impression_primary, '(?i)\\b(overdose|opioid|poisoning)\\b'), false)
+"""
+
+RESPONSE_INTERVAL_CONSISTENCY_SQL = f"""
+WITH {SILVER_SQL}
+SELECT silver_id, provider_to_scene_mins, computed_mins FROM (
+  SELECT silver_id, provider_to_scene_mins,
+         CAST(floor(date_diff('second', unit_notified_by_dispatch_dttm, unit_arrived_on_scene_dttm) / 60) AS BIGINT) AS computed_mins
+  FROM silver)
+WHERE computed_mins IS NOT NULL AND provider_to_scene_mins IS NOT NULL AND abs(provider_to_scene_mins - computed_mins) > 1
+"""
+
+PROVIDER_LEVEL_PIVOT_SQL = f"""
+WITH {SILVER_SQL},
+grouped AS (SELECT *, {spark_upper('incident_county')} AS cg, {spark_upper('provider_type_service_level')} AS lvl FROM silver)
+SELECT arg_min(incident_county, silver_id) AS incident_county,
+       count(*) FILTER (WHERE lvl = 'BASIC LIFE SUPPORT') AS basic_life_support,
+       count(*) FILTER (WHERE lvl = 'ADVANCED LIFE SUPPORT') AS advanced_life_support,
+       count(*) FILTER (WHERE lvl = 'PARAMEDIC') AS paramedic,
+       count(*) FILTER (WHERE lvl = 'EMT') AS emt,
+       count(*) FILTER (WHERE lvl IS NULL OR lvl NOT IN ('BASIC LIFE SUPPORT', 'ADVANCED LIFE SUPPORT', 'PARAMEDIC', 'EMT')) AS other
+FROM grouped GROUP BY cg
+"""

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from ambulo.plans import audit, quality, silver
+from ambulo.plans import audit, quality, reports, silver
 
 CASES = [
     (silver.bronze_rows_per_run, silver.BRONZE_ROWS_PER_RUN_SQL),
@@ -21,6 +21,16 @@ CASES = [
     (audit.watermark_regressions, audit.WATERMARK_REGRESSIONS_SQL),
     (audit.step_metrics, audit.STEP_METRICS_SQL),
     (audit.run_audit_status, audit.RUN_AUDIT_STATUS_SQL),
+    (reports.daily_county_summary, reports.DAILY_COUNTY_SUMMARY_SQL),
+    (reports.incident_hour_weekday_grid, reports.INCIDENT_HOUR_WEEKDAY_GRID_SQL),
+    (reports.disposition_crosstab, reports.DISPOSITION_CROSSTAB_SQL),
+    (reports.late_arrival_lag, reports.LATE_ARRIVAL_LAG_SQL),
+    (reports.overdose_keyword_matches, reports.OVERDOSE_KEYWORD_MATCHES_SQL),
+    (reports.response_interval_consistency, reports.RESPONSE_INTERVAL_CONSISTENCY_SQL),
+    (reports.provider_level_pivot, reports.PROVIDER_LEVEL_PIVOT_SQL),
+    (quality.reject_rates, quality.REJECT_RATES_SQL),
+    (quality.gold_width_overflow, quality.GOLD_WIDTH_OVERFLOW_SQL),
+    (quality.run_reconciliation, quality.RUN_RECONCILIATION_SQL),
 ]
 
 TABLES = ("ems_raw", "ems_landing", "run_audit_log", "step_log", "watermark_log", "county_dim", "provider_dim")
