@@ -16,6 +16,9 @@ from ambulo.functions.timestamps import timestamp_from_parts, timestamp_parts
 
 TWIN_MODES = ("run", "batch", "first")
 
+# Raw values a reject row keeps, exactly as landed.
+RAW_SNAPSHOT = ("incident_dt", "incident_county", "primary_symptom", "provider_type_service_level")
+
 
 # ---------------------------------------------------------------- selection
 
@@ -96,7 +99,7 @@ def standardize(bronze: DataFrame) -> DataFrame:
     One narrow projection (no shuffle). The fingerprint is taken from the raw
     values, so it is computed before the raw columns are replaced.
     """
-    hashed = add_record_hash(spread(bronze))
+    hashed = add_record_hash(spread(bronze)).withColumns({f"raw_{c}": F.col(c) for c in RAW_SNAPSHOT})
     typed = clean_text_columns(hashed)
     typed = parse_timestamps(typed)
     typed = parse_ints(typed)
@@ -109,7 +112,7 @@ def standardize(bronze: DataFrame) -> DataFrame:
         "record_hash",
         "error_type",
         # raw snapshot kept for the reject table
-        *[F.col(c).alias(f"raw_{c}") for c in ("incident_dt", "incident_county", "primary_symptom", "provider_type_service_level")],
+        *[f"raw_{c}" for c in RAW_SNAPSHOT],
     )
 
 
@@ -147,7 +150,7 @@ def reject_rows(typed: DataFrame) -> DataFrame:
         "source_row_num",
         "error_type",
         F.concat(F.lit(spec.REJECT_MESSAGE_PREFIX), F.col("silver_id").cast("string")).alias("error_message"),
-        *[F.col(f"raw_{c}").alias(c) for c in ("incident_dt", "incident_county", "primary_symptom", "provider_type_service_level")],
+        *[F.col(f"raw_{c}").alias(c) for c in RAW_SNAPSHOT],
     )
 
 

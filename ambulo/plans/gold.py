@@ -12,6 +12,7 @@ from ambulo.operators import dimensions as dims
 from ambulo.operators import facts as fact_ops
 from ambulo.operators import integrity
 from ambulo.plans.inputs import silver, table
+from ambulo.plans.silver_sql import SILVER_SQL
 from ambulo.session import checkpoint_root
 
 
@@ -268,3 +269,19 @@ def summary_fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("summary_total", F.lit(0)).cast("bigint").alias("summary_total"),
         F.coalesce("fact_total", F.lit(0)).cast("bigint").alias("fact_total"),
     ).withColumn("difference", F.col("summary_total") - F.col("fact_total"))
+
+
+# DuckDB statement of the date dimension, over the input tables registered as views.
+DATE_DIMENSION_SQL = f"""
+WITH {SILVER_SQL},
+dates AS (
+  SELECT DISTINCT d AS full_date FROM (
+    SELECT unnest([CAST(incident_dttm AS DATE), CAST(unit_notified_by_dispatch_dttm AS DATE), CAST(unit_arrived_on_scene_dttm AS DATE),
+                   CAST(unit_arrived_to_patient_dttm AS DATE), CAST(unit_left_scene_dttm AS DATE), CAST(patient_arrived_destination_dttm AS DATE)]) AS d
+    FROM silver) WHERE d IS NOT NULL)
+SELECT CAST(year(full_date) * 10000 + month(full_date) * 100 + day(full_date) AS INTEGER) AS date_key, full_date,
+       CAST(year(full_date) AS INTEGER) AS year, CAST(quarter(full_date) AS INTEGER) AS quarter, CAST(month(full_date) AS INTEGER) AS month,
+       CAST(day(full_date) AS INTEGER) AS day, CAST(dayofweek(full_date) + 1 AS INTEGER) AS day_of_week,
+       dayname(full_date) AS day_name, monthname(full_date) AS month_name, dayofweek(full_date) IN (0, 6) AS is_weekend
+FROM dates
+"""

@@ -9,7 +9,7 @@ from ambulo import spec
 from ambulo.operators import profiling, reconcile
 from ambulo.operators import silver as silver_ops
 from ambulo.plans.inputs import bronze, silver, typed_bronze
-from ambulo.plans.silver_sql import SILVER_SQL, TYPED_SQL
+from ambulo.plans.silver_sql import SILVER_SQL, TYPED_SQL, spark_upper, timestamp_sql
 
 WIDE_COLUMNS = (
     "chief_complaint_dispatch",
@@ -135,3 +135,42 @@ SELECT t.run_id, count(*) AS bronze_rows, count(s.silver_id) AS clean_rows,
        count(*) FILTER (WHERE t.error_type IS NULL AND s.silver_id IS NULL) AS duplicate_rows, true AS balanced
 FROM typed t LEFT JOIN silver s USING (silver_id) GROUP BY t.run_id
 """
+
+COUNTY_SPELLING_VARIANTS_SQL = f"""
+SELECT {spark_upper('s')} AS county_group, s AS spelling, count(*) AS rows
+FROM (SELECT nullif(trim(incident_county, ' '), '') AS s FROM ems_raw) WHERE s IS NOT NULL GROUP BY 1, 2
+"""
+
+TRACE_TO_SOURCE_SQL = f"""
+WITH {TYPED_SQL},
+rejects AS (
+  SELECT silver_id AS reject_id, run_id, source_row_num, error_type,
+         row_number() OVER (PARTITION BY run_id, source_row_num ORDER BY silver_id) AS rn
+  FROM typed WHERE error_type IS NOT NULL),
+lines AS (
+  SELECT run_id, source_row_num, bronze_id, incident_dt, incident_county, primary_symptom, provider_type_service_level,
+         row_number() OVER (PARTITION BY run_id, source_row_num ORDER BY bronze_id) AS rn
+  FROM ems_raw)
+SELECT r.reject_id, r.run_id, r.source_row_num, r.error_type, l.bronze_id, l.incident_dt, l.incident_county,
+       l.primary_symptom, l.provider_type_service_level
+FROM rejects r LEFT JOIN lines l ON l.run_id = r.run_id AND l.source_row_num = r.source_row_num AND l.rn = 1
+WHERE r.rn = 1
+"""
+
+
+def _form_sql(c: str) -> str:
+    s = f"trim({c}, ' ')"
+    iso = r"^\d{4}-\d{1,2}-\d{1,2}$"
+    return (
+        f"CASE WHEN {c} IS NULL OR {s} = '' THEN 'blank' WHEN ({timestamp_sql(c)}) IS NULL THEN 'invalid' "
+        f"WHEN contains({s}, '/') THEN CASE WHEN regexp_matches({s}, '[AaPp][Mm]$') THEN 'us_12h' "
+        f"WHEN contains({s}, ':') THEN 'us_24h' ELSE 'us_date' END "
+        f"WHEN contains({s}, '-') THEN CASE WHEN contains({s}, ':') THEN 'iso_datetime' ELSE 'iso_date' END "
+        f"ELSE 'compact_date' END"
+    )
+
+
+TIMESTAMP_FORMAT_CENSUS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {_form_sql(c)} AS form, count(*) AS rows FROM ems_raw GROUP BY 2"
+    for c in spec.TIMESTAMP_COLUMNS
+)

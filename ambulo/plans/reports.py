@@ -149,3 +149,56 @@ SELECT arg_min(incident_county, silver_id) AS incident_county,
        count(*) FILTER (WHERE lvl IS NULL OR lvl NOT IN ('BASIC LIFE SUPPORT', 'ADVANCED LIFE SUPPORT', 'PARAMEDIC', 'EMT')) AS other
 FROM grouped GROUP BY cg
 """
+
+COUNTY_MONTH_ROLLUP_SQL = f"""
+WITH {SILVER_SQL},
+grouped AS (SELECT *, {spark_upper('incident_county')} AS cg, date_trunc('month', incident_date) AS m FROM silver),
+named AS (SELECT *, arg_min(incident_county, silver_id) OVER (PARTITION BY cg) AS shown FROM grouped)
+SELECT shown AS incident_county, CAST(m AS DATE) AS month, 0 AS level, count(*) AS incidents,
+       count(*) FILTER (WHERE injury_flg = 'Y') AS injuries FROM named GROUP BY cg, shown, m
+UNION ALL
+SELECT shown, NULL, 1, count(*), count(*) FILTER (WHERE injury_flg = 'Y') FROM named GROUP BY cg, shown
+UNION ALL
+SELECT NULL, NULL, 2, count(*), count(*) FILTER (WHERE injury_flg = 'Y') FROM named
+"""
+
+_DAILY_SQL = f"""{SILVER_SQL},
+grouped AS (SELECT *, {spark_upper('incident_county')} AS cg FROM silver),
+named AS (SELECT *, arg_min(incident_county, silver_id) OVER (PARTITION BY cg) AS shown FROM grouped),
+daily AS (SELECT cg, shown, incident_date, count(*) AS incidents FROM named GROUP BY cg, shown, incident_date)"""
+
+ROLLING_28DAY_COUNTY_VOLUME_SQL = f"""
+WITH {_DAILY_SQL}
+SELECT shown AS incident_county, incident_date, incidents,
+       sum(incidents) OVER (PARTITION BY cg ORDER BY incident_date RANGE BETWEEN INTERVAL 27 DAY PRECEDING AND CURRENT ROW) AS rolling_28d
+FROM daily
+"""
+
+COUNTY_DAILY_DENSE_SERIES_SQL = f"""
+WITH {_DAILY_SQL},
+spans AS (SELECT cg, shown, min(incident_date) AS lo, max(incident_date) AS hi FROM daily GROUP BY cg, shown),
+cal AS (SELECT cg, shown, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS incident_date FROM spans)
+SELECT cal.shown AS incident_county, cal.incident_date, coalesce(daily.incidents, 0) AS incidents
+FROM cal LEFT JOIN daily USING (cg, incident_date)
+"""
+
+MONTHLY_CHANGE_BY_COUNTY_SQL = f"""
+WITH {SILVER_SQL},
+grouped AS (SELECT *, {spark_upper('incident_county')} AS cg, CAST(date_trunc('month', incident_date) AS DATE) AS month FROM silver),
+named AS (SELECT *, arg_min(incident_county, silver_id) OVER (PARTITION BY cg) AS shown FROM grouped),
+monthly AS (SELECT cg, shown, month, count(*) AS incidents FROM named GROUP BY cg, shown, month)
+SELECT a.shown AS incident_county, a.month, a.incidents, coalesce(b.incidents, 0) AS previous,
+       a.incidents - coalesce(b.incidents, 0) AS change
+FROM monthly a LEFT JOIN monthly b ON a.cg = b.cg AND b.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)
+"""
+
+TOP_COMPLAINTS_PER_COUNTY_SQL = f"""
+WITH {SILVER_SQL},
+grouped AS (SELECT *, {spark_upper('incident_county')} AS cg, {spark_upper('chief_complaint_dispatch')} AS pg FROM silver
+            WHERE chief_complaint_dispatch IS NOT NULL),
+named AS (SELECT *, arg_min(incident_county, silver_id) OVER (PARTITION BY cg) AS shown,
+                 arg_min(chief_complaint_dispatch, silver_id) OVER (PARTITION BY pg) AS cshown FROM grouped),
+cells AS (SELECT cg, shown, pg, cshown, count(*) AS incidents FROM named GROUP BY cg, shown, pg, cshown),
+ranked AS (SELECT *, CAST(dense_rank() OVER (PARTITION BY cg ORDER BY incidents DESC) AS INTEGER) AS rank FROM cells)
+SELECT shown AS incident_county, cshown AS chief_complaint_dispatch, incidents, rank FROM ranked WHERE rank <= 5
+"""

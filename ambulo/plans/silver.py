@@ -9,6 +9,7 @@ from ambulo import spec
 from ambulo.operators import silver as ops
 from ambulo.operators import state
 from ambulo.plans.inputs import bronze, table
+from ambulo.plans.silver_sql import TYPED_SQL, timestamp_sql
 
 
 def silver_mark(spark: SparkSession, folder: str, pipeline: str = spec.SILVER_PIPELINE) -> int:
@@ -133,3 +134,20 @@ WITH mark AS (
     FROM watermark_log WHERE pipeline_name = 'SILVER_EMS') WHERE rn = 1)
 SELECT ems_raw.* FROM ems_raw, mark WHERE bronze_id > mark.m
 """
+
+PARSE_EVENT_TIMESTAMPS_SQL = "SELECT bronze_id, " + ", ".join(
+    f"{timestamp_sql(raw)} AS {typed}" for raw, typed in spec.TIMESTAMP_COLUMNS.items()
+) + " FROM ems_raw"
+
+CLASSIFY_REJECT_REASON_SQL = f"WITH {TYPED_SQL} SELECT silver_id AS bronze_id, error_type FROM typed"
+
+QUARANTINE_NEW_REJECTS_SQL = f"""
+WITH {TYPED_SQL},
+rejected AS (
+  SELECT t.silver_id AS reject_id, t.run_id, t.file_name, t.load_utc, t.source_row_num, t.error_type,
+         'Row rejected in silver validation. BronzeId=' || CAST(t.silver_id AS VARCHAR) AS error_message,
+         b.incident_dt, b.incident_county, b.primary_symptom, b.provider_type_service_level,
+         row_number() OVER (PARTITION BY t.run_id, t.source_row_num ORDER BY t.silver_id) AS rn
+  FROM typed t JOIN ems_raw b ON b.bronze_id = t.silver_id WHERE t.error_type IS NOT NULL)
+SELECT * EXCLUDE (rn) FROM rejected WHERE rn = 1
+"""

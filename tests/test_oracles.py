@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from ambulo.plans import audit, quality, reports, silver
+from ambulo.plans import audit, gold, quality, reports, silver
 
 CASES = [
     (silver.bronze_rows_per_run, silver.BRONZE_ROWS_PER_RUN_SQL),
@@ -31,6 +31,18 @@ CASES = [
     (quality.reject_rates, quality.REJECT_RATES_SQL),
     (quality.gold_width_overflow, quality.GOLD_WIDTH_OVERFLOW_SQL),
     (quality.run_reconciliation, quality.RUN_RECONCILIATION_SQL),
+    (silver.parse_event_timestamps, silver.PARSE_EVENT_TIMESTAMPS_SQL),
+    (silver.classify_reject_reason, silver.CLASSIFY_REJECT_REASON_SQL),
+    (silver.quarantine_new_rejects, silver.QUARANTINE_NEW_REJECTS_SQL),
+    (reports.county_month_rollup, reports.COUNTY_MONTH_ROLLUP_SQL),
+    (reports.rolling_28day_county_volume, reports.ROLLING_28DAY_COUNTY_VOLUME_SQL),
+    (reports.county_daily_dense_series, reports.COUNTY_DAILY_DENSE_SERIES_SQL),
+    (reports.monthly_change_by_county, reports.MONTHLY_CHANGE_BY_COUNTY_SQL),
+    (reports.top_complaints_per_county, reports.TOP_COMPLAINTS_PER_COUNTY_SQL),
+    (gold.date_dimension, gold.DATE_DIMENSION_SQL),
+    (quality.county_spelling_variants, quality.COUNTY_SPELLING_VARIANTS_SQL),
+    (quality.trace_to_source, quality.TRACE_TO_SOURCE_SQL),
+    (quality.timestamp_format_census, quality.TIMESTAMP_FORMAT_CENSUS_SQL),
 ]
 
 TABLES = ("ems_raw", "ems_landing", "run_audit_log", "step_log", "watermark_log", "county_dim", "provider_dim")
