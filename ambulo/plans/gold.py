@@ -12,7 +12,7 @@ from ambulo.operators import dimensions as dims
 from ambulo.operators import facts as fact_ops
 from ambulo.operators import integrity
 from ambulo.plans.inputs import silver, table
-from ambulo.plans.silver_sql import SILVER_SQL
+from ambulo.plans.silver_sql import SILVER_SQL, spark_upper
 from ambulo.session import checkpoint_root
 
 
@@ -285,3 +285,69 @@ SELECT CAST(year(full_date) * 10000 + month(full_date) * 100 + day(full_date) AS
        dayname(full_date) AS day_name, monthname(full_date) AS month_name, dayofweek(full_date) IN (0, 6) AS is_weekend
 FROM dates
 """
+
+
+def _k(c: str) -> str:
+    return f"coalesce({spark_upper(c)}, '')"
+
+
+COUNTY_DIMENSION_MERGE_SQL = f"""
+WITH {SILVER_SQL},
+cands AS (SELECT {_k('incident_county')} AS k, arg_min(incident_county, silver_id) AS name FROM silver GROUP BY 1),
+new AS (SELECT * FROM cands WHERE k NOT IN (SELECT {_k('county_name')} FROM county_dim))
+SELECT county_key, county_name, unknown_flag FROM county_dim
+UNION ALL
+SELECT CAST((SELECT max(county_key) FROM county_dim) + row_number() OVER (ORDER BY k) AS INTEGER), name, 0 FROM new
+"""
+
+DESTINATION_TYPE_DIMENSION_SQL = f"""
+WITH {SILVER_SQL},
+cands AS (SELECT {_k('destination_type')} AS k, arg_min(destination_type, silver_id) AS name FROM silver
+          WHERE destination_type IS NOT NULL GROUP BY 1)
+SELECT 1 AS destination_type_key, 'UNKNOWN' AS destination_type_name, 1 AS unknown_flag
+UNION ALL
+SELECT CAST(1 + row_number() OVER (ORDER BY k) AS INTEGER), name, 0 FROM cands WHERE k <> 'UNKNOWN'
+"""
+
+
+def _pair_dimension_sql(key: str, a: str, b: str) -> str:
+    return f"""
+WITH {SILVER_SQL},
+cands AS (SELECT {_k(a)} AS k1, {_k(b)} AS k2, arg_min({{'a': {a}, 'b': {b}}}, silver_id) AS m FROM silver
+          WHERE {a} IS NOT NULL OR {b} IS NOT NULL GROUP BY 1, 2)
+SELECT 1 AS {key}, 'UNKNOWN' AS {a}, 'UNKNOWN' AS {b}, 1 AS unknown_flag
+UNION ALL
+SELECT CAST(1 + row_number() OVER (ORDER BY k1, k2) AS INTEGER), m.a, m.b, 0 FROM cands
+WHERE NOT (k1 = 'UNKNOWN' AND k2 = 'UNKNOWN')
+"""
+
+
+COMPLAINT_DIMENSION_SQL = _pair_dimension_sql("complaint_key", "chief_complaint_dispatch", "chief_complaint_anatomic_loc")
+SYMPTOM_DIMENSION_SQL = _pair_dimension_sql("symptom_key", "primary_symptom", "provider_impression_primary")
+
+PROVIDER_DIMENSION_CURRENT_SQL = f"""
+WITH {SILVER_SQL},
+cands AS (
+  SELECT {_k('provider_type_structure')} AS k1, {_k('provider_type_service')} AS k2, {_k('provider_type_service_level')} AS k3,
+         arg_min({{'a': provider_type_structure, 'b': provider_type_service, 'c': provider_type_service_level}}, silver_id) AS m
+  FROM silver
+  WHERE provider_type_structure IS NOT NULL OR provider_type_service IS NOT NULL OR provider_type_service_level IS NOT NULL
+  GROUP BY 1, 2, 3),
+live AS (SELECT DISTINCT {_k('provider_type_structure')} AS k1, {_k('provider_type_service')} AS k2,
+                {_k('provider_type_service_level')} AS k3 FROM provider_dim WHERE is_current),
+new AS (SELECT c.* FROM cands c ANTI JOIN live l ON c.k1 = l.k1 AND c.k2 = l.k2 AND c.k3 = l.k3)
+SELECT provider_key, provider_type_structure, provider_type_service, provider_type_service_level,
+       effective_start, effective_end, is_current, unknown_flag FROM provider_dim
+UNION ALL
+SELECT CAST((SELECT max(provider_key) FROM provider_dim) + row_number() OVER (ORDER BY k1, k2, k3) AS INTEGER),
+       m.a, m.b, m.c, DATE '1900-01-01', DATE '9999-12-31', true, 0 FROM new
+"""
+
+DISPOSITION_DIMENSION_SHARED_SQL = f"""
+WITH {SILVER_SQL},
+vals AS (SELECT silver_id, 0 AS role, disposition_ed AS v FROM silver UNION ALL SELECT silver_id, 1, disposition_hospital FROM silver),
+cands AS (SELECT {_k('v')} AS k, arg_min(v, (silver_id, role)) AS name FROM vals WHERE v IS NOT NULL GROUP BY 1)
+SELECT 1 AS disposition_key, 'UNKNOWN' AS disposition_name, 1 AS unknown_flag
+UNION ALL
+SELECT CAST(1 + row_number() OVER (ORDER BY k) AS INTEGER), name, 0 FROM cands WHERE k <> 'UNKNOWN'
+"""

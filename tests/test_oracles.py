@@ -43,6 +43,12 @@ CASES = [
     (quality.county_spelling_variants, quality.COUNTY_SPELLING_VARIANTS_SQL),
     (quality.trace_to_source, quality.TRACE_TO_SOURCE_SQL),
     (quality.timestamp_format_census, quality.TIMESTAMP_FORMAT_CENSUS_SQL),
+    (gold.county_dimension_merge, gold.COUNTY_DIMENSION_MERGE_SQL),
+    (gold.destination_type_dimension, gold.DESTINATION_TYPE_DIMENSION_SQL),
+    (gold.complaint_dimension, gold.COMPLAINT_DIMENSION_SQL),
+    (gold.symptom_dimension, gold.SYMPTOM_DIMENSION_SQL),
+    (gold.provider_dimension_current, gold.PROVIDER_DIMENSION_CURRENT_SQL),
+    (gold.disposition_dimension_shared, gold.DISPOSITION_DIMENSION_SHARED_SQL),
 ]
 
 TABLES = ("ems_raw", "ems_landing", "run_audit_log", "step_log", "watermark_log", "county_dim", "provider_dim")
