@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from ambulo.functions.dates import day_of_week
 from ambulo.functions.text import match_key
@@ -219,3 +220,55 @@ def shared_values(df: DataFrame, sources: Sequence[str], name: str, order_col: s
 
 
 DIM_SCHEMA_TYPES = {"int": T.IntegerType()}
+
+
+WIDTH = 3  # the widest natural key among the dimensions (provider)
+
+
+def _stacked_keys(prefix: str = "__a") -> list[str]:
+    return [f"{prefix}{i}" for i in range(WIDTH)]
+
+
+def merge_many(
+    values: DataFrame,
+    starts: dict[str, tuple[DataFrame, str, Sequence[str], bool]],
+    single_task_limit: int = 1_000_000,
+    case_sensitive: bool = False,
+) -> DataFrame:
+    """New members of several dimensions at once, keyed after each one's maximum.
+
+    ``values`` is a stacked DataFrame ``(dimension, __a0.., __o)``: each row one
+    attribute tuple (padded with NULLs) and its order value. ``starts`` maps a
+    dimension name to ``(members, key, attributes, current_only)``. One
+    aggregate finds every dimension's distinct tuples with their first
+    spelling, one anti-join drops those already members, and the new ones are
+    numbered per dimension in match-key order. Returns
+    ``(dimension, key, __a0.., )`` rows of new members only, checkpointed.
+    """
+    from ambulo.session import checkpoint_root
+
+    checkpoint_root(values.sparkSession)
+    attrs = _stacked_keys()
+    keys = [f"__k{i}" for i in range(WIDTH)]
+    present = None
+    for a in attrs:
+        cond = F.col(a).isNotNull()
+        present = cond if present is None else (present | cond)
+    keyed = values.filter(present).withColumns({k: match_key(a, case_sensitive) for k, a in zip(keys, attrs)})
+    cands = keyed.groupBy("dimension", *keys).agg(F.min_by(F.struct(*attrs), F.col("__o")).alias("__m"))
+    known = None
+    tops = None
+    for name, (members, key, attributes, current_only) in starts.items():
+        live = members.filter(F.col("is_current")) if current_only else members
+        padded = [F.col(a) for a in attributes] + [F.lit(None).cast("string")] * (WIDTH - len(attributes))
+        part = live.select(F.lit(name).alias("dimension"), *[match_key(p, case_sensitive).alias(k) for p, k in zip(padded, keys)])
+        known = part if known is None else known.unionByName(part)
+        top = members.agg(F.coalesce(F.max(key), F.lit(0)).cast("bigint").alias("__top")).select(F.lit(name).alias("dimension"), "__top")
+        tops = top if tops is None else tops.unionByName(top)
+    new = cands.join(known.distinct(), ["dimension", *keys], "left_anti").checkpoint(eager=True)
+    if new.count() > single_task_limit:
+        raise ValueError("too many new members for one ordered window; load them dimension by dimension")
+    w = Window.partitionBy("dimension").orderBy(*keys)
+    numbered = new.join(F.broadcast(tops), "dimension").withColumn("__key", (F.col("__top") + F.row_number().over(w)).cast("int"))
+    return numbered.select("dimension", "__key", *[F.col(f"__m.{a}").alias(a) for a in attrs]).checkpoint(eager=True)
+

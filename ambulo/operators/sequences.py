@@ -13,16 +13,30 @@ from ambulo.session import checkpoint_root
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
-def number_rows(df: DataFrame, order_cols: Sequence[str], name: str, start: int = 0, partitions: int | None = None) -> DataFrame:
+def number_rows(
+    df: DataFrame,
+    order_cols: Sequence[str],
+    name: str,
+    start: int = 0,
+    partitions: int | None = None,
+    single_task_limit: int = 1_000_000,
+) -> DataFrame:
     """Add ``name`` = ``start`` + 1, 2, ... in the order of ``order_cols``.
 
-    The rows are range-partitioned and sorted, then checkpointed so both passes
-    below see the same split even if an executor is lost. Each row's number is
-    the count of rows in earlier partitions (a table with one row per
-    partition, broadcast back) plus its position inside its own partition.
+    The input is checkpointed and counted first. Up to ``single_task_limit``
+    rows (a size proven by that count, e.g. the new members of a dimension)
+    are numbered by one ordered window. Beyond it, the rows are
+    range-partitioned and sorted, then checkpointed so both passes below see
+    the same split even if an executor is lost; each row's number is the
+    count of rows in earlier partitions (a table with one row per partition,
+    broadcast back) plus its position inside its own partition.
     """
     checkpoint_root(df.sparkSession)
     order = [F.col(c) for c in order_cols]
+    df = df.checkpoint(eager=True)
+    if df.count() <= single_task_limit:
+        w = Window.orderBy(*order)
+        return df.withColumn(name, (F.lit(start) + F.row_number().over(w)).cast("bigint"))
     n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
     ranged = (
         df.repartitionByRange(n, *order)

@@ -60,22 +60,66 @@ def merge_dimension(clean: DataFrame, name: str, existing: DataFrame) -> DataFra
     )
 
 
-def build_star(spark: SparkSession, clean: DataFrame, county_dim: DataFrame | None, provider_dim: DataFrame | None) -> Star:
+def stacked_values(clean: DataFrame, names: list[str]) -> DataFrame:
+    """Every dimension's attribute tuples from silver, stacked into one frame:
+    (dimension, __a0, __a1, __a2, __o) with the order (silver id, role)."""
+    entries = []
+    for name in names:
+        d = spec.DIMENSION_BY_NAME[name]
+        for role, sources in enumerate(d.roles.values()) if d.kind == "shared" else [(0, next(iter(d.roles.values())))]:
+            cols = ([sources[0]] if d.kind == "shared" else list(sources))
+            padded = [F.col(c) for c in cols] + [F.lit(None).cast("string")] * (dims.WIDTH - len(cols))
+            entries.append(
+                F.struct(
+                    F.lit(name).alias("dimension"),
+                    *[p.alias(f"__a{i}") for i, p in enumerate(padded)],
+                    F.struct(F.col("silver_id"), F.lit(role).alias("role")).alias("__o"),
+                )
+            )
+    return clean.select(F.explode(F.array(*entries)).alias("__v")).select("__v.*")
+
+
+def merge_dimensions(spark: SparkSession, clean: DataFrame, starts: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """All named dimensions merged with silver in one pass (see ``dims.merge_many``)."""
+    spec_starts = {
+        name: (members, spec.DIMENSION_BY_NAME[name].key, spec.DIMENSION_BY_NAME[name].attributes, spec.DIMENSION_BY_NAME[name].kind == "current")
+        for name, members in starts.items()
+    }
+    new = dims.merge_many(stacked_values(clean, list(starts)), spec_starts)
+    merged = {}
+    for name, members in starts.items():
+        d = spec.DIMENSION_BY_NAME[name]
+        extra = dims.provider_defaults() if d.kind == "current" else {}
+        add = new.filter(F.col("dimension") == F.lit(name)).select(
+            F.col("__key").alias(d.key),
+            *[F.col(f"__a{i}").alias(a) for i, a in enumerate(d.attributes)],
+            *[v.alias(k) for k, v in extra.items()],
+            F.lit(0).alias("unknown_flag"),
+        )
+        merged[name] = members.unionByName(add.select(*members.columns))
+    return merged
+
+
+def build_star(
+    spark: SparkSession,
+    clean: DataFrame,
+    county_dim: DataFrame | None,
+    provider_dim: DataFrame | None,
+    materialized: bool = False,
+) -> Star:
     """All gold tables for ``clean`` starting from the given dimensions.
 
-    Silver is checkpointed once (it feeds eight plans); each dimension is
-    checkpointed after its keys are assigned so the fact sees exactly them.
+    Silver is checkpointed once (it feeds several plans); all six dimensions
+    are merged in one pass over it, and the new members are checkpointed so
+    the fact sees exactly the keys that are written.
     """
     checkpoint_root(spark)
-    clean = clean.checkpoint(eager=True)
+    if not materialized:
+        clean = clean.checkpoint(eager=True)
     given = {"county": county_dim, "provider": provider_dim}
-    members: dict[str, DataFrame] = {}
-    unknown: dict[str, int] = {}
-    for d in spec.DIMENSIONS:
-        start = start_members(spark, d.name, given.get(d.name))
-        merged = merge_dimension(clean, d.name, start).checkpoint(eager=True)
-        members[d.name] = merged
-        unknown[d.name] = dims.unknown_key(merged, d.key)
+    starts = {d.name: start_members(spark, d.name, given.get(d.name)) for d in spec.DIMENSIONS}
+    members = merge_dimensions(spark, clean, starts)
+    unknown = {name: (1 if given.get(name) is None else dims.unknown_key(m, spec.DIMENSION_BY_NAME[name].key)) for name, m in members.items()}
     dates = dims.load_date_dim(clean, list(spec.TIMESTAMP_COLUMNS.values()))
     fact = fact_ops.resolve_keys(clean, members, unknown)
     return Star(members, unknown, dates, fact)
@@ -98,7 +142,7 @@ def date_dimension(spark: SparkSession, folder: str) -> DataFrame:
 def _single_dimension(spark: SparkSession, folder: str, name: str, given: str | None = None) -> DataFrame:
     existing = table(spark, folder, given) if given else None
     start = start_members(spark, name, existing)
-    return merge_dimension(silver(spark, folder), name, start)
+    return merge_dimensions(spark, silver(spark, folder), {name: start})[name]
 
 
 def county_dimension_merge(spark: SparkSession, folder: str) -> DataFrame:

@@ -232,7 +232,7 @@ def run_gold(
             given["county"] = county_dim
         if given.get("provider") is None and provider_dim is not None and not full_refresh:
             given["provider"] = provider_dim
-        star = gold_plans.build_star(spark, new_rows, given.get("county"), given.get("provider"))
+        star = gold_plans.build_star(spark, new_rows, given.get("county"), given.get("provider"), materialized=True)
         dates_before = wh.own("date_dim", exclude=load)
         dates = star.dates if dates_before is None else star.dates.join(dates_before.select("date_key"), "date_key", "left_anti")
         wh.write_partition("date_dim", dates, "load", run_id)
