@@ -25,16 +25,6 @@ class Star:
     fact: DataFrame
 
 
-def dimension_values(clean: DataFrame, name: str) -> tuple[DataFrame, object]:
-    """Rows feeding one dimension (named as its attributes) and their order column."""
-    d = spec.DIMENSION_BY_NAME[name]
-    if d.kind == "shared":
-        values = dims.shared_values(clean, next(iter(d.roles.values())) + tuple(s for r in list(d.roles.values())[1:] for s in r), d.attributes[0])
-        return values, F.struct("silver_id", "__role")
-    sources = next(iter(d.roles.values()))
-    return clean.select("silver_id", *[F.col(s).alias(a) for s, a in zip(sources, d.attributes)]), F.col("silver_id")
-
-
 def start_members(spark: SparkSession, name: str, existing: DataFrame | None) -> DataFrame:
     """A dimension's starting members: the given table, or only the unknown member."""
     d = spec.DIMENSION_BY_NAME[name]
@@ -45,21 +35,6 @@ def start_members(spark: SparkSession, name: str, existing: DataFrame | None) ->
     return seeded
 
 
-def merge_dimension(clean: DataFrame, name: str, existing: DataFrame) -> DataFrame:
-    d = spec.DIMENSION_BY_NAME[name]
-    values, order = dimension_values(clean, name)
-    values = values.withColumn("__order", order)
-    return dims.merge_members(
-        values,
-        existing,
-        d.key,
-        d.attributes,
-        F.col("__order"),
-        current_only=d.kind == "current",
-        defaults=dims.provider_defaults() if d.kind == "current" else None,
-    )
-
-
 def stacked_values(clean: DataFrame, names: list[str]) -> DataFrame:
     """Every dimension's attribute tuples from silver, stacked into one frame:
     (dimension, __a0, __a1, __a2, __o) with the order (silver id, role)."""

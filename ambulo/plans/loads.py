@@ -172,15 +172,18 @@ def run_silver(
                 known = silver_ops.known_hashes_from_bronze(bronze, mark)
             else:
                 known = None
-        clean, rejects = silver_ops.silver_increment(bronze, mark, upper, known, twins, batch_size, existing_rejects)
-        rejects = rejects.checkpoint(eager=True)
-        clean = clean.checkpoint(eager=True)
-        pending = silver_ops.rows_after(bronze, mark, upper).count()
+        # typed once: rejects, twin winners and clean rows all read this checkpoint
+        typed = silver_ops.standardize(silver_ops.rows_after(bronze, mark, upper)).checkpoint(eager=True)
+        rejects = silver_ops.new_rejects(silver_ops.reject_rows(typed), existing_rejects)
+        valid = typed.filter(F.col("error_type").isNull())
+        clean = silver_ops.project_clean(silver_ops.drop_known_records(valid, known, twins, mark, batch_size))
         wh.write_partition("silver_reject", rejects, "load", load)
         _maybe_stop(stop_after, "rejects")
         wh.write_partition("silver_clean", clean, "load", load)
         _maybe_stop(stop_after, "clean")
-        n_clean, n_reject = clean.count(), rejects.count()
+        pending = typed.count()
+        n_clean = _partition_rows(wh, "silver_clean", load)
+        n_reject = _partition_rows(wh, "silver_reject", load)
         if full_refresh:
             wh.commit_generation("silver")
         set_mark(wh, max(upper, mark), f"silver-{step_id}")
@@ -193,6 +196,11 @@ def run_silver(
         raise
 
 
+def _partition_rows(wh: Warehouse, name: str, load: str) -> int:
+    """Rows written to one partition (answered from Parquet footers)."""
+    return wh.spark.read.parquet(f"{wh.path(name)}/load={load}").count()
+
+
 def silver_partition(wh: Warehouse, mark: int) -> DataFrame:
     return wh.read("silver_clean").filter(F.col("load").cast("string") == F.lit(str(mark))).drop("load")
 
