@@ -266,9 +266,16 @@ def merge_many(
         top = members.agg(F.coalesce(F.max(key), F.lit(0)).cast("bigint").alias("__top")).select(F.lit(name).alias("dimension"), "__top")
         tops = top if tops is None else tops.unionByName(top)
     new = cands.join(known.distinct(), ["dimension", *keys], "left_anti").checkpoint(eager=True)
-    if new.count() > single_task_limit:
-        raise ValueError("too many new members for one ordered window; load them dimension by dimension")
-    w = Window.partitionBy("dimension").orderBy(*keys)
-    numbered = new.join(F.broadcast(tops), "dimension").withColumn("__key", (F.col("__top") + F.row_number().over(w)).cast("int"))
-    return numbered.select("dimension", "__key", *[F.col(f"__m.{a}").alias(a) for a in attrs]).checkpoint(eager=True)
+    out_cols = ["dimension", "__key", *[F.col(f"__m.{a}").alias(a) for a in attrs]]
+    if new.count() <= single_task_limit:
+        w = Window.partitionBy("dimension").orderBy(*keys)
+        numbered = new.join(F.broadcast(tops), "dimension").withColumn("__key", (F.col("__top") + F.row_number().over(w)).cast("int"))
+        return numbered.select(*out_cols).checkpoint(eager=True)
+    # many new members: number each dimension with range partitions instead of one window
+    parts = None
+    for name, top in ((r["dimension"], int(r["__top"])) for r in tops.collect()):
+        numbered = number_rows(new.filter(F.col("dimension") == F.lit(name)), keys, "__key", start=top)
+        part = numbered.withColumn("__key", F.col("__key").cast("int")).select(*out_cols)
+        parts = part if parts is None else parts.unionByName(part)
+    return parts.checkpoint(eager=True)
 

@@ -229,7 +229,13 @@ def run_gold(
         if full_refresh:
             wh.begin_generation("gold", f"r{step_id}-{uuid.uuid4().hex[:8]}")
         load = {"load": run_id}
-        clean = wh.read("silver_clean").drop("load")
+        silver_all = wh.read("silver_clean")
+        published = wh.own("gold_published", exclude={"event": run_id})
+        done = [r[0] for r in published.select("silver_load").distinct().collect()] if published is not None else []
+        # only silver loads not yet published are read (a filter on the partition column prunes folders)
+        clean = silver_all.filter(~F.col("load").cast("string").isin(done)) if done else silver_all
+        loads_read = [p.split("=", 1)[1] for p in wh.partitions("silver_clean") if p.split("=", 1)[1] not in done]
+        clean = clean.drop("load")
         fact_before = wh.own("fact", exclude=load)
         new_rows = clean if fact_before is None else clean.join(fact_before.select("record_hash").distinct(), "record_hash", "left_anti")
         new_rows = new_rows.checkpoint(eager=True)
@@ -253,6 +259,11 @@ def run_gold(
         _maybe_stop(stop_after, "dimensions")
         wh.write_partition("fact", star.fact, "load", run_id)
         _maybe_stop(stop_after, "fact")
+        if loads_read:
+            marks = spark.range(len(loads_read)).select(
+                F.element_at(F.array(*[F.lit(str(x)) for x in loads_read]), (F.col("id") + 1).cast("int")).alias("silver_load")
+            )
+            wh.append("gold_published", marks, value=run_id)
         rows_out = wh.own("fact").filter(F.col("load").cast("string") == F.lit(run_id)).count()
         if full_refresh:
             rebuild_summaries(wh, new_rows)

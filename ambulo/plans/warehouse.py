@@ -41,6 +41,7 @@ LAYERS = {
     "fact": "gold",
     "date_dim": "gold",
     "daily_summary": "gold",
+    "gold_published": "gold",
     **{f"dim_{n}": "gold" for n in ("county", "complaint", "symptom", "provider", "disposition", "destination_type")},
 }
 

@@ -42,3 +42,18 @@ def test_existing_members_keep_keys(spark):
     members = {r["county_key"]: r["county_name"] for r in star.members["county"].collect()}
     assert members == {1: "UNKNOWN", 7: "LAKE", 9: "Other"}
     assert {r["county_key"] for r in star.fact.select("county_key").collect()} == {1, 7}
+
+
+def test_many_new_members_use_range_numbering(spark):
+    from ambulo.operators import dimensions as dims
+
+    # made-up stacked values for two dimensions, numbered with the range path
+    rows = [("a", f"v{i:03d}", None, None, (i, 0)) for i in range(50)] + [("b", f"w{i:03d}", None, None, (i, 0)) for i in range(30)]
+    values = spark.createDataFrame(rows, "dimension string, __a0 string, __a1 string, __a2 string, __o struct<s:int,r:int>")
+    start_a = spark.createDataFrame([(1, "UNKNOWN", 1)], "ka int, name string, unknown_flag int")
+    start_b = spark.createDataFrame([(7, "UNKNOWN", 1)], "kb int, name string, unknown_flag int")
+    starts = {"a": (start_a, "ka", ["name"], False), "b": (start_b, "kb", ["name"], False)}
+    small = {(r[0], r[1], r[2]) for r in dims.merge_many(values, starts).collect()}
+    big = {(r[0], r[1], r[2]) for r in dims.merge_many(values, starts, single_task_limit=10).collect()}
+    assert small == big
+    assert ("a", 2, "v000") in small and ("b", 8, "w000") in small and ("b", 37, "w029") in small

@@ -66,3 +66,21 @@ def test_stream_equals_batch(spark, small):
     streamed = sorted(r[0] for r in wh.read("silver_clean").select("silver_id").collect())
     batch = sorted(r[0] for r in silver_rows(spark, small).select("silver_id").collect())
     assert streamed == batch
+
+
+def test_gold_reads_only_new_silver(spark):
+    first = golden_bronze(spark, "run-1", 1)
+    # made-up second delivery: the same lines from another county
+    second = golden_bronze(spark, "run-2", 101).withColumn("incident_county", F.lit("Hill"))
+    wh = _wh(spark, first.unionByName(second))
+    loads.run_silver(wh, "s1", upper=18)
+    g1 = loads.run_gold(wh, "g1")
+    loads.run_silver(wh, "s2")
+    new_silver = loads.silver_partition(wh, 18).count()
+    g2 = loads.run_gold(wh, "g2")
+    assert g1.rows_in == 12 and g2.rows_in == new_silver
+    assert wh.own("fact").count() == 12 + new_silver
+    again = loads.run_gold(wh, "g3")
+    assert again.rows_in == 0
+    counties = {r[0] for r in wh.read("dim_county").select("county_name").collect()}
+    assert {"Lake", "Hill", "UNKNOWN"} <= counties
