@@ -15,8 +15,10 @@ def edit_pairs(rows: DataFrame, cols: Sequence[str], id_col: str = "silver_id")
     """Pairs of rows whose normalised values differ in exactly one column.
 
     For each column, rows sharing a digest of all *other* columns (a
-    leave-one-out key) and differing in that column are an edit pair. Each
-    row's digests are computed once and checkpointed (which also keeps the
+    leave-one-out key: the XOR of position-salted 64-bit value hashes under
+    two seeds, with that column's hashes taken out) and differing
+    in that column are an edit pair. Each row's digests are computed once and
+    checkpointed (which also keeps the
     plans below small); rows are collapsed to distinct contents, so identical
     copies are paired once as contents and expanded back to ids only for real
     pairs. No pair is formed that is not part of the result.
@@ -25,28 +27,44 @@ def edit_pairs(rows: DataFrame, cols: Sequence[str], id_col: str = "silver_id")
     cols = list(cols)
     n = len(cols)
     values = rows.select(id_col, *[v.alias(f"__v{i}") for i, v in enumerate(normalized_values(cols))])
+
+    # One position-salted 64-bit hash per value and seed; a tuple's digest is
+    # the XOR of its values' hashes under two seeds (128 bits), and a
+    # leave-one-out key is that XOR with one value's hashes taken out again:
+    # 2n hashes per row instead of n * n.
+    h1 = [F.xxhash64(F.lit(j), F.col(f"__v{j}")) for j in range(n)]
+    h2 = [F.xxhash64(F.lit(1000 + j), F.col(f"__v{j}")) for j in range(n)]
+    hashed = values.select(id_col, *[h.alias(f"__h{j}") for j, h in enumerate(h1)], *[h.alias(f"__g{j}") for j, h in enumerate(h2)])
+    total1 = F.col("__h0")
+    total2 = F.col("__g0")
+    for j in range(1, n):
+        total1 = total1.bitwiseXOR(F.col(f"__h{j}"))
+        total2 = total2.bitwiseXOR(F.col(f"__g{j}"))
+    summed = hashed.withColumn("__t1", total1).withColumn("__t2", total2)
     loo = F.array(
         *[
-            F.struct(F.lit(i).alias("col"), F.md5(F.to_json(F.array(*[F.col(f"__v{j}") for j in range(n) if j != i]))).alias("key"))
+            F.struct(
+                F.lit(i).alias("col"),
+                F.col("__t1").bitwiseXOR(F.col(f"__h{i}")).alias("k1"),
+                F.col("__t2").bitwiseXOR(F.col(f"__g{i}")).alias("k2"),
+            )
             for i in range(n)
         ]
     )
-    digests = values.select(
-        F.col(id_col).alias("row_id"),
-        F.md5(F.to_json(F.array(*[F.col(f"__v{i}") for i in range(n)]))).alias("content"),
-        loo.alias("loo"),
-    ).checkpoint(eager=True)
-    keys = digests.select("content", F.explode("loo").alias("l")).select("content", "l.col", "l.key").distinct()
-    left = keys.select(F.col("content").alias("a"), F.col("col").alias("a_col"), F.col("key").alias("a_key"))
-    right = keys.select(F.col("content").alias("b"), F.col("col").alias("b_col"), F.col("key").alias("b_key"))
+    digests = summed.select(F.col(id_col).alias("row_id"), F.col("__t1").alias("c1"), F.col("__t2").alias("c2"), loo.alias("loo")).checkpoint(eager=True)
+    keys = digests.select("c1", "c2", F.explode("loo").alias("l")).select("c1", "c2", "l.col", "l.k1", "l.k2").distinct()
+    left = keys.select(F.col("c1").alias("a1"), F.col("c2").alias("a2"), F.col("col").alias("a_col"), F.col("k1").alias("a_k1"), F.col("k2").alias("a_k2"))
+    right = keys.select(F.col("c1").alias("b1"), F.col("c2").alias("b2"), F.col("col").alias("b_col"), F.col("k1").alias("b_k1"), F.col("k2").alias("b_k2"))
     content_pairs = left.join(
-        right, (F.col("a_col") == F.col("b_col")) & (F.col("a_key") == F.col("b_key")) & (F.col("a") != F.col("b"))
+        right,
+        (F.col("a_col") == F.col("b_col")) & (F.col("a_k1") == F.col("b_k1")) & (F.col("a_k2") == F.col("b_k2"))
+        & ((F.col("a1") != F.col("b1")) | (F.col("a2") != F.col("b2"))),
     )
-    later = digests.select(F.col("row_id").alias(id_col), F.col("content").alias("later_content"))
-    earlier = digests.select(F.col("row_id").alias("earlier_" + id_col), F.col("content").alias("earlier_content"))
+    later = digests.select(F.col("row_id").alias(id_col), F.col("c1").alias("l1"), F.col("c2").alias("l2"))
+    earlier = digests.select(F.col("row_id").alias("earlier_" + id_col), F.col("c1").alias("e1"), F.col("c2").alias("e2"))
     names = F.array(*[F.lit(c) for c in cols])
-    pairs = content_pairs.join(later, F.col("a") == F.col("later_content")).join(
-        earlier, F.col("b") == F.col("earlier_content")
+    pairs = content_pairs.join(later, (F.col("a1") == F.col("l1")) & (F.col("a2") == F.col("l2"))).join(
+        earlier, (F.col("b1") == F.col("e1")) & (F.col("b2") == F.col("e2"))
     )
     return pairs.filter(F.col(id_col) > F.col("earlier_" + id_col)).select(
         id_col, "earlier_" + id_col, F.get(names, F.col("a_col")).alias("changed_column")
