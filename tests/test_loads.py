@@ -84,3 +84,18 @@ def test_gold_reads_only_new_silver(spark):
     assert again.rows_in == 0
     counties = {r[0] for r in wh.read("dim_county").select("county_name").collect()}
     assert {"Lake", "Hill", "UNKNOWN"} <= counties
+
+
+def test_replace_run_with_nothing_clears_only_that_run(spark):
+    from ambulo.operators import summary, silver as silver_ops
+
+    bronze = golden_bronze(spark, "run-1", 1).unionByName(golden_bronze(spark, "run-2", 101).withColumn("incident_county", F.lit("Hill")))
+    wh = _wh(spark, bronze)
+    clean = silver_ops.silver_full(bronze)
+    loads.rebuild_summaries(wh, clean)
+    before = {r[0] for r in wh.read("daily_summary").select("run_id").distinct().collect()}
+    assert before == {"run-1", "run-2"}
+    empty = summary.daily_summary(clean.filter(F.lit(False)), by_run=True).drop("run_id")
+    loads.replace_run(wh, empty, "run-1")
+    after = wh.read("daily_summary")
+    assert {r[0] for r in after.select("run_id").distinct().collect()} == {"run-2"}
