@@ -12,7 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from ambulo.functions.dates import day_of_week
@@ -219,8 +218,6 @@ def shared_values(df: DataFrame, sources: Sequence[str], name: str, order_col: s
     return stacked.select(order_col, F.col(f"__v.{name}").alias(name), F.col("__v.__role").alias("__role"))
 
 
-DIM_SCHEMA_TYPES = {"int": T.IntegerType()}
-
 
 WIDTH = 3  # the widest natural key among the dimensions (provider)
 

@@ -39,8 +39,8 @@ def stale_running_runs(spark: SparkSession, folder: str, as_of: datetime | None
     """
     events = table(spark, folder, "run_audit_log")
     audit = state.run_audit(events, bronze(spark, folder))
-    cutoff = F.lit(as_of).cast("timestamp_ntz") if as_of is not None else events.agg(F.max("event_utc")).first()[0]
-    cutoff_col = F.lit(cutoff).cast("timestamp_ntz") if not hasattr(cutoff, "_jc") else cutoff
+    cutoff = as_of if as_of is not None else events.agg(F.max("event_utc")).first()[0]
+    cutoff_col = F.lit(cutoff).cast("timestamp_ntz")
     success = events.filter(F.col("status") == "SUCCESS").groupBy("run_id").agg(
         F.max_by("rows_bronze", "event_utc").alias("logged_rows")
     )

@@ -10,7 +10,6 @@ the same partitions with the same content.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -135,10 +134,6 @@ class Warehouse:
         return _children(self.spark, self.path(name))
 
 
-def clean_path(path: str) -> str:
-    return os.path.normpath(path)
-
-
 def events(spark: SparkSession, rows: Sequence[dict], schema: T.StructType) -> DataFrame:
     """A small DataFrame of event rows (a handful per load) built from literals,
     so no Python worker is involved."""
