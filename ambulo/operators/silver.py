@@ -250,8 +250,7 @@ def known_hashes_from_bronze(bronze: DataFrame, mark: int) -> DataFrame:
     Used when a warehouse is attached to an existing bronze table whose earlier
     loads were published elsewhere.
     """
-    typed = standardize(bronze.filter(F.col("bronze_id") <= F.lit(mark)))
-    return typed.filter(F.col("error_type").isNull()).select("record_hash").distinct()
+    return valid_fingerprints(bronze.filter(F.col("bronze_id") <= F.lit(mark))).select("record_hash").distinct()
 
 
 def silver_full(bronze: DataFrame, twins: str = "run", batch_size: int = 50_000) -> DataFrame:
