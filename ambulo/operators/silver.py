@@ -116,25 +116,39 @@ def standardize(bronze: DataFrame) -> DataFrame:
     )
 
 
-def valid_fingerprints(bronze: DataFrame) -> DataFrame:
-    """(silver_id, run_id, record_hash) of valid rows, computed from only the
-    columns the rules read: one event-time parse instead of six."""
+def classify_narrow(bronze: DataFrame, keep: tuple[str, ...] = ("run_id", "file_name")) -> DataFrame:
+    """``bronze_id``, the ``keep`` columns (raw), ``record_hash`` and ``error_type``,
+    computed from only the columns the rules read: one event-time parse
+    instead of six."""
     hashed = add_record_hash(spread(bronze))
-    timed = parse_timestamps(hashed.select("bronze_id", "run_id", "record_hash", "incident_dt", "incident_county", *spec.FLAG_COLUMNS), {"incident_dt": "incident_dttm"})
+    inputs = ["bronze_id", *keep, "record_hash", "incident_dt", "incident_county", *spec.FLAG_COLUMNS]
+    timed = parse_timestamps(
+        hashed.select(*dict.fromkeys(inputs), *[F.col(c).alias(f"__raw_{c}") for c in keep if c in ("incident_dt", "incident_county")]),
+        {"incident_dt": "incident_dttm"},
+    )
+    raw_kept = [F.col(f"__raw_{c}") if c in ("incident_dt", "incident_county") else F.col(c) for c in keep]
     checked = timed.select(
-        F.col("bronze_id").alias("silver_id"),
-        "run_id",
+        "bronze_id",
+        *[col.alias(f"__keep_{c}") for col, c in zip(raw_kept, keep)],
         "record_hash",
         "incident_dttm",
         clean_text("incident_county").alias("incident_county"),
         *[normalize_flag(c).alias(c) for c in spec.FLAG_COLUMNS],
     )
-    return checked.filter(reject_reason().isNull()).select("silver_id", "run_id", "record_hash")
+    return checked.select(
+        "bronze_id", *[F.col(f"__keep_{c}").alias(c) for c in keep], "record_hash", reject_reason().alias("error_type")
+    )
+
+
+def valid_fingerprints(bronze: DataFrame) -> DataFrame:
+    """(silver_id, run_id, record_hash) of valid rows, from the narrow classification."""
+    narrow = classify_narrow(bronze, ("run_id",))
+    return narrow.filter(F.col("error_type").isNull()).select(F.col("bronze_id").alias("silver_id"), "run_id", "record_hash")
 
 
 def classify_rejects(bronze: DataFrame) -> DataFrame:
     """``bronze_id`` and the first failed rule (NULL when the row is valid)."""
-    return standardize(bronze).select(F.col("silver_id").alias("bronze_id"), "error_type")
+    return classify_narrow(bronze, ()).select("bronze_id", "error_type")
 
 
 # ----------------------------------------------------------------- rejects

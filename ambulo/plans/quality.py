@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ambulo import spec
 from ambulo.operators import profiling, reconcile
 from ambulo.operators import silver as silver_ops
-from ambulo.plans.inputs import bronze, silver, typed_bronze
+from ambulo.plans.inputs import bronze, silver
 from ambulo.plans.silver_sql import SILVER_SQL, TYPED_SQL, spark_upper, timestamp_sql
 
 WIDE_COLUMNS = (
@@ -71,17 +71,14 @@ def approx_distinct_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 def stratified_reject_sample(spark: SparkSession, folder: str, n: int = 100, seed: int = 42) -> DataFrame:
     """A reproducible sample of up to n rejected lines per reason."""
-    typed = typed_bronze(spark, folder).filter(F.col("error_type").isNotNull())
-    rows = typed.select(
-        "error_type", F.col("silver_id").alias("bronze_id"), F.col("raw_incident_dt").alias("incident_dt"),
-        F.col("raw_incident_county").alias("incident_county"),
-    )
+    typed = silver_ops.classify_narrow(bronze(spark, folder), ("incident_dt", "incident_county"))
+    rows = typed.filter(F.col("error_type").isNotNull()).select("error_type", "bronze_id", "incident_dt", "incident_county")
     return profiling.stratified_sample(rows, "error_type", "bronze_id", n, seed)
 
 
 def reject_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected lines and reject rates by run, file and reason."""
-    return reconcile.reject_rates(typed_bronze(spark, folder))
+    return reconcile.reject_rates(silver_ops.classify_narrow(bronze(spark, folder)))
 
 
 def run_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
