@@ -99,3 +99,17 @@ def test_replace_run_with_nothing_clears_only_that_run(spark):
     loads.replace_run(wh, empty, "run-1")
     after = wh.read("daily_summary")
     assert {r[0] for r in after.select("run_id").distinct().collect()} == {"run-2"}
+
+
+def test_gold_full_refresh_is_repeatable(spark):
+    bronze = golden_bronze(spark, "run-1", 1).unionByName(golden_bronze(spark, "run-2", 101).withColumn("incident_county", F.lit("Hill")))
+    wh = _wh(spark, bronze)
+    loads.run_silver(wh, "s", full_refresh=True)
+    loads.run_gold(wh, "g1", full_refresh=True)
+    first = sorted(tuple(r) for r in wh.own("fact").select(*spec.FACT_COLUMNS).collect())
+    runs_with_summary = {r[0] for r in wh.read("daily_summary").select("run_id").distinct().collect()}
+    loads.run_gold(wh, "g2", full_refresh=True)
+    second = sorted(tuple(r) for r in wh.own("fact").select(*spec.FACT_COLUMNS).collect())
+    assert first == second and len(first) > 12
+    assert runs_with_summary == {"run-1", "run-2"}
+    assert {r["county_name"] for r in wh.read("dim_county").collect()} == {"UNKNOWN", "Lake", "Hill"}
