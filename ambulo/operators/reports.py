@@ -23,6 +23,14 @@ def county_group(df: DataFrame) -> DataFrame:
     return df.withColumn(COUNTY_GROUP, F.upper("incident_county"))
 
 
+def county_names(clean: DataFrame) -> DataFrame:
+    """Each county group with the spelling on its lowest silver id over all rows
+    (one aggregate; a row per county group)."""
+    return county_group(clean).groupBy(COUNTY_GROUP).agg(
+        F.min(F.struct("silver_id", F.col("incident_county").alias("spelling"))).getField("spelling").alias("incident_county")
+    )
+
+
 def first_county(col: str = "incident_county") -> Column:
     """Aggregate giving the (silver id, spelling) pair with the lowest id."""
     return F.min(F.struct("silver_id", F.col(col).alias("spelling"))).alias("__first")
@@ -93,11 +101,10 @@ def top_complaints(clean: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most frequent dispatch complaints per county, ties kept (dense rank)."""
     rows = county_group(clean).filter(F.col("chief_complaint_dispatch").isNotNull())
     cells = rows.groupBy(COUNTY_GROUP, F.upper("chief_complaint_dispatch").alias("__complaint")).agg(
-        first_county(),
         F.min(F.struct("silver_id", F.col("chief_complaint_dispatch").alias("spelling"))).alias("__cfirst"),
         F.count(F.lit(1)).alias("incidents"),
     )
-    named = show_county(cells).withColumn(
+    named = cells.join(county_names(clean), COUNTY_GROUP).withColumn(
         "chief_complaint_dispatch", F.min("__cfirst").over(Window.partitionBy("__complaint")).getField("spelling")
     )
     ranked = named.withColumn(
@@ -221,11 +228,10 @@ def provider_response_ranking(clean: DataFrame) -> DataFrame:
         F.upper("provider_type_structure").alias("provider_type_structure"),
         F.upper("provider_type_service").alias("provider_type_service"),
     ).agg(
-        first_county(),
         F.count(F.lit(1)).alias("encounters"),
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY provider_to_scene_mins)").cast("int").alias("median_mins"),
     )
-    ranked = show_county(cells).withColumn(
+    ranked = cells.join(county_names(clean), COUNTY_GROUP).withColumn(
         "rank", F.rank().over(Window.partitionBy(COUNTY_GROUP).orderBy("median_mins")).cast("int")
     )
     return ranked.select(

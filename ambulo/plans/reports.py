@@ -194,11 +194,25 @@ FROM monthly a LEFT JOIN monthly b ON a.cg = b.cg AND b.month = CAST(a.month - I
 
 TOP_COMPLAINTS_PER_COUNTY_SQL = f"""
 WITH {SILVER_SQL},
+counties AS (SELECT {spark_upper('incident_county')} AS cg, arg_min(incident_county, silver_id) AS shown FROM silver GROUP BY 1),
 grouped AS (SELECT *, {spark_upper('incident_county')} AS cg, {spark_upper('chief_complaint_dispatch')} AS pg FROM silver
             WHERE chief_complaint_dispatch IS NOT NULL),
-named AS (SELECT *, arg_min(incident_county, silver_id) OVER (PARTITION BY cg) AS shown,
-                 arg_min(chief_complaint_dispatch, silver_id) OVER (PARTITION BY pg) AS cshown FROM grouped),
+named AS (SELECT g.*, c.shown, arg_min(chief_complaint_dispatch, silver_id) OVER (PARTITION BY pg) AS cshown
+          FROM grouped g JOIN counties c USING (cg)),
 cells AS (SELECT cg, shown, pg, cshown, count(*) AS incidents FROM named GROUP BY cg, shown, pg, cshown),
 ranked AS (SELECT *, CAST(dense_rank() OVER (PARTITION BY cg ORDER BY incidents DESC) AS INTEGER) AS rank FROM cells)
 SELECT shown AS incident_county, cshown AS chief_complaint_dispatch, incidents, rank FROM ranked WHERE rank <= 5
 """
+
+PROVIDER_RESPONSE_RANKING_SQL = f"""
+WITH {SILVER_SQL},
+counties AS (SELECT {spark_upper('incident_county')} AS cg, arg_min(incident_county, silver_id) AS shown FROM silver GROUP BY 1),
+cells AS (
+  SELECT {spark_upper('incident_county')} AS cg, {spark_upper('provider_type_structure')} AS provider_type_structure,
+         {spark_upper('provider_type_service')} AS provider_type_service, count(*) AS encounters,
+         CAST(quantile_disc(provider_to_scene_mins, 0.5) AS INTEGER) AS median_mins
+  FROM silver WHERE provider_to_scene_mins IS NOT NULL GROUP BY 1, 2, 3)
+SELECT c.shown AS incident_county, provider_type_structure, provider_type_service, encounters, median_mins,
+       CAST(rank() OVER (PARTITION BY cg ORDER BY median_mins) AS INTEGER) AS rank
+FROM cells JOIN counties c USING (cg)
+"""
