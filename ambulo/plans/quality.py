@@ -171,3 +171,13 @@ TIMESTAMP_FORMAT_CENSUS_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, {_form_sql(c)} AS form, count(*) AS rows FROM ems_raw GROUP BY 2"
     for c in spec.TIMESTAMP_COLUMNS
 )
+
+REDELIVERED_FILES_SQL = f"""
+WITH {TYPED_SQL},
+runs AS (
+  SELECT run_id, min(file_name) AS file_name, min(silver_id) AS first_id, count(*) AS rows,
+         string_agg(content, chr(2) ORDER BY content) AS contents
+  FROM typed GROUP BY run_id),
+firsts AS (SELECT contents, arg_min(run_id, first_id) AS first_run_id, min(first_id) AS m FROM runs GROUP BY contents)
+SELECT r.run_id, r.file_name, f.first_run_id, r.rows FROM runs r JOIN firsts f USING (contents) WHERE r.first_id > f.m
+"""

@@ -50,6 +50,7 @@ CASES = [
     (gold.provider_dimension_current, gold.PROVIDER_DIMENSION_CURRENT_SQL),
     (gold.disposition_dimension_shared, gold.DISPOSITION_DIMENSION_SHARED_SQL),
     (reports.provider_response_ranking, reports.PROVIDER_RESPONSE_RANKING_SQL),
+    (quality.redelivered_files, quality.REDELIVERED_FILES_SQL),
 ]
 
 TABLES = ("ems_raw", "ems_landing", "run_audit_log", "step_log", "watermark_log", "county_dim", "provider_dim")

@@ -54,3 +54,18 @@ def test_top_complaints_keep_ties(spark):
     df = spark.createDataFrame(rows, "silver_id long, incident_county string, chief_complaint_dispatch string")
     got = {tuple(r) for r in reports.top_complaints(df, k=1).collect()}
     assert got == {("Lake", "Fall", 2, 1), ("Lake", "Burn", 2, 1), ("Hill", "Cut", 1, 1)}
+
+
+def test_redelivered_run_is_found(spark):
+    from ambulo.operators import profiling
+    from ambulo.operators import silver as silver_ops
+    from tests.golden import golden_bronze
+
+    first = golden_bronze(spark, "run-1", 1)
+    again = golden_bronze(spark, "run-2", 101)
+    edited = golden_bronze(spark, "run-3", 201).withColumn("incident_county", F.lit("Hill"))
+    hashed = silver_ops.add_record_hash(first.unionByName(again).unionByName(edited))
+    got = [(r["run_id"], r["first_run_id"], r["rows"]) for r in profiling.redelivered_runs(hashed).collect()]
+    assert got == [("run-2", "run-1", 18)]
+    twins = {(r["run_id"], r["copies"], r["first_source_row_num"]) for r in profiling.within_run_twins(hashed).collect()}
+    assert ("run-1", 3, 1) in twins
