@@ -298,3 +298,17 @@ def incident_bursts(clean: DataFrame, gap_minutes: int = 30) -> DataFrame:
     return anchored.groupBy("county_group", "burst_start").agg(
         F.max("p_end").alias("burst_end"), F.sum("n").alias("incidents")
     ).select("county_group", "burst_start", "burst_end", "incidents")
+
+
+def response_sla(clean: DataFrame, threshold_mins: int = 8) -> DataFrame:
+    """Per county and month: encounters with stated scene minutes, how many
+    reached the scene within ``threshold_mins``, and that share."""
+    rows = county_group(clean).filter(F.col("provider_to_scene_mins").isNotNull())
+    cells = rows.groupBy(COUNTY_GROUP, F.trunc("incident_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("encounters"),
+        F.count_if(F.col("provider_to_scene_mins") <= F.lit(threshold_mins)).alias("within_threshold"),
+    )
+    return cells.join(county_names(clean), COUNTY_GROUP).select(
+        "incident_county", "month", "encounters", "within_threshold",
+        (F.col("within_threshold") / F.col("encounters")).alias("share_within"),
+    )

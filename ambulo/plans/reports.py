@@ -85,6 +85,11 @@ def approx_response_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return rep.response_quantiles(silver(spark, folder))
 
 
+def response_time_sla_by_county(spark: SparkSession, folder: str, threshold_mins: int = 8) -> DataFrame:
+    """Share of encounters reaching the scene within the threshold, per county and month."""
+    return rep.response_sla(silver(spark, folder), threshold_mins)
+
+
 def county_incident_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Each county's incidents grouped into bursts separated by gaps over 30 minutes."""
     return rep.incident_bursts(silver(spark, folder), 30)
@@ -216,3 +221,14 @@ SELECT c.shown AS incident_county, provider_type_structure, provider_type_servic
        CAST(rank() OVER (PARTITION BY cg ORDER BY median_mins) AS INTEGER) AS rank
 FROM cells JOIN counties c USING (cg)
 """
+
+RESPONSE_TIME_SLA_BY_COUNTY_SQL = f"""
+WITH {SILVER_SQL},
+counties AS (SELECT {spark_upper('incident_county')} AS cg, arg_min(incident_county, silver_id) AS shown FROM silver GROUP BY 1),
+cells AS (
+  SELECT {spark_upper('incident_county')} AS cg, CAST(date_trunc('month', incident_date) AS DATE) AS month, count(*) AS encounters,
+         count(*) FILTER (WHERE provider_to_scene_mins <= 8) AS within_threshold
+  FROM silver WHERE provider_to_scene_mins IS NOT NULL GROUP BY 1, 2)
+SELECT c.shown AS incident_county, month, encounters, within_threshold, within_threshold / encounters AS share_within
+FROM cells JOIN counties c USING (cg)
+"""

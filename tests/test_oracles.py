@@ -51,6 +51,7 @@ CASES = [
     (gold.disposition_dimension_shared, gold.DISPOSITION_DIMENSION_SHARED_SQL),
     (reports.provider_response_ranking, reports.PROVIDER_RESPONSE_RANKING_SQL),
     (quality.redelivered_files, quality.REDELIVERED_FILES_SQL),
+    (reports.response_time_sla_by_county, reports.RESPONSE_TIME_SLA_BY_COUNTY_SQL),
 ]
 
 TABLES = ("ems_raw", "ems_landing", "run_audit_log", "step_log", "watermark_log", "county_dim", "provider_dim")
