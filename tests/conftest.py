@@ -21,7 +21,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "8g")
+        .config("spark.driver.memory", "12g")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
@@ -45,3 +45,9 @@ def small(data_dir):
 @pytest.fixture(scope="session")
 def medium(data_dir):
     return os.path.join(data_dir, "sf0.01")
+
+
+@pytest.fixture(autouse=True, scope="module")
+def _fresh_cache(spark):
+    spark.catalog.clearCache()
+    yield
