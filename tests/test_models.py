@@ -2,7 +2,6 @@
 
 from datetime import timedelta
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from ambulo.operators import reports
@@ -11,9 +10,12 @@ from ambulo.plans.inputs import silver
 
 
 def test_classifier_beats_chance_on_held_out_rows(spark, medium):
-    scored = models.naloxone_use_classifier(spark, medium).withColumn("label", F.col("naloxone_given").cast("double"))
-    auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label").evaluate(scored)
-    assert auc > 0.7
+    rows = [(r["probability"], r["naloxone_given"]) for r in models.naloxone_use_classifier(spark, medium).collect()]
+    pos = [p for p, y in rows if y == 1]
+    neg = [p for p, y in rows if y == 0]
+    # rank-based AUC: the chance a random positive scores above a random negative
+    wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
+    assert wins / (len(pos) * len(neg)) > 0.7
 
 
 def test_regression_beats_the_mean_on_held_out_rows(spark, medium):
