@@ -1,4 +1,4 @@
-"""Dense, ordered numbering of rows without a single-partition window."""
+"""Dense, ordered numbering of rows without a single-partition window over them."""
 
 from __future__ import annotations
 
@@ -13,47 +13,30 @@ from ambulo.session import checkpoint_root
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
-def number_rows(
-    df: DataFrame,
-    order_cols: Sequence[str],
-    name: str,
-    start: int = 0,
-    partitions: int | None = None,
-    single_task_limit: int = 1_000_000,
-) -> DataFrame:
+def number_rows(df: DataFrame, order_cols: Sequence[str], name: str, start: int = 0) -> DataFrame:
     """Add ``name`` = ``start`` + 1, 2, ... in the order of ``order_cols``.
 
-    The input is checkpointed and counted first. Up to ``single_task_limit``
-    rows (a size proven by that count, e.g. the new members of a dimension)
-    are numbered by one ordered window. Beyond it, the rows are
-    range-partitioned and sorted, then checkpointed so both passes below see
-    the same split even if an executor is lost; each row's number is the
-    count of rows in earlier partitions (a table with one row per partition,
-    broadcast back) plus its position inside its own partition.
+    Rows are range-partitioned and sorted, then checkpointed so that both
+    passes below see the same split even if an executor is lost. A row's number
+    is the count of rows in earlier partitions (one row per partition is summed
+    up for this) plus its position inside its own partition.
     """
     checkpoint_root(df.sparkSession)
     order = [F.col(c) for c in order_cols]
-    df = df.checkpoint(eager=True)
-    if df.count() <= single_task_limit:
-        w = Window.orderBy(*order)
-        return df.withColumn(name, (F.lit(start) + F.row_number().over(w)).cast("bigint"))
-    n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
     ranged = (
-        df.repartitionByRange(n, *order)
+        df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("__mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    with_pos = ranged.withColumn("__part", F.shiftright("__mid", _POSITION_BITS)).withColumn(
+    placed = ranged.withColumn("__part", F.shiftright("__mid", _POSITION_BITS)).withColumn(
         "__pos", F.col("__mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
     )
-    counts = with_pos.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = counts.withColumn(
-        "__offset",
-        F.coalesce(F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("__part", "__offset")
+    counts = placed.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+    earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__part", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"))
     return (
-        with_pos.join(F.broadcast(offsets), "__part")
+        placed.join(offsets, "__part")
         .withColumn(name, (F.lit(start) + F.col("__offset") + F.col("__pos") + 1).cast("bigint"))
         .drop("__mid", "__part", "__pos", "__offset")
     )
