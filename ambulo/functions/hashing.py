@@ -23,12 +23,3 @@ def record_hash(columns: Sequence[str | Column], separator: str = "|", charset:
     """
     joined = F.concat_ws(separator, *normalized_values(columns))
     return F.upper(F.sha2(F.encode(joined, charset), 256))
-
-
-def content_key(columns: Sequence[str | Column]) -> Column:
-    """An unambiguous 128-bit digest of normalised values, for grouping and joins.
-
-    Values are encoded as a JSON array first, so no separator inside a value can
-    make two different tuples collide.
-    """
-    return F.md5(F.to_json(F.array(*normalized_values(columns))))

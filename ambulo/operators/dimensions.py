@@ -131,37 +131,6 @@ def assign_keys(new: DataFrame, existing: DataFrame, key: str, order_cols: Seque
     return numbered.withColumn(key, F.col("__key").cast("int")).drop("__key")
 
 
-def merge_members(
-    values: DataFrame,
-    existing: DataFrame,
-    key: str,
-    attributes: Sequence[str],
-    order: Column,
-    current_only: bool = False,
-    defaults: dict[str, Column] | None = None,
-    case_sensitive: bool = False,
-) -> DataFrame:
-    """Existing members unchanged plus one new member per unmatched tuple.
-
-    With ``current_only`` (a dimension with history), a tuple matches only
-    current rows; new members are current and open-ended. Nothing is expired.
-    """
-    keys = [_mk(i) for i in range(len(attributes))]
-    cands = candidate_members(values, attributes, order, case_sensitive)
-    live = existing.filter(F.col("is_current")) if current_only else existing
-    known = with_match_keys(live, attributes, case_sensitive).select(*keys).distinct()
-    new = cands.join(known, keys, "left_anti")
-    keyed = assign_keys(new, existing, key, keys)
-    extra = {k: v for k, v in (defaults or {}).items()}
-    additions = keyed.select(
-        F.col(key),
-        *[F.col(a) for a in attributes],
-        *[v.alias(k) for k, v in extra.items()],
-        F.lit(0).alias("unknown_flag"),
-    )
-    return existing.unionByName(additions.select(*existing.columns))
-
-
 def key_lookup(
     dim: DataFrame,
     key: str,
@@ -208,17 +177,6 @@ def empty_dimension(spark, key: str, attributes: Sequence[str], extra: dict[str,
     return unknown_row(spark, key, attributes, extra)
 
 
-def shared_values(df: DataFrame, sources: Sequence[str], name: str, order_col: str = "silver_id") -> DataFrame:
-    """Values of several role columns stacked into one ``name`` column, with the
-    role position as a tie-break after ``order_col`` (the first role wins)."""
-    stacked = df.select(
-        order_col,
-        F.explode(F.array(*[F.struct(F.col(c).alias(name), F.lit(i).alias("__role")) for i, c in enumerate(sources)])).alias("__v"),
-    )
-    return stacked.select(order_col, F.col(f"__v.{name}").alias(name), F.col("__v.__role").alias("__role"))
-
-
-
 WIDTH = 3  # the widest natural key among the dimensions (provider)
 
 
@@ -229,7 +187,6 @@ def _stacked_keys(prefix: str = "__a") -> list[str]:
 def merge_many(
     values: DataFrame,
     starts: dict[str, tuple[DataFrame, str, Sequence[str], bool]],
-    single_task_limit: int = 1_000_000,
     case_sensitive: bool = False,
 ) -> DataFrame:
     """New members of several dimensions at once, keyed after each one's maximum.
@@ -262,17 +219,9 @@ def merge_many(
         known = part if known is None else known.unionByName(part)
         top = members.agg(F.coalesce(F.max(key), F.lit(0)).cast("bigint").alias("__top")).select(F.lit(name).alias("dimension"), "__top")
         tops = top if tops is None else tops.unionByName(top)
-    new = cands.join(known.distinct(), ["dimension", *keys], "left_anti").checkpoint(eager=True)
-    out_cols = ["dimension", "__key", *[F.col(f"__m.{a}").alias(a) for a in attrs]]
-    if new.count() <= single_task_limit:
-        w = Window.partitionBy("dimension").orderBy(*keys)
-        numbered = new.join(F.broadcast(tops), "dimension").withColumn("__key", (F.col("__top") + F.row_number().over(w)).cast("int"))
-        return numbered.select(*out_cols).checkpoint(eager=True)
-    # many new members: number each dimension with range partitions instead of one window
-    parts = None
-    for name, top in ((r["dimension"], int(r["__top"])) for r in tops.collect()):
-        numbered = number_rows(new.filter(F.col("dimension") == F.lit(name)), keys, "__key", start=top)
-        part = numbered.withColumn("__key", F.col("__key").cast("int")).select(*out_cols)
-        parts = part if parts is None else parts.unionByName(part)
-    return parts.checkpoint(eager=True)
-
+    new = cands.join(known.distinct(), ["dimension", *keys], "left_anti")
+    numbered = number_rows(new, ["dimension", *keys], "__number")
+    firsts = numbered.groupBy("dimension").agg(F.min("__number").alias("__first")).join(tops, "dimension")
+    key = (F.col("__top") + F.col("__number") - F.col("__first") + 1).cast("int")
+    keyed = numbered.join(firsts, "dimension").withColumn("__key", key)
+    return keyed.select("dimension", "__key", *[F.col(f"__m.{a}").alias(a) for a in attrs]).checkpoint(eager=True)

@@ -71,18 +71,19 @@ def edit_pairs(rows: DataFrame, cols: Sequence[str], id_col: str = "silver_id")
     )
 
 
-def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """Label each vertex with the smallest vertex id of its connected component.
 
     Alternating large-star and small-star rounds (Kiveris et al., "Connected
     Components in MapReduce and Beyond", 2014) over an edge DataFrame; each
     round is a few joins and aggregates, and the edge set is checkpointed
-    every round so lineage stays short. Converges in O(log^2 n) rounds.
+    every round so lineage stays short. Ends when a round changes nothing,
+    after O(log^2 n) rounds.
     """
     checkpoint_root(edges.sparkSession)
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).filter(F.col("u") != F.col("v"))
     e = e.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct().checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         # large star: connect every neighbour larger than u to u's smallest neighbour
         both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
         m = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))

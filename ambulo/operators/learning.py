@@ -11,18 +11,31 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+
+from ambulo.session import checkpoint_root
 
 
 def held_out(df: DataFrame, id_col: str, fraction_pct: int = 20) -> F.Column:
     return F.pmod(F.xxhash64(F.col(id_col)), F.lit(100)) < fraction_pct
 
 
+def fit_and_score(rows: DataFrame, features: Sequence[str], estimator) -> DataFrame:
+    """Fit on the training rows and score the held-out ones.
+
+    The narrow feature rows are checkpointed first: each fitting pass then reads
+    them instead of deriving silver again, and plans stay small.
+    """
+    checkpoint_root(rows.sparkSession)
+    rows = rows.checkpoint(eager=True)
+    test = held_out(rows, "silver_id")
+    return categorical_pipeline(features, estimator).fit(rows.filter(~test)).transform(rows.filter(test))
+
+
 def categorical_pipeline(cols: Sequence[str], estimator) -> Pipeline:
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}__i", handleInvalid="keep") for c in cols]
     enc = OneHotEncoder(inputCols=[f"{c}__i" for c in cols], outputCols=[f"{c}__v" for c in cols], handleInvalid="keep")
@@ -43,10 +56,7 @@ def naloxone_classifier(clean: DataFrame) -> DataFrame:
         F.upper("incident_county").alias("county"),
         F.hour("incident_dttm").cast("string").alias("hour"),
     ).fillna("(none)", subset=feats)
-    test = held_out(rows, "silver_id")
-    model = categorical_pipeline(feats, LogisticRegression(maxIter=50, regParam=0.01)).fit(rows.filter(~test))
-    scored = model.transform(rows.filter(test))
-    return scored.select(
+    return fit_and_score(rows, feats, LogisticRegression(maxIter=50, regParam=0.01)).select(
         "silver_id",
         F.col("label").cast("int").alias("naloxone_given"),
         vector_to_array("probability")[1].alias("probability"),
@@ -66,35 +76,37 @@ def transport_regression(clean: DataFrame) -> DataFrame:
         F.upper("destination_type").alias("destination"),
         F.hour("incident_dttm").cast("string").alias("hour"),
     ).fillna("(none)", subset=feats)
-    test = held_out(rows, "silver_id")
-    model = categorical_pipeline(feats, LinearRegression(maxIter=50, regParam=0.1)).fit(rows.filter(~test))
-    return model.transform(rows.filter(test)).select(
+    return fit_and_score(rows, feats, LinearRegression(maxIter=50, regParam=0.1)).select(
         "silver_id", F.col("label").alias("actual_mins"), F.col("prediction").alias("predicted_mins")
     )
 
 
-def weekday_forecast(daily: DataFrame, horizon: int = 28, history_days: int = 56) -> DataFrame:
-    """Next ``horizon`` days per series: the mean of the same weekday over the
-    last ``history_days`` days of that series (zeros included)."""
-    last = daily.groupBy("incident_county").agg(F.max("incident_date").alias("last_date"))
-    recent = daily.join(last, "incident_county").filter(F.col("incident_date") > F.date_sub("last_date", history_days))
-    by_dow = recent.groupBy("incident_county", F.dayofweek("incident_date").alias("dow")).agg(
-        F.avg("incidents").alias("forecast")
-    )
-    future = last.select(
-        "incident_county", F.explode(F.sequence(F.date_add("last_date", 1), F.date_add("last_date", horizon))).alias("forecast_date")
+def weekday_forecast(daily: DataFrame, horizon: int = 28, half_life_days: int = 28) -> DataFrame:
+    """The ``horizon`` days after the last date of all series: per series, the mean of the same weekday.
+
+    All days count, zeros included; a day's weight halves every ``half_life_days``.
+    """
+    last = daily.agg(F.max("incident_date").alias("last_date"))
+    weight = F.pow(F.lit(0.5), F.date_diff("last_date", "incident_date") / F.lit(half_life_days))
+    weighed = daily.join(F.broadcast(last), F.lit(True)).withColumn("weight", weight)
+    by_weekday = weighed.groupBy("incident_county", F.dayofweek("incident_date").alias("weekday")).agg(
+        (F.sum(F.col("weight") * F.col("incidents")) / F.sum("weight")).alias("forecast")
     )
-    return future.join(by_dow, (future.incident_county == by_dow.incident_county) & (F.dayofweek("forecast_date") == by_dow.dow), "left").select(
-        future.incident_county, "forecast_date", F.coalesce("forecast", F.lit(0.0)).alias("forecast")
+    days = F.explode(F.sequence(F.date_add("last_date", 1), F.date_add("last_date", horizon))).alias("forecast_date")
+    future = daily.select("incident_county").distinct().join(F.broadcast(last.select(days)), F.lit(True))
+    return (
+        future.withColumn("weekday", F.dayofweek("forecast_date"))
+        .join(by_weekday, ["incident_county", "weekday"], "left")
+        .select("incident_county", "forecast_date", F.coalesce("forecast", F.lit(0.0)).alias("forecast"))
     )
 
 
-def complaint_clusters(clean: DataFrame, k: int = 8, vocabulary: int = 40, seed: int = 7) -> DataFrame:
+def complaint_clusters(clean: DataFrame, k: int = 8, buckets: int = 1 << 12, seed: int = 7) -> DataFrame:
     """Cluster dispatch complaints by the mix of impressions and symptoms they lead to.
 
-    Outcome terms are counted per complaint (an aggregate, combined map-side);
-    the ``vocabulary`` most frequent terms become the features (a bounded list),
-    each complaint's row of term shares is clustered with k-means.
+    Outcome terms are counted per complaint (an aggregate, combined map-side).
+    Each complaint's terms, every one of them, repeated by their hundredths of
+    its outcomes, are hashed to a sparse vector and clustered with k-means.
     """
     terms = clean.select(
         F.upper("chief_complaint_dispatch").alias("complaint"),
@@ -103,14 +115,10 @@ def complaint_clusters(clean: DataFrame, k: int = 8, vocabulary: int = 40, seed:
         ).alias("term"),
     ).filter(F.col("complaint").isNotNull() & F.col("term").isNotNull())
     counts = terms.groupBy("complaint", "term").agg(F.count(F.lit(1)).alias("n"))
-    top = counts.groupBy("term").agg(F.sum("n").alias("t")).orderBy(F.desc("t"), "term").limit(vocabulary)
-    vocab = [r["term"] for r in top.collect()]
-    shares = counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("complaint")))
-    wide = shares.groupBy("complaint").agg(
-        F.sum("n").alias("encounters"),
-        *[F.sum(F.when(F.col("term") == F.lit(t), F.col("share")).otherwise(0.0)).alias(f"f{i}") for i, t in enumerate(vocab)],
-    )
-    vec = VectorAssembler(inputCols=[f"f{i}" for i in range(len(vocab))], outputCol="features").transform(wide)
-    n = vec.count()
-    model = KMeans(k=max(1, min(k, n)), seed=seed).fit(vec)
-    return model.transform(vec).select("complaint", F.col("prediction").alias("cluster"), "encounters")
+    totals = counts.groupBy("complaint").agg(F.sum("n").alias("encounters"))
+    repeated = F.array_repeat("term", F.ceil(100 * F.col("n") / F.col("encounters")).cast("int"))
+    mixes = counts.join(totals, "complaint").groupBy("complaint", "encounters").agg(F.flatten(F.collect_list(repeated)).alias("terms"))
+    checkpoint_root(clean.sparkSession)
+    mixes = HashingTF(inputCol="terms", outputCol="features", numFeatures=buckets).transform(mixes).checkpoint(eager=True)
+    model = KMeans(k=max(2, k), seed=seed).fit(mixes)
+    return model.transform(mixes).select("complaint", F.col("prediction").alias("cluster"), "encounters")

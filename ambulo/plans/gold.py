@@ -78,11 +78,12 @@ def merge_dimensions(spark: SparkSession, clean: DataFrame, starts: dict[str, Da
 def build_star(
     spark: SparkSession,
     clean: DataFrame,
-    county_dim: DataFrame | None,
-    provider_dim: DataFrame | None,
+    given: dict[str, DataFrame],
     materialized: bool = False,
 ) -> Star:
-    """All gold tables for ``clean`` starting from the given dimensions.
+    """All gold tables for ``clean`` starting from the given dimensions, by name.
+
+    A dimension that is not given starts with its unknown member alone.
 
     Silver is checkpointed once (it feeds several plans); all six dimensions
     are merged in one pass over it, and the new members are checkpointed so
@@ -91,7 +92,6 @@ def build_star(
     checkpoint_root(spark)
     if not materialized:
         clean = clean.checkpoint(eager=True)
-    given = {"county": county_dim, "provider": provider_dim}
     starts = {d.name: start_members(spark, d.name, given.get(d.name)) for d in spec.DIMENSIONS}
     members = merge_dimensions(spark, clean, starts)
     unknown = {name: (1 if given.get(name) is None else dims.unknown_key(m, spec.DIMENSION_BY_NAME[name].key)) for name, m in members.items()}
@@ -100,10 +100,12 @@ def build_star(
     return Star(members, unknown, dates, fact)
 
 
-def _star(spark: SparkSession, folder: str, refresh: bool = False) -> Star:
-    county = None if refresh else table(spark, folder, "county_dim")
-    provider = None if refresh else table(spark, folder, "provider_dim")
-    return build_star(spark, silver(spark, folder), county, provider)
+def given_dimensions(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {"county": table(spark, folder, "county_dim"), "provider": table(spark, folder, "provider_dim")}
+
+
+def _star(spark: SparkSession, folder: str) -> Star:
+    return build_star(spark, silver(spark, folder), given_dimensions(spark, folder))
 
 
 # ------------------------------------------------------------------ jobs
@@ -152,7 +154,7 @@ def disposition_dimension_shared(spark: SparkSession, folder: str) -> DataFrame:
 
 def seed_unknown_members(spark: SparkSession, folder: str) -> DataFrame:
     """Per non-date dimension, its unknown member's key and whether it had to be added."""
-    given = {"county": table(spark, folder, "county_dim"), "provider": table(spark, folder, "provider_dim")}
+    given = given_dimensions(spark, folder)
     rows = None
     for d in spec.DIMENSIONS:
         if d.name in given:
@@ -170,16 +172,6 @@ def seed_unknown_members(spark: SparkSession, folder: str) -> DataFrame:
     return rows
 
 
-def gold_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Fact rows for every silver row against the given county and provider dimensions."""
-    return _star(spark, folder).fact
-
-
-def gold_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Fact rows after emptying gold and rebuilding every dimension from silver."""
-    return _star(spark, folder, refresh=True).fact
-
-
 def dimension_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated primary or natural keys in the county and provider dimensions."""
     county = table(spark, folder, "county_dim")
@@ -270,7 +262,7 @@ def summary_fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     from ambulo.operators import summary
 
     clean = silver(spark, folder)
-    star = build_star(spark, clean, table(spark, folder, "county_dim"), table(spark, folder, "provider_dim"))
+    star = build_star(spark, clean, given_dimensions(spark, folder))
     per_run = summary.daily_summary(clean, by_run=True)
     sums = per_run.groupBy("incident_date", F.upper("incident_county").alias("county_group")).agg(
         F.sum("total_incidents").alias("summary_total")

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from ambulo import spec
 from ambulo.operators import silver as silver_ops
 from ambulo.operators import state, summary
+from ambulo.operators import facts as fact_ops
 from ambulo.operators.sequences import number_rows
 from ambulo.plans import gold as gold_plans
 from ambulo.plans.warehouse import Warehouse, events
@@ -66,7 +67,7 @@ def ingest(wh: Warehouse, lines: DataFrame, ingest_id: str | None = None, load_t
     load_time = load_time or utc_now()
     parsed = landing.parse_lines(lines)
     bad = landing.width_violations(parsed).select("file_name").distinct()
-    files = parsed.select("file_name").distinct().withColumn("run_id", guid_of(ingest_id, "file_name"))
+    files = lines.select("file_name").distinct().withColumn("run_id", guid_of(ingest_id, "file_name"))
     files = files.join(bad.withColumn("refused", F.lit(True)), "file_name", "left").checkpoint(eager=True)
     started = files.select(
         "run_id", "file_name", F.lit(load_time).cast("timestamp_ntz").alias("event_utc"), F.lit("RUNNING").alias("status"),
@@ -81,7 +82,7 @@ def ingest(wh: Warehouse, lines: DataFrame, ingest_id: str | None = None, load_t
         "bronze_id", "run_id", "file_name", F.lit(load_time).cast("timestamp_ntz").alias("load_utc"), "source_row_num", *spec.RAW_COLUMNS
     )
     wh.write_partition("bronze", landed, "ingest", ingest_id)
-    written = wh.read("bronze").filter(F.col("ingest").cast("string") == F.lit(ingest_id)).drop("ingest")
+    written = wh.spark.read.schema(landed.schema).parquet(f"{wh.path('bronze')}/ingest={ingest_id}")
     counts = written.groupBy("run_id").agg(F.count(F.lit(1)).alias("n"))
     closed = files.join(counts, "run_id", "left").select(
         "run_id", "file_name", F.lit(utc_now()).cast("timestamp_ntz").alias("event_utc"),
@@ -131,6 +132,43 @@ def set_mark(wh: Warehouse, mark: int, tag: str) -> None:
     wh.append("watermark_log", events(wh.spark, [row], WATERMARK), value=tag)
 
 
+def _pending_range(wh: Warehouse, step_id: int, mark: int, upper: int | None) -> tuple[int, int]:
+    """The load's name and last bronze id, recorded before anything is written.
+
+    A load that stopped before its bookmark moved left its range behind; the
+    rerun takes the same range under the same name, so it overwrites the same
+    partitions. Names are step ids and never used again.
+    """
+    ranges = wh.own("silver_ranges")
+    if ranges is not None:
+        left = ranges.filter(F.col("mark") == mark).agg(F.max(F.struct("load", "upper")).alias("range")).first()["range"]
+        if left is not None:
+            return left["load"], left["upper"]
+    if upper is None:
+        bronze = wh.read("bronze")
+        upper = int(state.high_water_mark(bronze).first()[0]) if bronze is not None else 0
+    if upper > mark:
+        row = wh.spark.range(1).select(F.lit(step_id).alias("load"), F.lit(mark).alias("mark"), F.lit(upper).alias("upper"))
+        wh.append("silver_ranges", row, value=step_id)
+    return step_id, upper
+
+
+def _known_hashes(wh: Warehouse, load: int) -> DataFrame | None:
+    """Fingerprints that silver holds apart from one load's own.
+
+    They come from the warehouse's other loads and, for bronze history that was
+    published before this warehouse began, from the valid rows up to its mark.
+    """
+    own = wh.own("silver_clean", exclude={"load": load})
+    known = own.select("record_hash") if own is not None else None
+    logs = wh.attached.get("watermark_log", [])
+    before = state.mark_of(logs[0], spec.SILVER_PIPELINE) if logs and wh.generation("silver") == "0" else 0
+    if before:
+        history = silver_ops.known_hashes_from_bronze(wh.read("bronze"), before)
+        known = history if known is None else known.unionByName(history)
+    return known
+
+
 def run_silver(
     wh: Warehouse,
     run_id: str,
@@ -142,85 +180,77 @@ def run_silver(
 ) -> StepResult:
     """Load bronze rows past the silver bookmark into the clean and reject tables.
 
-    The pending range ``(mark, upper]`` is fixed once. Clean rows and rejects
-    are written to partitions named for the starting mark, so a rerun after a
-    crash overwrites them; the bookmark moves last. Fingerprints already in
-    silver come from the other partitions, or, for a warehouse attached to an
-    existing bronze history, from the valid bronze rows at or below the mark.
+    The pending range ``(mark, upper]`` is fixed and recorded first. Clean rows
+    and rejects go to partitions named for that range, so a rerun after a crash
+    overwrites them; then the load is listed as finished, and the bookmark
+    moves last. Nothing is written when no row is pending.
     """
-    spark = wh.spark
     step_id = _next_step_id(wh)
     _log_step(wh, step_id, run_id, spec.SILVER_STEP, "STARTED")
     try:
         if full_refresh:
             set_mark(wh, 0, f"reset-{step_id}")
             wh.begin_generation("silver", f"r{step_id}-{uuid.uuid4().hex[:8]}")
-        bronze = wh.read("bronze")
         mark = 0 if full_refresh else silver_mark(wh)
-        upper = int(state.high_water_mark(bronze).first()[0]) if upper is None else upper
-        load = f"{mark}"
-        if full_refresh:
-            existing_clean = None
-            existing_rejects = None
-            known = None
-        else:
-            existing_clean = wh.own("silver_clean", exclude={"load": load})
+        load, upper = _pending_range(wh, step_id, mark, upper)
+        counts = (0, 0, 0)
+        if upper > mark:
+            known = None if full_refresh else _known_hashes(wh, load)
             existing_rejects = wh.own("silver_reject", exclude={"load": load})
-            if existing_clean is not None:
-                known = existing_clean.select("record_hash")
-            elif mark > 0:
-                known = silver_ops.known_hashes_from_bronze(bronze, mark)
-            else:
-                known = None
-        # typed once: rejects, twin winners and clean rows all read this checkpoint
-        typed = silver_ops.standardize(silver_ops.rows_after(bronze, mark, upper)).checkpoint(eager=True)
-        rejects = silver_ops.new_rejects(silver_ops.reject_rows(typed), existing_rejects)
-        valid = typed.filter(F.col("error_type").isNull())
-        clean = silver_ops.project_clean(silver_ops.drop_known_records(valid, known, twins, mark, batch_size))
-        wh.write_partition("silver_reject", rejects, "load", load)
-        _maybe_stop(stop_after, "rejects")
-        wh.write_partition("silver_clean", clean, "load", load)
-        _maybe_stop(stop_after, "clean")
-        pending = typed.count()
-        n_clean = _partition_rows(wh, "silver_clean", load)
-        n_reject = _partition_rows(wh, "silver_reject", load)
+            # typed once: rejects, twin winners and clean rows all read this checkpoint
+            typed = silver_ops.standardize(silver_ops.rows_after(wh.read("bronze"), mark, upper)).checkpoint(eager=True)
+            rejects = silver_ops.new_rejects(silver_ops.reject_rows(typed), existing_rejects)
+            valid = typed.filter(F.col("error_type").isNull())
+            if existing_rejects is not None:
+                valid = silver_ops.exclude_rejected(valid, existing_rejects)
+            clean = silver_ops.project_clean(silver_ops.drop_known_records(valid, known, twins, mark, batch_size))
+            wh.write_partition("silver_reject", rejects, "load", load)
+            _maybe_stop(stop_after, "rejects")
+            wh.write_partition("silver_clean", clean, "load", load)
+            _maybe_stop(stop_after, "clean")
+            finished = wh.spark.range(1).select(F.lit(load).alias("load"), F.lit(upper).alias("upper"))
+            wh.append("silver_loads", finished, value=load)
+            counts = (typed.count(), _partition_rows(wh, "silver_clean", load), _partition_rows(wh, "silver_reject", load))
         if full_refresh:
             wh.commit_generation("silver")
-        set_mark(wh, max(upper, mark), f"silver-{step_id}")
-        result = StepResult(spec.SILVER_STEP, "SUCCESS", pending, n_clean, n_reject)
-        _log_step(wh, step_id, run_id, spec.SILVER_STEP, "SUCCESS", (pending, n_clean, n_reject))
-        return result
+        if upper > mark:
+            set_mark(wh, upper, f"silver-{step_id}")
+        _log_step(wh, step_id, run_id, spec.SILVER_STEP, "SUCCESS", counts)
+        return StepResult(spec.SILVER_STEP, "SUCCESS", *counts)
     except Exception as exc:
         wh.pending.pop("silver", None)
-        _log_step(wh, step_id, run_id, spec.SILVER_STEP, "FAILED", error=str(exc)[:4000])
+        _log_step(wh, step_id, run_id, spec.SILVER_STEP, "FAILED", error=str(exc))
         raise
 
 
-def _partition_rows(wh: Warehouse, name: str, load: str) -> int:
+def _partition_rows(wh: Warehouse, name: str, load: int) -> int:
     """Rows written to one partition (answered from Parquet footers)."""
     return wh.spark.read.parquet(f"{wh.path(name)}/load={load}").count()
 
 
-def silver_partition(wh: Warehouse, mark: int) -> DataFrame:
-    return wh.read("silver_clean").filter(F.col("load").cast("string") == F.lit(str(mark))).drop("load")
+def finished_silver(wh: Warehouse, after: int = 0) -> DataFrame | None:
+    """Clean rows of the finished loads whose number is above ``after``; None before the first.
+
+    Loads finish in the order of their numbers, so the range prunes folders.
+    """
+    done, clean = wh.own("silver_loads"), wh.own("silver_clean")
+    if done is None or clean is None:
+        return None
+    last = done.agg(F.max("load")).first()[0]
+    return clean.filter((F.col("load") > after) & (F.col("load") <= last))
 
 
 # ------------------------------------------------------------------ gold
 
 
-def run_gold(
-    wh: Warehouse,
-    run_id: str,
-    stop_after: str | None = None,
-    full_refresh: bool = False,
-    county_dim: DataFrame | None = None,
-    provider_dim: DataFrame | None = None,
-) -> StepResult:
-    """Publish silver rows not yet in the fact: dates, dimension members, fact, summary.
+def run_gold(wh: Warehouse, run_id: str, stop_after: str | None = None, full_refresh: bool = False) -> StepResult:
+    """Publish silver rows not yet in the fact: dates, dimension members, fact, summaries.
 
     Writes go to partitions named for ``run_id`` (overwritten on replay);
     dimension members are appended before facts, and a replay computes the
     same members and keys because it compares with the other partitions only.
+    The last silver load covered is recorded at the very end, so whatever
+    stopped earlier is covered again, under any run id.
     """
     spark = wh.spark
     step_id = _next_step_id(wh)
@@ -229,77 +259,61 @@ def run_gold(
         if full_refresh:
             wh.begin_generation("gold", f"r{step_id}-{uuid.uuid4().hex[:8]}")
         load = {"load": run_id}
-        silver_all = wh.read("silver_clean")
         published = wh.own("gold_published", exclude={"event": run_id})
-        done = [r[0] for r in published.select("silver_load").distinct().collect()] if published is not None else []
-        # only silver loads not yet published are read (a filter on the partition column prunes folders)
-        clean = silver_all.filter(~F.col("load").cast("string").isin(done)) if done else silver_all
-        loads_read = [p.split("=", 1)[1] for p in wh.partitions("silver_clean") if p.split("=", 1)[1] not in done]
-        clean = clean.drop("load")
-        fact_before = wh.own("fact", exclude=load)
-        new_rows = clean if fact_before is None else clean.join(fact_before.select("record_hash").distinct(), "record_hash", "left_anti")
-        new_rows = new_rows.checkpoint(eager=True)
-        rows_in = new_rows.count()
-        given = {d.name: wh.read(f"dim_{d.name}", exclude=load) for d in spec.DIMENSIONS}
-        given = {k: (v.drop("load") if v is not None else None) for k, v in given.items()}
-        if given.get("county") is None and county_dim is not None and not full_refresh:
-            given["county"] = county_dim
-        if given.get("provider") is None and provider_dim is not None and not full_refresh:
-            given["provider"] = provider_dim
-        star = gold_plans.build_star(spark, new_rows, given.get("county"), given.get("provider"), materialized=True)
-        dates_before = wh.own("date_dim", exclude=load)
-        dates = star.dates if dates_before is None else star.dates.join(dates_before.select("date_key"), "date_key", "left_anti")
-        wh.write_partition("date_dim", dates, "load", run_id)
-        _maybe_stop(stop_after, "dates")
-        for d in spec.DIMENSIONS:
-            members = star.members[d.name]
-            before = given.get(d.name)
-            added = members if before is None else members.join(before.select(d.key), d.key, "left_anti")
-            wh.write_partition(f"dim_{d.name}", added, "load", run_id)
-        _maybe_stop(stop_after, "dimensions")
-        wh.write_partition("fact", star.fact, "load", run_id)
-        _maybe_stop(stop_after, "fact")
-        if loads_read:
-            marks = spark.range(len(loads_read)).select(
-                F.element_at(F.array(*[F.lit(str(x)) for x in loads_read]), (F.col("id") + 1).cast("int")).alias("silver_load")
-            )
-            wh.append("gold_published", marks, value=run_id)
-        rows_out = wh.own("fact").filter(F.col("load").cast("string") == F.lit(run_id)).count()
-        if full_refresh:
-            rebuild_summaries(wh, new_rows)
-        else:
-            replace_published_runs(wh, new_rows)
+        before = published.agg(F.max("silver_load")).first()[0] if published is not None else 0
+        silver = finished_silver(wh, before)
+        last = silver.agg(F.max("load")).first()[0] if silver is not None else None
+        counts = (0, 0, 0)
+        if last is not None:
+            new_rows = fact_ops.new_facts(silver.drop("load"), wh.own("fact", exclude=load)).checkpoint(eager=True)
+            given = {d.name: wh.read(f"dim_{d.name}", exclude=load) for d in spec.DIMENSIONS}
+            given = {name: members.drop("load") for name, members in given.items() if members is not None}
+            star = gold_plans.build_star(spark, new_rows, given, materialized=True)
+            dates_before = wh.own("date_dim", exclude=load)
+            dates = star.dates if dates_before is None else star.dates.join(dates_before.select("date_key"), "date_key", "left_anti")
+            wh.write_partition("date_dim", dates, "load", run_id)
+            _maybe_stop(stop_after, "dates")
+            for d in spec.DIMENSIONS:
+                added = star.members[d.name]
+                if d.name in given:
+                    added = added.join(given[d.name].select(d.key), d.key, "left_anti")
+                wh.write_partition(f"dim_{d.name}", added, "load", run_id)
+            _maybe_stop(stop_after, "dimensions")
+            wh.write_partition("fact", star.fact, "load", run_id)
+            _maybe_stop(stop_after, "fact")
+            refresh_summaries(wh, silver.select("run_id").distinct())
+            _maybe_stop(stop_after, "summary")
+            wh.append("gold_published", spark.range(1).select(F.lit(last).alias("silver_load")), value=run_id)
+            counts = (new_rows.count(), spark.read.parquet(f"{wh.path('fact')}/load={run_id}").count(), 0)
         if full_refresh:
             wh.commit_generation("gold")
-        result = StepResult(spec.GOLD_STEP, "SUCCESS", rows_in, rows_out, 0)
-        _log_step(wh, step_id, run_id, spec.GOLD_STEP, "SUCCESS", (rows_in, rows_out, 0))
-        return result
+        _log_step(wh, step_id, run_id, spec.GOLD_STEP, "SUCCESS", counts)
+        return StepResult(spec.GOLD_STEP, "SUCCESS", *counts)
     except Exception as exc:
         wh.pending.pop("gold", None)
-        _log_step(wh, step_id, run_id, spec.GOLD_STEP, "FAILED", error=str(exc)[:4000])
+        _log_step(wh, step_id, run_id, spec.GOLD_STEP, "FAILED", error=str(exc))
         raise
 
 
-def rebuild_summaries(wh: Warehouse, clean: DataFrame, load_time: datetime | None = None) -> None:
-    """Daily summaries of every run at once (one job, partitioned by run)."""
-    rows = summary.daily_summary(clean, by_run=True).withColumn("load_utc", F.lit(load_time or utc_now()).cast("timestamp_ntz"))
-    rows.write.mode("overwrite").partitionBy("run_id").parquet(wh.path("daily_summary"))
-
-
-def replace_published_runs(wh: Warehouse, new_rows: DataFrame, load_time: datetime | None = None) -> None:
-    """Replace the daily summary of every run whose silver rows this load published.
+def refresh_summaries(wh: Warehouse, runs: DataFrame | None = None, load_time: datetime | None = None) -> None:
+    """Count the daily summaries of the given runs (all, if None) anew from all their silver rows.
 
-    Dynamic partition overwrite rewrites exactly those runs' partitions; other
-    runs stay as they are.
+    Only those runs' partitions are replaced.
     """
-    rows = summary.daily_summary(new_rows, by_run=True).withColumn("load_utc", F.lit(load_time or utc_now()).cast("timestamp_ntz"))
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(wh.path("daily_summary"))
+    clean = finished_silver(wh)
+    if clean is None:
+        return
+    if runs is not None:
+        clean = clean.join(runs, "run_id", "left_semi")
+    rows = summary.daily_summary(clean, by_run=True).withColumn("load_utc", F.lit(load_time or utc_now()).cast("timestamp_ntz"))
+    by_run = rows.withColumn("run", F.col("run_id")).repartition("run")
+    by_run.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(wh.path("daily_summary"))
 
 
 def replace_run(wh: Warehouse, rows: DataFrame, run_id: str, load_time: datetime | None = None) -> None:
     """Replace one run's daily summary; an empty result clears the run, other runs stay."""
-    stamped = rows.withColumn("load_utc", F.lit(load_time or utc_now()).cast("timestamp_ntz"))
-    wh.write_partition("daily_summary", stamped, "run_id", run_id)
+    stamped = rows.withColumns({"run_id": F.lit(run_id), "load_utc": F.lit(load_time or utc_now()).cast("timestamp_ntz")})
+    wh.write_partition("daily_summary", stamped, "run", run_id)
 
 
 # ------------------------------------------------------------------ entry point
@@ -307,33 +321,37 @@ def replace_run(wh: Warehouse, rows: DataFrame, run_id: str, load_time: datetime
 
 def run_pipeline(
     wh: Warehouse,
-    lines: DataFrame | None = None,
+    lines: DataFrame | str | None = None,
     silver_only: bool = False,
     gold_only: bool = False,
     run_id: str | None = None,
 ) -> list[StepResult]:
-    """Ingest, then silver, then gold (or one layer). Stops at the first failed
-    step; the run's audit status is set after the last step."""
+    """Ingest, then silver, then gold (or one layer).
+
+    ``lines`` are delivered lines, or the path of delivered text files. A failed
+    step, ingest included, ends the run; its audit status is set at the end.
+    """
     if silver_only and gold_only:
         raise ValueError("silver_only and gold_only exclude each other")
     run_id = run_id or str(uuid.uuid4())
     results: list[StepResult] = []
-    if lines is not None and not (silver_only or gold_only):
-        ingest(wh, lines, ingest_id=run_id.replace("-", ""))
     steps = []
+    if lines is not None and not (silver_only or gold_only):
+        steps.append((None, lambda: ingest(wh, landing.read_text_lines(wh.spark, lines) if isinstance(lines, str) else lines, ingest_id=run_id.replace("-", ""))))
     if not gold_only:
-        steps.append(("silver", lambda: run_silver(wh, run_id)))
+        steps.append((spec.SILVER_STEP, lambda: run_silver(wh, run_id)))
     if not silver_only:
-        steps.append(("gold", lambda: run_gold(wh, run_id)))
-    status = "SUCCESS"
-    error = None
+        steps.append((spec.GOLD_STEP, lambda: run_gold(wh, run_id)))
+    status, error = "SUCCESS", None
     for name, step in steps:
         try:
-            results.append(step())
+            result = step()
         except Exception as exc:
-            step_name = spec.SILVER_STEP if name == "silver" else spec.GOLD_STEP
-            results.append(StepResult(step_name, "FAILED", 0, 0, 0, str(exc)[:4000]))
-            status, error = "FAILED", str(exc)[:4000]
+            status, error = "FAILED", str(exc)
+            result = StepResult(name, "FAILED", 0, 0, 0, error)
+        if name:
+            results.append(result)
+        if error:
             break
     row = {"run_id": run_id, "file_name": "", "event_utc": utc_now(), "status": status, "rows_bronze": None, "error_message": error}
     wh.append("run_audit_log", events(wh.spark, [row], AUDIT_LOG), value=f"pipeline-{run_id}")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ambulo import spec
+from ambulo.operators import silver as silver_ops
 from ambulo.plans import loads
 from ambulo.plans.inputs import bronze, table
 from ambulo.plans.warehouse import Warehouse
@@ -35,7 +36,11 @@ def attach(spark: SparkSession, folder: str, marks: bool = True, dims: bool = Tr
 
 
 def _clean(wh: Warehouse) -> DataFrame:
-    return wh.read("silver_clean").select(*spec.SILVER_COLUMNS)
+    """The clean rows of all finished loads; none before the first."""
+    clean = loads.finished_silver(wh)
+    if clean is None:
+        clean = silver_ops.silver_full(wh.read("bronze").limit(0))
+    return clean.select(*spec.SILVER_COLUMNS)
 
 
 def _fact(wh: Warehouse) -> DataFrame:
@@ -52,22 +57,20 @@ def ingest_delivery_files(spark: SparkSession, folder: str) -> DataFrame:
 def silver_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load bronze rows past the bookmark into silver; returns the clean rows appended."""
     wh = attach(spark, folder, dims=False)
-    mark = loads.silver_mark(wh)
     loads.run_silver(wh, str(uuid.uuid4()))
-    return loads.silver_partition(wh, mark).select(*spec.SILVER_COLUMNS)
+    return _clean(wh)
 
 
 def silver_restart_after_crash(spark: SparkSession, folder: str, stop_after: str = "clean") -> DataFrame:
     """A silver load stopped after its data writes and before the bookmark, then rerun."""
     wh = attach(spark, folder, dims=False)
-    mark = loads.silver_mark(wh)
     run_id = str(uuid.uuid4())
     try:
         loads.run_silver(wh, run_id, stop_after=stop_after)
     except loads.Crash:
         pass
     loads.run_silver(wh, run_id)
-    return loads.silver_partition(wh, mark).select(*spec.SILVER_COLUMNS)
+    return _clean(wh)
 
 
 def silver_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +115,7 @@ def gold_restart_after_crash(spark: SparkSession, folder: str, stop_after: str =
 def daily_summary_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
     """Per-run daily county summaries of the silver rows each run added."""
     wh = _refreshed_silver(spark, folder)
-    loads.rebuild_summaries(wh, wh.read("silver_clean").drop("load"))
+    loads.refresh_summaries(wh)
     return wh.read("daily_summary").select(*SUMMARY_COLUMNS)
 
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists in whatever store it names."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -40,6 +41,8 @@ LAYERS = {
     "fact": "gold",
     "date_dim": "gold",
     "daily_summary": "gold",
+    "silver_ranges": "silver",
+    "silver_loads": "silver",
     "gold_published": "gold",
     **{f"dim_{n}": "gold" for n in ("county", "complaint", "symptom", "provider", "disposition", "destination_type")},
 }
@@ -52,7 +55,8 @@ class Warehouse:
 
     Silver and gold tables live in generations: a full refresh writes a new
     generation and then appends a pointer event, so nothing is deleted and a
-    refresh stopped half-way leaves the previous generation in place.
+    refresh stopped half-way leaves the previous generation in place. Attached
+    sources of a refreshed layer are no longer read.
     """
 
     spark: SparkSession
@@ -64,7 +68,7 @@ class Warehouse:
         if layer in self.pending:
             return self.pending[layer]
         p = f"{self.root.rstrip('/')}/generations"
-        if not _exists(self.spark, p) or not _children(self.spark, p):
+        if not folder_exists(self.spark, p) or not _children(self.spark, p):
             return "0"
         log = self.spark.read.parquet(p).filter(F.col("layer") == F.lit(layer))
         row = log.agg(F.max_by("gen", "seq")).first()
@@ -92,18 +96,17 @@ class Warehouse:
     def own(self, name: str, exclude: dict[str, str] | None = None) -> DataFrame | None:
         """This warehouse's own rows of a table, optionally without one partition."""
         p = self.path(name)
-        if not _exists(self.spark, p):
+        if not folder_exists(self.spark, p):
             return None
-        parts = _children(self.spark, p)
+        left_out = {f"{col}={value}" for col, value in (exclude or {}).items()}
+        parts = [c for c in _children(self.spark, p) if c not in left_out]
         if not parts:
             return None
-        df = self.spark.read.option("basePath", p).parquet(*[f"{p}/{c}" for c in parts])
-        for col, value in (exclude or {}).items():
-            df = df.filter(F.col(col).cast("string") != F.lit(str(value)))
-        return df
+        return self.spark.read.option("basePath", p).parquet(*[f"{p}/{c}" for c in parts])
 
     def read(self, name: str, exclude: dict[str, str] | None = None, schema: T.StructType | None = None) -> DataFrame | None:
-        frames = list(self.attached.get(name, []))
+        refreshed = name in LAYERS and self.generation(LAYERS[name]) != "0"
+        frames = [] if refreshed else list(self.attached.get(name, []))
         own = self.own(name, exclude)
         if own is not None:
             frames.append(own)

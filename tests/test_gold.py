@@ -8,7 +8,7 @@ from tests.golden import golden_bronze
 
 def test_members_and_keys(spark):
     clean = silver.silver_full(golden_bronze(spark))
-    star = build_star(spark, clean, None, None)
+    star = build_star(spark, clean, {})
     added = {name: df.filter("unknown_flag = 0").count() for name, df in star.members.items()}
     assert added == {"county": 1, "complaint": 2, "symptom": 1, "provider": 1, "disposition": 2, "destination_type": 1}
     dates = {r["date_key"]: (r["day_of_week"], r["day_name"], r["is_weekend"]) for r in star.dates.collect()}
@@ -27,7 +27,7 @@ def test_members_and_keys(spark):
 
 def test_orphan_is_found(spark):
     clean = silver.silver_full(golden_bronze(spark))
-    star = build_star(spark, clean, None, None)
+    star = build_star(spark, clean, {})
     broken = star.fact.withColumn("county_key", F.when(F.col("encounter_key") == 1, F.lit(999)).otherwise(F.col("county_key")))
     refs = {"county_key": star.members["county"].select("county_key"), "left_scene_date_key": star.dates.select("date_key")}
     found = integrity.orphan_keys(broken, "encounter_key", refs).collect()
@@ -38,7 +38,7 @@ def test_existing_members_keep_keys(spark):
     clean = silver.silver_full(golden_bronze(spark))
     # a made-up existing county dimension: unknown member, a member in other case, a gap in keys
     county = spark.createDataFrame([(1, "UNKNOWN", 1), (7, "LAKE", 0), (9, "Other", 0)], "county_key int, county_name string, unknown_flag int")
-    star = build_star(spark, clean, county, None)
+    star = build_star(spark, clean, {"county": county})
     members = {r["county_key"]: r["county_name"] for r in star.members["county"].collect()}
     assert members == {1: "UNKNOWN", 7: "LAKE", 9: "Other"}
     assert {r["county_key"] for r in star.fact.select("county_key").collect()} == {1, 7}
@@ -47,13 +47,11 @@ def test_existing_members_keep_keys(spark):
 def test_many_new_members_use_range_numbering(spark):
     from ambulo.operators import dimensions as dims
 
-    # made-up stacked values for two dimensions, numbered with the range path
+    # made-up stacked values for two dimensions, 
     rows = [("a", f"v{i:03d}", None, None, (i, 0)) for i in range(50)] + [("b", f"w{i:03d}", None, None, (i, 0)) for i in range(30)]
     values = spark.createDataFrame(rows, "dimension string, __a0 string, __a1 string, __a2 string, __o struct<s:int,r:int>")
     start_a = spark.createDataFrame([(1, "UNKNOWN", 1)], "ka int, name string, unknown_flag int")
     start_b = spark.createDataFrame([(7, "UNKNOWN", 1)], "kb int, name string, unknown_flag int")
     starts = {"a": (start_a, "ka", ["name"], False), "b": (start_b, "kb", ["name"], False)}
-    small = {(r[0], r[1], r[2]) for r in dims.merge_many(values, starts).collect()}
-    big = {(r[0], r[1], r[2]) for r in dims.merge_many(values, starts, single_task_limit=10).collect()}
-    assert small == big
-    assert ("a", 2, "v000") in small and ("b", 8, "w000") in small and ("b", 37, "w029") in small
+    merged = {(r[0], r[1], r[2]) for r in dims.merge_many(values, starts).collect()}
+    assert merged == {("a", i + 2, f"v{i:03d}") for i in range(50)} | {("b", i + 8, f"w{i:03d}") for i in range(30)}

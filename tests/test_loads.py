@@ -76,7 +76,7 @@ def test_gold_reads_only_new_silver(spark):
     loads.run_silver(wh, "s1", upper=18)
     g1 = loads.run_gold(wh, "g1")
     loads.run_silver(wh, "s2")
-    new_silver = loads.silver_partition(wh, 18).count()
+    new_silver = loads.finished_silver(wh).count() - 12
     g2 = loads.run_gold(wh, "g2")
     assert g1.rows_in == 12 and g2.rows_in == new_silver
     assert wh.own("fact").count() == 12 + new_silver
@@ -92,7 +92,8 @@ def test_replace_run_with_nothing_clears_only_that_run(spark):
     bronze = golden_bronze(spark, "run-1", 1).unionByName(golden_bronze(spark, "run-2", 101).withColumn("incident_county", F.lit("Hill")))
     wh = _wh(spark, bronze)
     clean = silver_ops.silver_full(bronze)
-    loads.rebuild_summaries(wh, clean)
+    loads.run_silver(wh, "s")
+    loads.refresh_summaries(wh)
     before = {r[0] for r in wh.read("daily_summary").select("run_id").distinct().collect()}
     assert before == {"run-1", "run-2"}
     empty = summary.daily_summary(clean.filter(F.lit(False)), by_run=True).drop("run_id")
@@ -101,6 +102,106 @@ def test_replace_run_with_nothing_clears_only_that_run(spark):
     assert {r[0] for r in after.select("run_id").distinct().collect()} == {"run-2"}
 
 
+def _changed(spark, run_id, first_id, **values):
+    rows = golden_bronze(spark, run_id, first_id)
+    return rows.withColumns({name: F.lit(value) for name, value in values.items()})
+
+
+# made-up values for a later delivery: new in all six dimensions
+NEW_VALUES = {
+    "incident_county": "Hill",
+    "chief_complaint_dispatch": "Burns",
+    "primary_symptom": "Cough",
+    "disposition_ed": "Transferred",
+    "destination_type": "Clinic",
+    "provider_type_structure": "Private",
+}
+
+
+def test_every_silver_record_reaches_the_fact_under_its_own_members(spark):
+    wh = _wh(spark, golden_bronze(spark))
+
+    def publish(run_id, **options):
+        loads.run_silver(wh, run_id, **options)
+        loads.run_gold(wh, f"g-{run_id}")
+        fact, clean = wh.own("fact"), loads.finished_silver(wh)
+        assert clean.select("record_hash").distinct().join(fact, "record_hash", "left_anti").isEmpty()
+        assert fact.count() == fact.select("encounter_key").distinct().count()
+        return fact
+
+    def complaints():
+        return {r["complaint_key"]: (r["chief_complaint_dispatch"], r["chief_complaint_anatomic_loc"]) for r in wh.read("dim_complaint").collect()}
+
+    publish("first")
+    before = complaints()
+    publish("idle")
+    wh.attached["bronze"].append(_changed(spark, "run-2", 101, **NEW_VALUES))
+    fact = publish("more")
+    after = complaints()
+    assert before.items() <= after.items() and len(after) > len(before)
+    burns = {key for key, (complaint, _) in after.items() if complaint == "Burns"}
+    assert {r[0] for r in fact.filter("run_id = 'run-2'").select("complaint_key").distinct().collect()} <= burns
+    for d in spec.DIMENSIONS:
+        members = wh.read(f"dim_{d.name}")
+        assert members.count() == members.select(d.key).distinct().count() > 2
+    wh.attached["bronze"].append(_changed(spark, "run-3", 201, incident_county="Dale"))
+    publish("refresh", full_refresh=True)
+    totals = {r["run_id"]: r["n"] for r in wh.read("daily_summary").groupBy("run_id").agg(F.sum("total_incidents").alias("n")).collect()}
+    assert totals == {r["run_id"]: r["count"] for r in loads.finished_silver(wh).groupBy("run_id").count().collect()}
+
+
+def test_silver_remembers_attached_history(spark):
+    bronze = golden_bronze(spark, "run-1", 1).unionByName(golden_bronze(spark, "run-2", 101))
+    more = bronze.unionByName(_changed(spark, "run-3", 201, incident_county="Hill")).unionByName(golden_bronze(spark, "run-4", 301))
+    marks = spark.sql("select 'SILVER_EMS' pipeline_name, 18L last_bronze_id, timestamp_ntz'2024-01-01 00:00:00' updated_utc")
+    start = lambda rows: Warehouse(spark, fresh_dir(spark, "test-wh"), {"bronze": [rows], "watermark_log": [marks]})
+    clean, crashed = start(more), start(more)
+    loads.run_silver(clean, "r")
+    try:
+        loads.run_silver(crashed, "r", stop_after="clean")
+    except loads.Crash:
+        pass
+    loads.run_silver(crashed, "r")
+    stepwise = start(more)
+    for upper in (118, 218, None):
+        loads.run_silver(stepwise, "r", upper=upper)
+    assert _clean_rows(clean) == _clean_rows(crashed) == _clean_rows(stepwise)
+    assert {r[0] for r in loads.finished_silver(clean).select("run_id").distinct().collect()} == {"run-3"}
+
+
+def test_summary_survives_a_rerun_under_another_id(spark):
+    wh = _wh(spark, golden_bronze(spark))
+    loads.run_silver(wh, "s")
+    for stop in ("fact", "summary"):
+        try:
+            loads.run_gold(wh, f"g-{stop}", stop_after=stop)
+        except loads.Crash:
+            pass
+    loads.run_gold(wh, "g")
+    assert wh.own("fact").count() == 12
+    assert wh.read("daily_summary").agg(F.sum("total_incidents")).first()[0] == 12
+
+
+def test_gold_refresh_numbers_members_from_two(spark):
+    county = spark.createDataFrame([(1, "UNKNOWN", 1), (90, "Elsewhere", 0)], "county_key int, county_name string, unknown_flag int")
+    wh = Warehouse(spark, fresh_dir(spark, "test-wh"), {"bronze": [golden_bronze(spark)], "dim_county": [county]})
+    loads.run_silver(wh, "s")
+    loads.run_gold(wh, "g", full_refresh=True)
+    assert {r["county_key"]: r["county_name"] for r in wh.read("dim_county").collect()} == {1: "UNKNOWN", 2: "Lake"}
+
+
+def test_entry_point_outcomes(spark):
+    wh = _wh(spark, golden_bronze(spark))
+    assert [(r.step_name, r.status, r.rows_in) for r in loads.run_pipeline(wh, gold_only=True)] == [("GOLD_LOAD", "SUCCESS", 0)]
+    header = spark.createDataFrame([("only-a-header.csv", 1, "INCIDENT_DT")], "file_name string, line_no long, line string")
+    results = loads.run_pipeline(wh, header)
+    assert [(r.step_name, r.status) for r in results] == [("SILVER_LOAD", "SUCCESS"), ("GOLD_LOAD", "SUCCESS")]
+    audit = wh.read("run_audit_log")
+    assert audit.filter("file_name = 'only-a-header.csv' and status = 'SUCCESS' and rows_bronze = 0").count() == 1
+    assert loads.run_pipeline(wh, header.drop("line"), run_id="broken") == []
+    assert wh.read("run_audit_log").filter("run_id = 'broken'").first()["status"] == "FAILED"
+
+
 def test_gold_full_refresh_is_repeatable(spark):
     bronze = golden_bronze(spark, "run-1", 1).unionByName(golden_bronze(spark, "run-2", 101).withColumn("incident_county", F.lit("Hill")))
     wh = _wh(spark, bronze)

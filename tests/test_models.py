@@ -28,7 +28,7 @@ def test_regression_beats_the_mean_on_held_out_rows(spark, medium):
     assert row["model"] < row["mean"]
 
 
-def test_forecast_covers_28_days_after_each_series(spark, small):
+def test_forecast_covers_28_days_after_the_last_date(spark, small):
     fc = models.daily_volume_forecast(spark, small)
     last = {r["incident_county"]: r["d"] for r in reports.dense_daily_series(silver(spark, small)).groupBy("incident_county").agg(F.max("incident_date").alias("d")).collect()}
     got = {}
@@ -37,7 +37,7 @@ def test_forecast_covers_28_days_after_each_series(spark, small):
         assert r["forecast"] >= 0
     assert set(got) == set(last)
     for county, dates in got.items():
-        assert sorted(dates) == [last[county] + timedelta(days=i) for i in range(1, 29)]
+        assert sorted(dates) == [max(last.values()) + timedelta(days=i) for i in range(1, 29)]
 
 
 def test_every_complaint_gets_one_cluster(spark, small):
