@@ -65,8 +65,11 @@ class WordEncoder:
                 letters, marks = match.groups()
                 if marks not in self.marks:
                     self.marks[marks] = self.full([marks])[0]
-                tokens = self.merges.tokenize(letters.lower().translate(self.letters))
-                found[word] = b"".join([t.id.to_bytes(4, "little") for t in tokens]) + self.marks[marks]
+                low = letters.lower()
+                if (ids := found.get(low) or self.known.get(low)) is None:
+                    tokens = self.merges.tokenize(low.translate(self.letters))
+                    ids = found[low] = b"".join([t.id.to_bytes(4, "little") for t in tokens])
+                found[word] = ids + self.marks[marks]
             else:
                 others.append(word)
         return found | dict(zip(others, self.full(others)))
