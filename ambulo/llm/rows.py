@@ -14,7 +14,7 @@ from pyspark.sql.types import StructField, StructType
 from ambulo.session import fresh_dir
 
 #: Texts handed to an operator at once; bounds a task's memory whatever the batch size.
-TEXTS_AT_ONCE = 256
+TEXTS_AT_ONCE = 128
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
