@@ -112,3 +112,15 @@ SELECT r.run_id, r.file_name, f.started_utc, CASE WHEN r.status <> 'RUNNING' THE
 FROM ranked r JOIN firsts f USING (run_id) LEFT JOIN counts c USING (run_id) LEFT JOIN failed x USING (run_id)
 WHERE r.rn = 1
 """
+
+
+def load_volume_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines landed per load hour and file, repeated and rejected ones included, to size ingest windows."""
+    hour = F.date_trunc("hour", "load_utc").cast("timestamp_ntz").alias("load_hour")
+    return bronze(spark, folder).groupBy(hour, "file_name").agg(F.count(F.lit(1)).alias("incidents"))
+
+
+LOAD_VOLUME_BY_HOUR_SQL = """
+SELECT date_trunc('hour', load_utc) AS load_hour, file_name, count(*) AS incidents
+FROM ems_raw GROUP BY ALL
+"""

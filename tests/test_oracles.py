@@ -17,6 +17,7 @@ CASES = [
     (silver.pending_bronze_rows, silver.PENDING_BRONZE_ROWS_SQL),
     (quality.flag_token_census, quality.FLAG_TOKEN_CENSUS_SQL),
     (quality.column_value_profile, quality.COLUMN_VALUE_PROFILE_SQL),
+    (audit.load_volume_by_hour, audit.LOAD_VOLUME_BY_HOUR_SQL),
     (audit.current_watermarks, audit.CURRENT_WATERMARKS_SQL),
     (audit.watermark_regressions, audit.WATERMARK_REGRESSIONS_SQL),
     (audit.step_metrics, audit.STEP_METRICS_SQL),
