@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ambulo.functions.flags import normalize_flag
 from ambulo.functions.text import clean_text
@@ -123,3 +124,28 @@ def stratified_sample(df: DataFrame, stratum: str, id_col: str, n: int = 100, se
     first = keyed.withColumn("__i", F.row_number().over(local)).filter(F.col("__i") <= n)
     final = Window.partitionBy(stratum).orderBy("__r", id_col)
     return first.withColumn("__j", F.row_number().over(final)).filter(F.col("__j") <= n).drop("__r", "__salt", "__i", "__j")
+
+
+def value_drift(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Per run (but the first) and column: how far its mix of values lies from all earlier runs'.
+
+    ``drift`` is half the summed difference of the values' shares, from 0 (same
+    mix) to 1 (no common value). That equals one minus the summed smaller
+    shares, so only values the run itself holds need looking up. Shares are
+    compared as whole numbers over a common denominator, hence exactly. NULL is
+    a value of its own. Runs are in the order of their lowest bronze id.
+    """
+    exact = lambda c: F.col(c).cast("decimal(19,0)")
+    runs = df.groupBy("run_id").agg(F.min("bronze_id").alias("first_id"), F.count(F.lit(1)).alias("rows"))
+    before = Window.orderBy("first_id").rowsBetween(Window.unboundedPreceding, -1)  # one row per run
+    runs = runs.withColumn("earlier_rows", F.sum("rows").over(before))
+    counts = stack(df, cols, ["run_id"]).groupBy("run_id", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    same_value = Window.partitionBy("column_name", "value").orderBy("first_id").rowsBetween(Window.unboundedPreceding, -1)
+    seen = counts.join(runs, "run_id").withColumn("earlier", F.coalesce(F.sum("n").over(same_value), F.lit(0)))
+    common = F.least(exact("n") * exact("earlier_rows"), exact("earlier") * exact("rows"))
+    per = seen.filter(F.col("earlier_rows").isNotNull()).groupBy("run_id", "column_name", "rows", "earlier_rows").agg(
+        F.sum(common).alias("common"), F.count_if(F.col("earlier") == 0).alias("new_values")
+    )
+    whole = exact("rows") * exact("earlier_rows")
+    drift = (whole - F.col("common")).cast("double") / whole.cast("double")
+    return per.select("run_id", "column_name", "rows", drift.alias("drift"), "new_values")

@@ -42,7 +42,16 @@ def run_balance(typed: DataFrame, clean: DataFrame) -> DataFrame:
 def trace_rejects(rejects: DataFrame, bronze: DataFrame) -> DataFrame:
     """Each reject with the bronze line of the same (run, line) and its raw values."""
     raw = ("incident_dt", "incident_county", "primary_symptom", "provider_type_service_level")
-    lines = bronze.groupBy("run_id", "source_row_num").agg(F.min(F.struct("bronze_id", *raw)).alias("b"))
+    wanted = bronze.join(rejects.select("run_id", "source_row_num").distinct(), ["run_id", "source_row_num"], "left_semi")
+    lines = wanted.groupBy("run_id", "source_row_num").agg(F.min(F.struct("bronze_id", *raw)).alias("b"))
     return rejects.select("reject_id", "run_id", "source_row_num", "error_type").join(
         lines, ["run_id", "source_row_num"], "left"
     ).select("reject_id", "run_id", "source_row_num", "error_type", "b.bronze_id", *[f"b.{c}" for c in raw])
+
+
+def outstanding(rejects: DataFrame, valid: DataFrame, version: str = "version") -> DataFrame:
+    """Rejected records of which no valid line is a version, once per fingerprint with the first line that carried it."""
+    open_lines = rejects.join(valid.select(version).distinct(), version, "left_anti")
+    first = F.min(F.struct("bronze_id", "file_name", "source_row_num", "error_type"))
+    found = open_lines.groupBy("record_hash").agg(first.alias("f"), F.count(F.lit(1)).alias("lines"))
+    return found.select("record_hash", "f.*", "lines")

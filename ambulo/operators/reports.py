@@ -312,3 +312,28 @@ def response_sla(clean: DataFrame, threshold_mins: int = 8) -> DataFrame:
         "incident_county", "month", "encounters", "within_threshold",
         (F.col("within_threshold") / F.col("encounters")).alias("share_within"),
     )
+
+
+def peak_in_progress(clean: DataFrame, start: str, ends: Sequence[str]) -> DataFrame:
+    """Per county and day on which encounters start: the most in progress at once, and when first reached.
+
+    An encounter runs from ``start`` up to, not including, its latest ``ends``
+    time; rows without a start, an end, or any length are left out. Starts and
+    ends are summed per county and second. Each day then opens with what
+    earlier days left in progress, so no window holds more than one county's
+    days or one day's seconds.
+    """
+    spans = county_group(clean).select(COUNTY_GROUP, F.col(start).alias("begin"), F.greatest(*ends).alias("end")).filter("begin < end")
+    edge = lambda at, change, starts: F.struct(F.col(at).alias("at"), F.lit(change).alias("change"), F.lit(starts).alias("starts"))
+    edges = spans.select(COUNTY_GROUP, F.explode(F.array(edge("begin", 1, 1), edge("end", -1, 0))).alias("e")).select(COUNTY_GROUP, "e.*")
+    moments = edges.groupBy(COUNTY_GROUP, F.to_date("at").alias("day"), "at").agg(F.sum("change").alias("change"), F.sum("starts").alias("starts"))
+    earlier_days = Window.partitionBy(COUNTY_GROUP).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = moments.groupBy(COUNTY_GROUP, "day").agg(F.sum("change").alias("change"))
+    opening = days.select(COUNTY_GROUP, "day", F.coalesce(F.sum("change").over(earlier_days), F.lit(0)).alias("opening"))
+    so_far = Window.partitionBy(COUNTY_GROUP, "day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    counted = moments.withColumn("running", F.sum("change").over(so_far)).filter("starts > 0").join(opening, [COUNTY_GROUP, "day"])
+    open_now = counted.withColumn("encounters", F.col("opening") + F.col("running"))
+    best = open_now.groupBy(COUNTY_GROUP, "day").agg(F.max("encounters").alias("encounters"))
+    return open_now.join(best, [COUNTY_GROUP, "day", "encounters"]).groupBy(COUNTY_GROUP, "day", "encounters").agg(F.min("at").alias("at")).select(
+        F.col(COUNTY_GROUP).alias("county"), F.col("day").alias("notified_date"), F.col("encounters").alias("peak_encounters"), F.col("at").alias("peak_at")
+    )

@@ -197,6 +197,10 @@ def drop_known_records(
 ) -> DataFrame:
     """Drop rows whose fingerprint is already known, then resolve identical rows.
 
+    Where ``known_hashes`` names the ``run_id`` a record entered from, further
+    identical lines of that same run stay: a run loaded in several batches ends
+    as if loaded in one.
+
     ``twins`` decides which of several pending rows with one fingerprint load:
 
     * ``run``   - every row of the run holding the lowest id (identical lines
@@ -217,9 +221,11 @@ def drop_known_records(
     deciders = candidates if candidates is not None else valid.select(id_col, "run_id", "record_hash")
     remaining = valid
     if known_hashes is not None:
-        known = known_hashes.select("record_hash").distinct()
-        remaining = remaining.join(known, "record_hash", "left_anti")
-        deciders = deciders.join(known, "record_hash", "left_anti")
+        entered_from = F.col("run_id") if "run_id" in known_hashes.columns else F.lit(None).cast("string")
+        known = known_hashes.select(F.col("record_hash").alias("__hash"), entered_from.alias("__run")).distinct()
+        elsewhere = (F.col("record_hash") == F.col("__hash")) & ~F.col("__run").eqNullSafe(F.col("run_id"))
+        remaining = remaining.join(known, elsewhere, "left_anti")
+        deciders = deciders.join(known, elsewhere, "left_anti")
     if twins == "first":
         winners = deciders.groupBy("record_hash").agg(F.min(id_col).alias(id_col))
         return remaining.join(winners, ["record_hash", id_col], "left_semi")

@@ -58,26 +58,31 @@ def guid_of(seed: str, col: str) -> F.Column:
 def ingest(wh: Warehouse, lines: DataFrame, ingest_id: str | None = None, load_time: datetime | None = None) -> DataFrame:
     """Land delivered lines (file_name, line_no, line) into bronze.
 
-    One run per file; a file with any over-wide value lands nothing and its
-    run is audited FAILED. Accepted lines get bronze ids after the current
-    maximum, in (file, line) order. Returns the landed rows.
+    One run per file, or per ``path`` where the lines have one (files in
+    different folders may share a name); ``run_files`` keeps each run's path. A
+    file with any over-wide value lands nothing and its run is audited FAILED.
+    Accepted lines get bronze ids after the current maximum, in (file, line)
+    order. Returns the landed rows.
     """
     spark = wh.spark
     ingest_id = ingest_id or uuid.uuid4().hex
     load_time = load_time or utc_now()
-    parsed = landing.parse_lines(lines)
-    bad = landing.width_violations(parsed).select("file_name").distinct()
-    files = lines.select("file_name").distinct().withColumn("run_id", guid_of(ingest_id, "file_name"))
-    files = files.join(bad.withColumn("refused", F.lit(True)), "file_name", "left").checkpoint(eager=True)
+    if "path" not in lines.columns:
+        lines = lines.withColumn("path", F.col("file_name"))
+    parsed = landing.parse_lines(lines, file_cols=("path", "file_name"))
+    bad = landing.width_violations(parsed, file_cols=("path",)).select("path").distinct()
+    files = lines.select("path", "file_name").distinct().withColumn("run_id", guid_of(ingest_id, "path"))
+    files = files.join(bad.withColumn("refused", F.lit(True)), "path", "left").checkpoint(eager=True)
+    wh.append("run_files", files.select("run_id", "path"), value=ingest_id)
     started = files.select(
         "run_id", "file_name", F.lit(load_time).cast("timestamp_ntz").alias("event_utc"), F.lit("RUNNING").alias("status"),
         F.lit(None).cast("bigint").alias("rows_bronze"), F.lit(None).cast("string").alias("error_message"),
     )
     wh.append("run_audit_log", started, value=f"{ingest_id}-start")
-    accepted = parsed.join(files.filter(F.col("refused").isNull()).select("file_name", "run_id"), "file_name")
+    accepted = parsed.join(files.filter(F.col("refused").isNull()).select("path", "run_id"), "path")
     current = wh.read("bronze")
     top = state.high_water_mark(current).first()[0] if current is not None else 0
-    numbered = number_rows(accepted, ["file_name", "source_row_num"], "bronze_id", start=int(top))
+    numbered = number_rows(accepted, ["file_name", "path", "source_row_num"], "bronze_id", start=int(top))
     landed = numbered.select(
         "bronze_id", "run_id", "file_name", F.lit(load_time).cast("timestamp_ntz").alias("load_utc"), "source_row_num", *spec.RAW_COLUMNS
     )
@@ -132,39 +137,41 @@ def set_mark(wh: Warehouse, mark: int, tag: str) -> None:
     wh.append("watermark_log", events(wh.spark, [row], WATERMARK), value=tag)
 
 
-def _pending_range(wh: Warehouse, step_id: int, mark: int, upper: int | None) -> tuple[int, int]:
-    """The load's name and last bronze id, recorded before anything is written.
+def _next_range(wh: Warehouse, load: int, mark: int, top: int, load_rows: int) -> tuple[int, int]:
+    """The next batch's name and last bronze id, recorded before anything is written.
 
-    A load that stopped before its bookmark moved left its range behind; the
+    A batch that stopped before its bookmark moved left its range behind; the
     rerun takes the same range under the same name, so it overwrites the same
-    partitions. Names are step ids and never used again.
+    partitions.
     """
     ranges = wh.own("silver_ranges")
     if ranges is not None:
         left = ranges.filter(F.col("mark") == mark).agg(F.max(F.struct("load", "upper")).alias("range")).first()["range"]
         if left is not None:
             return left["load"], left["upper"]
-    if upper is None:
-        bronze = wh.read("bronze")
-        upper = int(state.high_water_mark(bronze).first()[0]) if bronze is not None else 0
-    if upper > mark:
-        row = wh.spark.range(1).select(F.lit(step_id).alias("load"), F.lit(mark).alias("mark"), F.lit(upper).alias("upper"))
-        wh.append("silver_ranges", row, value=step_id)
-    return step_id, upper
+    upper = top
+    if top - mark > load_rows:
+        first = silver_ops.rows_after(wh.read("bronze"), mark, top).agg(F.min("bronze_id")).first()[0]
+        upper = min(top, (first or top) + load_rows - 1)
+    row = wh.spark.range(1).select(*[F.lit(v).cast("bigint").alias(n) for n, v in (("load", load), ("mark", mark), ("upper", upper))])
+    wh.append("silver_ranges", row, value=load)
+    return load, upper
 
 
-def _known_hashes(wh: Warehouse, load: int) -> DataFrame | None:
-    """Fingerprints that silver holds apart from one load's own.
+def _known_hashes(wh: Warehouse, load: int, by_run: bool) -> DataFrame | None:
+    """Fingerprints that silver holds apart from one load's own, with the run they entered from if ``by_run``.
 
     They come from the warehouse's other loads and, for bronze history that was
     published before this warehouse began, from the valid rows up to its mark.
     """
     own = wh.own("silver_clean", exclude={"load": load})
-    known = own.select("record_hash") if own is not None else None
+    entered_from = F.col("run_id") if by_run else F.lit(None).cast("string")
+    known = own.select("record_hash", entered_from.alias("run_id")) if own is not None else None
     logs = wh.attached.get("watermark_log", [])
     before = state.mark_of(logs[0], spec.SILVER_PIPELINE) if logs and wh.generation("silver") == "0" else 0
     if before:
-        history = silver_ops.known_hashes_from_bronze(wh.read("bronze"), before)
+        history = silver_ops.known_hashes_from_bronze(wh.without_withdrawn(wh.read("bronze")), before)
+        history = history.withColumn("run_id", F.lit(None).cast("string"))
         known = history if known is None else known.unionByName(history)
     return known
 
@@ -177,13 +184,15 @@ def run_silver(
     full_refresh: bool = False,
     stop_after: str | None = None,
     upper: int | None = None,
+    load_rows: int = 200_000_000,
 ) -> StepResult:
-    """Load bronze rows past the silver bookmark into the clean and reject tables.
+    """Load bronze rows past the silver bookmark (up to ``upper``) into the clean and reject tables.
 
-    The pending range ``(mark, upper]`` is fixed and recorded first. Clean rows
-    and rejects go to partitions named for that range, so a rerun after a crash
-    overwrites them; then the load is listed as finished, and the bookmark
-    moves last. Nothing is written when no row is pending.
+    Pending rows load in batches of at most ``load_rows`` ids. Each batch's
+    range is fixed and recorded first; its clean rows and rejects go to
+    partitions named for it, so a rerun after a crash overwrites them; then it
+    is listed as finished, and the bookmark moves last. A stopped load resumes
+    at the batch it was in; a stopped refresh leaves the earlier silver in place.
     """
     step_id = _next_step_id(wh)
     _log_step(wh, step_id, run_id, spec.SILVER_STEP, "STARTED")
@@ -192,13 +201,17 @@ def run_silver(
             set_mark(wh, 0, f"reset-{step_id}")
             wh.begin_generation("silver", f"r{step_id}-{uuid.uuid4().hex[:8]}")
         mark = 0 if full_refresh else silver_mark(wh)
-        load, upper = _pending_range(wh, step_id, mark, upper)
-        counts = (0, 0, 0)
-        if upper > mark:
-            known = None if full_refresh else _known_hashes(wh, load)
+        bronze = wh.read("bronze")
+        if upper is None:
+            upper = int(state.high_water_mark(bronze).first()[0]) if bronze is not None else 0
+        counts, batch = (0, 0, 0), first_load(step_id)
+        while mark < upper:
+            load, last = _next_range(wh, batch, mark, upper, load_rows)
+            known = _known_hashes(wh, load, by_run=twins == "run")
             existing_rejects = wh.own("silver_reject", exclude={"load": load})
             # typed once: rejects, twin winners and clean rows all read this checkpoint
-            typed = silver_ops.standardize(silver_ops.rows_after(wh.read("bronze"), mark, upper)).checkpoint(eager=True)
+            pending = wh.without_withdrawn(silver_ops.rows_after(bronze, mark, last))
+            typed = silver_ops.standardize(pending).checkpoint(eager=True)
             rejects = silver_ops.new_rejects(silver_ops.reject_rows(typed), existing_rejects)
             valid = typed.filter(F.col("error_type").isNull())
             if existing_rejects is not None:
@@ -208,13 +221,16 @@ def run_silver(
             _maybe_stop(stop_after, "rejects")
             wh.write_partition("silver_clean", clean, "load", load)
             _maybe_stop(stop_after, "clean")
-            finished = wh.spark.range(1).select(F.lit(load).alias("load"), F.lit(upper).alias("upper"))
+            finished = wh.spark.range(1).select(F.lit(load).cast("bigint").alias("load"), F.lit(last).cast("bigint").alias("upper"))
             wh.append("silver_loads", finished, value=load)
-            counts = (typed.count(), _partition_rows(wh, "silver_clean", load), _partition_rows(wh, "silver_reject", load))
+            loaded = (typed.count(), _partition_rows(wh, "silver_clean", load), _partition_rows(wh, "silver_reject", load))
+            counts = tuple(a + b for a, b in zip(counts, loaded))
+            mark, batch = last, batch + 1
+            if not full_refresh:
+                set_mark(wh, mark, f"silver-{load}")
         if full_refresh:
             wh.commit_generation("silver")
-        if upper > mark:
-            set_mark(wh, upper, f"silver-{step_id}")
+            set_mark(wh, mark, f"refreshed-{step_id}")
         _log_step(wh, step_id, run_id, spec.SILVER_STEP, "SUCCESS", counts)
         return StepResult(spec.SILVER_STEP, "SUCCESS", *counts)
     except Exception as exc:
@@ -228,16 +244,51 @@ def _partition_rows(wh: Warehouse, name: str, load: int) -> int:
     return wh.spark.read.parquet(f"{wh.path(name)}/load={load}").count()
 
 
-def finished_silver(wh: Warehouse, after: int = 0) -> DataFrame | None:
-    """Clean rows of the finished loads whose number is above ``after``; None before the first.
+def first_load(step_id: int) -> int:
+    """Number of a step's first silver load. Numbers rise from step to step and are never used again."""
+    return step_id * 1_000_000
 
-    Loads finish in the order of their numbers, so the range prunes folders.
-    """
-    done, clean = wh.own("silver_loads"), wh.own("silver_clean")
+
+def finished_silver(wh: Warehouse, after: int = 0) -> DataFrame | None:
+    """Clean rows of the finished loads whose number is above ``after``; None before the first."""
+    done, clean, withdrawals = wh.own("silver_loads"), wh.own("silver_clean"), wh.own("withdrawals")
     if done is None or clean is None:
         return None
-    last = done.agg(F.max("load")).first()[0]
-    return clean.filter((F.col("load") > after) & (F.col("load") <= last))
+    finished = done.select("load")
+    if withdrawals is not None:
+        finished = finished.unionByName(withdrawals.select("load"))
+    return clean.filter(F.col("load") > after).join(finished.filter(F.col("load") > after), "load", "left_semi")
+
+
+def withdraw_run(wh: Warehouse, run_id: str) -> DataFrame:
+    """Take one landed load out of silver for good; copies of its records from other loads take their place.
+
+    Returns the silver rows that went (``removed``) and came (``restored``).
+    Bronze stays as it is. The restored rows are written first; one row in
+    ``withdrawals`` then lists them as finished and hides the run's clean rows,
+    rejects, facts and summaries together, so a withdrawal stopped earlier has
+    changed nothing. The next gold load publishes the restored rows and recounts
+    their runs' summaries. A run that bronze lacks, or that is withdrawn
+    already, changes nothing.
+    """
+    bronze, silver = wh.without_withdrawn(wh.read("bronze")), finished_silver(wh)
+    change = lambda rows, what: rows.select("silver_id", "run_id", "record_hash", F.lit(what).alias("change"))
+    if silver is None:
+        raise ValueError("silver has no finished load to withdraw from")
+    removed = silver.filter(F.col("run_id") == F.lit(run_id))
+    if bronze.filter(F.col("run_id") == F.lit(run_id)).isEmpty():
+        return change(removed, "removed")
+    step_id = _next_step_id(wh)
+    load = first_load(step_id)
+    _log_step(wh, step_id, run_id, "WITHDRAW_LOAD", "STARTED")
+    others = silver_ops.add_record_hash(bronze.filter((F.col("run_id") != F.lit(run_id)) & (F.col("bronze_id") <= silver_mark(wh))))
+    copies = others.join(removed.select("record_hash").distinct(), "record_hash", "left_semi").drop("record_hash")
+    typed = silver_ops.standardize(copies).checkpoint(eager=True)
+    restored = silver_ops.drop_known_records(typed.filter(F.col("error_type").isNull()), None)
+    wh.write_partition("silver_clean", silver_ops.project_clean(restored), "load", load)
+    wh.append("withdrawals", wh.spark.range(1).select(F.lit(run_id).alias("run_id"), F.lit(load).cast("bigint").alias("load")), value=load)
+    _log_step(wh, step_id, run_id, "WITHDRAW_LOAD", "SUCCESS", (removed.count(), _partition_rows(wh, "silver_clean", load), 0))
+    return change(removed, "removed").unionByName(change(restored, "restored"))
 
 
 # ------------------------------------------------------------------ gold

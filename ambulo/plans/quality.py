@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from ambulo import spec
 from ambulo.operators import profiling, reconcile
+from ambulo.functions.hashing import record_hash
 from ambulo.operators import silver as silver_ops
-from ambulo.plans.inputs import bronze, silver
+from ambulo.plans.inputs import bronze, silver, table
 from ambulo.plans.silver_sql import SILVER_SQL, TYPED_SQL, spark_upper, timestamp_sql
+from ambulo.sources import landing
 
 WIDE_COLUMNS = (
     "chief_complaint_dispatch",
@@ -24,6 +26,9 @@ WIDE_COLUMNS = (
     "provider_type_service_level",
 )
 
+# Raw columns a corrected line may change and still be a version of the same record.
+CORRECTABLE = ("incident_dt", "incident_county", *spec.FLAG_COLUMNS)
+
 
 def _hashed(spark: SparkSession, folder: str) -> DataFrame:
     return silver_ops.add_record_hash(bronze(spark, folder))
@@ -181,3 +186,27 @@ runs AS (
 firsts AS (SELECT contents, arg_min(run_id, first_id) AS first_run_id, min(first_id) AS m FROM runs GROUP BY contents)
 SELECT r.run_id, r.file_name, f.first_run_id, r.rows FROM runs r JOIN firsts f USING (contents) WHERE r.first_id > f.m
 """
+
+
+def delivery_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load and category column, how far the mix of values has moved from all earlier loads."""
+    cleaned = silver_ops.normalize_flags(silver_ops.clean_text_columns(bronze(spark, folder)))
+    cols = (*spec.TEXT_COLUMNS, *spec.FLAG_COLUMNS)
+    return profiling.value_drift(cleaned.withColumns({c: F.upper(c) for c in cols}), cols)
+
+
+def outstanding_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected records of which no valid version has arrived, neither landed nor in the new deliveries.
+
+    A version agrees in every raw column but the incident time, the county and
+    the flags. Deliveries with an over-wide value do not count: they will not load.
+    """
+    version = record_hash([c for c in spec.RAW_COLUMNS if c not in CORRECTABLE], separator="\u001f", charset="UTF-8")
+    keep = ("file_name", "source_row_num", "version")
+    landed = silver_ops.classify_narrow(bronze(spark, folder).withColumn("version", version), keep)
+    file_cols = ("night", "file_name")
+    delivered = landing.parse_lines(table(spark, folder, "ems_deliveries"), file_cols=file_cols)
+    refused = landing.width_violations(delivered, file_cols=file_cols).select(*file_cols).distinct()
+    accepted = delivered.join(refused, list(file_cols), "left_anti").withColumns({"version": version, "bronze_id": F.lit(None).cast("bigint")})
+    arrived = landed.unionByName(silver_ops.classify_narrow(accepted, keep)).filter(F.col("error_type").isNull())
+    return reconcile.outstanding(landed.filter(F.col("error_type").isNotNull()), arrived)

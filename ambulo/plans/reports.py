@@ -232,3 +232,9 @@ cells AS (
 SELECT c.shown AS incident_county, month, encounters, within_threshold, within_threshold / encounters AS share_within
 FROM cells JOIN counties c USING (cg)
 """
+
+
+def peak_encounters_in_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Per county and day, the most encounters in progress at once: how many units must be on duty."""
+    milestones = ("unit_arrived_on_scene_dttm", "unit_arrived_to_patient_dttm", "unit_left_scene_dttm", "patient_arrived_destination_dttm")
+    return rep.peak_in_progress(silver(spark, folder), "unit_notified_by_dispatch_dttm", milestones)

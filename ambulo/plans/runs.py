@@ -13,16 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ambulo import spec
+from ambulo.operators import facts as fact_ops
 from ambulo.operators import silver as silver_ops
 from ambulo.plans import loads
 from ambulo.plans.inputs import bronze, table
 from ambulo.plans.warehouse import Warehouse
 from ambulo.session import fresh_dir
+from ambulo.sources.landing import read_text_lines
 
 SUMMARY_COLUMNS = (
     "gold_id", "run_id", "load_utc", "incident_date", "incident_county", "total_incidents", "injury_yes", "naloxone_yes",
 )
 
+# Texts of the six dimensions, as the nightly report lists them.
+NIGHTLY_TEXTS = (
+    "county_name", "chief_complaint_dispatch", "chief_complaint_anatomic_loc", "primary_symptom", "provider_impression_primary",
+    "provider_type_structure", "provider_type_service", "provider_type_service_level", "disposition_ed", "disposition_hospital", "destination_type",
+)
+
 
 def attach(spark: SparkSession, folder: str, marks: bool = True, dims: bool = True) -> Warehouse:
     """A new warehouse over the input tables in ``folder``."""
@@ -124,3 +132,64 @@ def warehouse_run_entry(spark: SparkSession, folder: str, silver_only: bool = Fa
     wh = attach(spark, folder)
     results = loads.run_pipeline(wh, table(spark, folder, "ems_landing"), silver_only=silver_only, gold_only=gold_only)
     return loads.step_rows(spark, results)
+
+
+def nightly_warehouse_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the warehouse night after night over the new deliveries.
+
+    Each night lands its files, loads silver and publishes gold. Returns one
+    row per fact the nights added, described through the final dimensions.
+    """
+    wh = _refreshed_silver(spark, folder)
+    loads.run_gold(wh, str(uuid.uuid4()))
+    deliveries = table(spark, folder, "ems_deliveries")
+    nights = {}
+    for (night,) in deliveries.select("night").distinct().orderBy("night").collect():
+        run_id = str(uuid.uuid4())
+        nights[run_id] = night
+        results = loads.run_pipeline(wh, deliveries.filter(F.col("night") == night).drop("night"), run_id=run_id)
+        if len(results) < 2 or results[-1].status != "SUCCESS":
+            raise RuntimeError(f"night {night} failed: {results[-1].error if results else 'ingest'}")
+    fact = wh.own("fact")
+    if not nights:
+        nights[""] = 0
+    night_of = F.create_map(*[F.lit(v) for run_id, night in nights.items() for v in (run_id, int(night))])
+    added = fact.withColumn("night", F.try_element_at(night_of, F.col("load").cast("string")).cast("bigint")).filter(F.col("night").isNotNull())
+    members = {d.name: wh.read(f"dim_{d.name}") for d in spec.DIMENSIONS}
+    described = fact_ops.describe_members(added, members).withColumnRenamed("destination_type_name", "destination_type")
+    return described.select(
+        "night", "file_name", F.col("source_row_number").cast("bigint").alias("source_row_number"), "record_hash", "incident_date_key",
+        *[F.upper(c).alias(c) for c in NIGHTLY_TEXTS],
+    )
+
+
+def land_delivery_folder(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Land every delivered file below ``root`` after the bronze rows in ``folder``; returns the landed lines.
+
+    ``night`` is the name of the folder a file lies in.
+    """
+    wh = attach(spark, folder, marks=False, dims=False)
+    landed = loads.ingest(wh, read_text_lines(spark, root))
+    night = F.regexp_extract("path", r"([^/]+)/[^/]+$", 1).try_cast("bigint")
+    nights = wh.own("run_files").select("run_id", night.alias("night"))
+    return landed.join(nights, "run_id").select("bronze_id", "run_id", "night", "file_name", "source_row_num", *spec.RAW_COLUMNS)
+
+
+def most_repeated_run(rows: DataFrame) -> str | None:
+    """The first run of the file that was loaded most often (ties: the lowest file name)."""
+    runs = rows.groupBy("file_name", "run_id").agg(F.min("bronze_id").alias("first_id"))
+    files = runs.groupBy("file_name").agg(F.count(F.lit(1)).alias("n"), F.min_by("run_id", "first_id").alias("run_id"))
+    top = files.orderBy(F.desc("n"), "file_name").first()
+    return top["run_id"] if top else None
+
+
+def withdraw_load(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """Take one bad load out of silver and gold; returns the silver rows removed and restored.
+
+    Without a ``run_id``, the first run of the file loaded most often goes.
+    """
+    wh = _refreshed_silver(spark, folder)
+    loads.run_gold(wh, str(uuid.uuid4()))
+    changes = loads.withdraw_run(wh, run_id or most_repeated_run(wh.read("bronze")))
+    loads.run_gold(wh, str(uuid.uuid4()))
+    return changes

@@ -35,6 +35,9 @@ def _children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
 
 
+# Tables whose rows belong to the load that landed them, and go when it is withdrawn.
+ROWS_OF_RUNS = ("silver_clean", "silver_reject", "fact", "daily_summary")
+
 LAYERS = {
     "silver_clean": "silver",
     "silver_reject": "silver",
@@ -93,8 +96,18 @@ class Warehouse:
             return f"{self.root.rstrip('/')}/{name}"
         return f"{self.root.rstrip('/')}/{layer}-{self.generation(layer)}/{name}"
 
+    def without_withdrawn(self, rows: DataFrame) -> DataFrame:
+        """Rows (with a ``run_id``) of all loads that have not been withdrawn."""
+        withdrawn = self.own("withdrawals")
+        return rows if withdrawn is None else rows.join(withdrawn.select("run_id"), "run_id", "left_anti")
+
     def own(self, name: str, exclude: dict[str, str] | None = None) -> DataFrame | None:
         """This warehouse's own rows of a table, optionally without one partition."""
+        rows = self.stored(name, exclude)
+        return self.without_withdrawn(rows) if rows is not None and name in ROWS_OF_RUNS else rows
+
+    def stored(self, name: str, exclude: dict[str, str] | None = None) -> DataFrame | None:
+        """The rows in a table's files, those of withdrawn loads included."""
         p = self.path(name)
         if not folder_exists(self.spark, p):
             return None

@@ -24,6 +24,7 @@ SCHEMAS: dict[str, T.StructType] = {
         *[(c, _S) for c in spec.RAW_COLUMNS],
     ),
     "ems_landing": _schema(("file_name", _S), ("line_no", _L), ("line", _S)),
+    "ems_deliveries": _schema(("night", _L), ("file_name", _S), ("line_no", _L), ("line", _S)),
     "run_audit_log": _schema(
         ("run_id", _S), ("file_name", _S), ("event_utc", _TS), ("status", _S), ("rows_bronze", _L), ("error_message", _S),
     ),

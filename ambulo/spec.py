@@ -51,12 +51,12 @@ RAW_WIDTHS: dict[str, int] = {
     "destination_type": 200,
     "provider_type_structure": 200,
     "provider_type_service": 200,
-    "provider_type_service_level": 500,
-    "provider_to_scene_mins": 500,
-    "provider_to_destination_mins": 500,
-    "unit_notified_by_dispatch_dt": 500,
-    "unit_arrived_on_scene_dt": 500,
-    "unit_arrived_to_patient_dt": 500,
+    "provider_type_service_level": 510,
+    "provider_to_scene_mins": 510,
+    "provider_to_destination_mins": 510,
+    "unit_notified_by_dispatch_dt": 510,
+    "unit_arrived_on_scene_dt": 510,
+    "unit_arrived_to_patient_dt": 510,
     "unit_left_scene_dt": 500,
     "patient_arrived_destination_dt": 500,
 }
