@@ -66,6 +66,7 @@ class Warehouse:
     root: str
     attached: dict[str, list[DataFrame]] = field(default_factory=dict)
     pending: dict[str, str] = field(default_factory=dict)
+    schemas: dict[str, T.StructType] = field(default_factory=dict)
 
     def generation(self, layer: str) -> str:
         if layer in self.pending:
@@ -115,7 +116,14 @@ class Warehouse:
         parts = [c for c in _children(self.spark, p) if c not in left_out]
         if not parts:
             return None
-        return self.spark.read.option("basePath", p).parquet(*[f"{p}/{c}" for c in parts])
+        folders = [f"{p}/{c}" for c in parts]
+        if name not in self.schemas:
+            # read from one file's footer, once per table; silver numbers its loads, all other partitions are named by text
+            schema = self.spark.read.option("basePath", p).parquet(folders[0]).schema
+            kind = T.LongType() if LAYERS.get(name) == "silver" else T.StringType()
+            partition = parts[0].split("=")[0]
+            self.schemas[name] = T.StructType([T.StructField(f.name, kind if f.name == partition else f.dataType) for f in schema.fields])
+        return self.spark.read.schema(self.schemas[name]).option("basePath", p).parquet(*folders)
 
     def read(self, name: str, exclude: dict[str, str] | None = None, schema: T.StructType | None = None) -> DataFrame | None:
         refreshed = name in LAYERS and self.generation(LAYERS[name]) != "0"
