@@ -9,6 +9,7 @@ silver id, and new keys continue from the current maximum in match-key order.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from ambulo.functions.text import match_key
 from ambulo.operators.sequences import number_rows
 
 UNKNOWN = "UNKNOWN"
+UNKNOWN_KEY = 1
 OPEN_START = "1900-01-01"
 OPEN_END = "9999-12-31"
 
@@ -71,7 +73,7 @@ def load_date_dim(df: DataFrame, ts_cols: Sequence[str], existing: DataFrame | N
 
 def unknown_row(spark, key: str, attributes: Sequence[str], extra: dict[str, Column] | None = None) -> DataFrame:
     """The unknown member: key 1, every attribute UNKNOWN, unknown_flag 1."""
-    cols = [F.lit(1).alias(key), *[F.lit(UNKNOWN).alias(a) for a in attributes]]
+    cols = [F.lit(UNKNOWN_KEY).alias(key), *[F.lit(UNKNOWN).alias(a) for a in attributes]]
     cols += [v.alias(k) for k, v in (extra or {}).items()]
     cols.append(F.lit(1).alias("unknown_flag"))
     return spark.range(1).select(*cols)
@@ -94,12 +96,15 @@ def seed_unknown(dim: DataFrame, key: str, attributes: Sequence[str], extra: dic
     return dim.unionByName(seed), True
 
 
-def unknown_key(dim: DataFrame, key: str) -> int:
-    """The key of the dimension's unknown member (lowest, if several)."""
-    row = dim.filter(F.col("unknown_flag") == 1).agg(F.min(key)).first()
-    if row is None or row[0] is None:
-        raise ValueError(f"dimension keyed by {key} has no unknown member")
-    return int(row[0])
+def unknown_keys(members: dict[str, DataFrame]) -> dict[str, int]:
+    """By dimension name, the ``key`` of its unknown member (lowest, if several), found in one job.
+
+    A dimension without an unknown member has no entry.
+    """
+    flagged = [m.filter(F.col("unknown_flag") == 1).select(F.lit(name).alias("name"), "key") for name, m in members.items()]
+    if not flagged:
+        return {}
+    return {r["name"]: int(r["key"]) for r in reduce(DataFrame.unionByName, flagged).groupBy("name").agg(F.min("key").alias("key")).collect()}
 
 
 def candidate_members(

@@ -92,9 +92,10 @@ def build_star(
     checkpoint_root(spark)
     if not materialized:
         clean = clean.checkpoint(eager=True)
-    starts = {d.name: start_members(spark, d.name, given.get(d.name)) for d in spec.DIMENSIONS}
+    found = dims.unknown_keys({name: members.withColumnRenamed(spec.DIMENSION_BY_NAME[name].key, "key") for name, members in given.items()})
+    starts = {d.name: given[d.name] if d.name in found else start_members(spark, d.name, given.get(d.name)) for d in spec.DIMENSIONS}
     members = merge_dimensions(spark, clean, starts)
-    unknown = {name: (1 if given.get(name) is None else dims.unknown_key(m, spec.DIMENSION_BY_NAME[name].key)) for name, m in members.items()}
+    unknown = {name: found.get(name, dims.UNKNOWN_KEY) for name in members}
     dates = dims.load_date_dim(clean, list(spec.TIMESTAMP_COLUMNS.values()))
     fact = fact_ops.resolve_keys(clean, members, unknown)
     return Star(members, unknown, dates, fact)

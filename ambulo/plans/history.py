@@ -26,7 +26,7 @@ def provider_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
 def provider_version_asof_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Each clean encounter with the provider version in effect on its incident date."""
     provider = table(spark, folder, "provider_dim")
-    fallback = dims.unknown_key(provider, "provider_key")
+    fallback = dims.unknown_keys({"provider": provider.withColumnRenamed("provider_key", "key")})["provider"]
     attrs = spec.DIMENSION_BY_NAME["provider"].attributes
     return history.asof_lookup(silver(spark, folder), provider, attrs, "provider_key", "incident_date", "silver_id", fallback)
 
