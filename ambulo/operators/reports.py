@@ -44,14 +44,18 @@ def show_county(agg: DataFrame, out: str = "incident_county", group: str = COUNT
 
 def county_month_rollup(clean: DataFrame) -> DataFrame:
     """Counts by (county, month), per county over all months, and a grand total."""
-    month = F.trunc("incident_date", "month").alias("month")
+    spelled = clean.groupBy("incident_county", F.trunc("incident_date", "month").alias("month")).agg(
+        F.min("silver_id").alias("silver_id"),
+        F.count(F.lit(1)).alias("incidents"),
+        F.count_if(F.col("injury_flg") == "Y").alias("injuries"),
+    )
     agg = (
-        county_group(clean)
-        .rollup(COUNTY_GROUP, month)
+        county_group(spelled)
+        .rollup(COUNTY_GROUP, "month")
         .agg(
             first_county(),
-            F.count(F.lit(1)).alias("incidents"),
-            F.count_if(F.col("injury_flg") == "Y").alias("injuries"),
+            F.sum("incidents").alias("incidents"),
+            F.sum("injuries").alias("injuries"),
             F.grouping_id().alias("__gid"),
         )
     )
@@ -71,8 +75,12 @@ def hour_weekday_grid(clean: DataFrame) -> DataFrame:
 
 
 def daily_county_counts(clean: DataFrame) -> DataFrame:
-    return county_group(clean).groupBy(COUNTY_GROUP, "incident_date").agg(
-        first_county(), F.count(F.lit(1)).alias("incidents")
+    """Incidents per county group and date; raw rows are counted by exact spelling, all in numbers."""
+    spelled = clean.groupBy("incident_county", "incident_date").agg(
+        F.min("silver_id").alias("silver_id"), F.count(F.lit(1)).alias("incidents")
+    )
+    return county_group(spelled).groupBy(COUNTY_GROUP, "incident_date").agg(
+        first_county(), F.sum("incidents").alias("incidents")
     )
 
 

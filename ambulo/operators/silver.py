@@ -84,30 +84,40 @@ def add_record_hash(df: DataFrame, cols: Sequence[str] = spec.HASH_ORDER, name:
 def spread(df: DataFrame) -> DataFrame:
     """Give a CPU-heavy projection every core when the input has fewer splits
     than cores (one small file is one split). Large inputs, which already
-    have many splits, are left as they are: no shuffle."""
+    have many splits, are left as they are: no shuffle. Rows are dealt out by
+    their id, which needs no sort and gives a repeated task the same rows."""
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, "bronze_id")
     return df
 
 
-def standardize(bronze: DataFrame) -> DataFrame:
+def silver_columns(times: dict[str, str] = spec.TIMESTAMP_COLUMNS) -> list[str]:
+    """The silver clean table's columns, in order, without event times that ``times`` lacks."""
+    left_out = set(spec.TIMESTAMP_COLUMNS.values()) - set(times.values())
+    return [c for c in spec.SILVER_COLUMNS if c not in left_out]
+
+
+def standardize(bronze: DataFrame, times: dict[str, str] = spec.TIMESTAMP_COLUMNS) -> DataFrame:
     """Type every bronze row once: the silver columns plus ``error_type``.
 
+    ``times`` names the event times to parse; the incident time, which the
+    rules read, must be among them.
+
     One narrow projection (no shuffle). The fingerprint is taken from the raw
     values, so it is computed before the raw columns are replaced.
     """
     hashed = add_record_hash(spread(bronze)).withColumns({f"raw_{c}": F.col(c) for c in RAW_SNAPSHOT})
     typed = clean_text_columns(hashed)
-    typed = parse_timestamps(typed)
+    typed = parse_timestamps(typed, times)
     typed = parse_ints(typed)
     typed = normalize_flags(typed)
     typed = typed.withColumn("error_type", reject_reason())
     return typed.select(
         F.col("bronze_id").alias("silver_id"),
-        *[c for c in spec.SILVER_COLUMNS[1:] if c not in ("incident_date", "record_hash")],
+        *[c for c in silver_columns(times)[1:] if c not in ("incident_date", "record_hash")],
         F.to_date("incident_dttm").alias("incident_date"),
         "record_hash",
         "error_type",
@@ -230,7 +240,7 @@ def drop_known_records(
         winners = deciders.groupBy("record_hash").agg(F.min(id_col).alias(id_col))
         return remaining.join(winners, ["record_hash", id_col], "left_semi")
     if twins == "run":
-        scope = F.col("run_id")
+        scope = F.xxhash64("run_id")  # a number, so that winners are found by hash aggregation
     else:
         scope = F.floor((F.col(id_col) - F.lit(mark) - 1) / F.lit(batch_size)).cast("bigint")
     winners = deciders.withColumn("__scope", scope).groupBy("record_hash").agg(F.min_by("__scope", F.col(id_col)).alias("__scope"))
@@ -238,9 +248,9 @@ def drop_known_records(
     return scoped.join(winners, ["record_hash", "__scope"], "left_semi").drop("__scope")
 
 
-def project_clean(df: DataFrame) -> DataFrame:
+def project_clean(df: DataFrame, times: dict[str, str] = spec.TIMESTAMP_COLUMNS) -> DataFrame:
     """The silver clean table's columns, in order."""
-    return df.select(*spec.SILVER_COLUMNS)
+    return df.select(*silver_columns(times))
 
 
 def silver_increment(
@@ -251,17 +261,18 @@ def silver_increment(
     twins: str = "run",
     batch_size: int = 50_000,
     existing_rejects: DataFrame | None = None,
+    times: dict[str, str] = spec.TIMESTAMP_COLUMNS,
 ) -> tuple[DataFrame, DataFrame]:
     """Clean rows and new rejects for bronze rows in ``(mark, upper]``.
 
     Returns ``(clean, rejects)``; neither is written here.
     """
     pending = rows_after(bronze, mark, upper)
-    typed = standardize(pending)
+    typed = standardize(pending, times)
     rejects = new_rejects(reject_rows(typed), existing_rejects)
     valid = typed.filter(F.col("error_type").isNull())
     kept = drop_known_records(valid, known_hashes, twins, mark, batch_size, candidates=valid_fingerprints(pending))
-    return project_clean(kept), rejects
+    return project_clean(kept, times), rejects
 
 
 def known_hashes_from_bronze(bronze: DataFrame, mark: int) -> DataFrame:
@@ -273,9 +284,11 @@ def known_hashes_from_bronze(bronze: DataFrame, mark: int) -> DataFrame:
     return valid_fingerprints(bronze.filter(F.col("bronze_id") <= F.lit(mark))).select("record_hash").distinct()
 
 
-def silver_full(bronze: DataFrame, twins: str = "run", batch_size: int = 50_000) -> DataFrame:
-    """The whole silver clean table rebuilt from every bronze row."""
-    clean, _ = silver_increment(bronze, 0, None, None, twins, batch_size)
+def silver_full(
+    bronze: DataFrame, twins: str = "run", batch_size: int = 50_000, times: dict[str, str] = spec.TIMESTAMP_COLUMNS
+) -> DataFrame:
+    """The whole silver clean table rebuilt from every bronze row, with the event times in ``times``."""
+    clean, _ = silver_increment(bronze, 0, None, None, twins, batch_size, times=times)
     return clean
 
 

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from ambulo import spec
 from ambulo.operators import dimensions as dims
 from ambulo.operators import edits, history
-from ambulo.plans.inputs import silver, table
+from ambulo.plans.inputs import incidents, table
 
 
 def provider_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
     """Type-2 provider versions keyed by structure and service, tracking service level."""
     return history.scd2_versions(
-        silver(spark, folder),
+        incidents(spark, folder),
         ["provider_type_structure", "provider_type_service"],
         "provider_type_service_level",
         "incident_dttm",
@@ -28,7 +28,7 @@ def provider_version_asof_lookup(spark: SparkSession, folder: str) -> DataFrame:
     provider = table(spark, folder, "provider_dim")
     fallback = dims.unknown_keys({"provider": provider.withColumnRenamed("provider_key", "key")})["provider"]
     attrs = spec.DIMENSION_BY_NAME["provider"].attributes
-    return history.asof_lookup(silver(spark, folder), provider, attrs, "provider_key", "incident_date", "silver_id", fallback)
+    return history.asof_lookup(incidents(spark, folder), provider, attrs, "provider_key", "incident_date", "silver_id", fallback)
 
 
 def edited_record_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,6 +47,6 @@ def _raw_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Silver ids with their raw bronze values (the edit test compares raw text)."""
     from ambulo.plans.inputs import bronze
 
-    ids = silver(spark, folder).select("silver_id")
+    ids = incidents(spark, folder).select("silver_id")
     raw = bronze(spark, folder).withColumnRenamed("bronze_id", "silver_id")
     return raw.join(ids, "silver_id", "left_semi")

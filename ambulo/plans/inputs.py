@@ -23,6 +23,11 @@ def silver(spark: SparkSession, folder: str, twins: str = "run") -> DataFrame:
     return silver_ops.silver_full(bronze(spark, folder), twins=twins)
 
 
+def incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver without its milestone times, which most reports do not read and which take longest to parse."""
+    return silver_ops.silver_full(bronze(spark, folder), times={"incident_dt": "incident_dttm"})
+
+
 def typed_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Every bronze row typed and classified (valid and rejected)."""
     return silver_ops.standardize(bronze(spark, folder))

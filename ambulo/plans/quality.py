@@ -9,7 +9,7 @@ from ambulo import spec
 from ambulo.operators import profiling, reconcile
 from ambulo.functions.hashing import record_hash
 from ambulo.operators import silver as silver_ops
-from ambulo.plans.inputs import bronze, silver, table
+from ambulo.plans.inputs import bronze, incidents, table
 from ambulo.plans.silver_sql import SILVER_SQL, TYPED_SQL, spark_upper, timestamp_sql
 from ambulo.sources import landing
 
@@ -56,7 +56,7 @@ def county_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_width_overflow(spark: SparkSession, folder: str, width: int = 255) -> DataFrame:
     """Silver values longer than the dimension width."""
-    return profiling.width_overflow(silver(spark, folder), WIDE_COLUMNS, width)
+    return profiling.width_overflow(incidents(spark, folder), WIDE_COLUMNS, width)
 
 
 def within_file_twins(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +89,7 @@ def reject_rates(spark: SparkSession, folder: str) -> DataFrame:
 def run_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per run, bronze lines = clean + rejected + dropped as known."""
     raw = bronze(spark, folder)
-    return reconcile.run_balance(silver_ops.standardize(raw), silver_ops.silver_full(raw))
+    return reconcile.run_balance(silver_ops.standardize(raw), incidents(spark, folder))
 
 
 def trace_to_source(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,48 +6,48 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ambulo.operators import reports as rep
 from ambulo.operators import summary
-from ambulo.plans.inputs import silver
+from ambulo.plans.inputs import incidents, silver
 from ambulo.plans.silver_sql import SILVER_SQL, spark_upper
 
 
 def daily_county_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Incidents, injuries and naloxone uses per incident date and county over all silver rows."""
-    return summary.daily_summary(silver(spark, folder))
+    return summary.daily_summary(incidents(spark, folder))
 
 
 def county_month_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Incidents by county and month with county subtotals and a grand total."""
-    return rep.county_month_rollup(silver(spark, folder))
+    return rep.county_month_rollup(incidents(spark, folder))
 
 
 def incident_hour_weekday_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Incidents by weekday and hour of day."""
-    return rep.hour_weekday_grid(silver(spark, folder))
+    return rep.hour_weekday_grid(incidents(spark, folder))
 
 
 def rolling_28day_county_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Per county and day, the day's incidents and the trailing 28-day sum."""
-    return rep.rolling_county_volume(silver(spark, folder), 28)
+    return rep.rolling_county_volume(incidents(spark, folder), 28)
 
 
 def county_daily_dense_series(spark: SparkSession, folder: str) -> DataFrame:
     """A gap-free daily incident series per county."""
-    return rep.dense_daily_series(silver(spark, folder))
+    return rep.dense_daily_series(incidents(spark, folder))
 
 
 def top_complaints_per_county(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """The k most frequent dispatch complaints in each county, ties kept."""
-    return rep.top_complaints(silver(spark, folder), k)
+    return rep.top_complaints(incidents(spark, folder), k)
 
 
 def disposition_crosstab(spark: SparkSession, folder: str) -> DataFrame:
     """Emergency-department disposition against hospital disposition."""
-    return rep.disposition_crosstab(silver(spark, folder))
+    return rep.disposition_crosstab(incidents(spark, folder))
 
 
 def provider_level_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """Incidents per county, one column per provider service level."""
-    return rep.provider_level_pivot(silver(spark, folder))
+    return rep.provider_level_pivot(incidents(spark, folder))
 
 
 def response_interval_consistency(spark: SparkSession, folder: str, tolerance_mins: int = 1) -> DataFrame:
@@ -62,37 +62,37 @@ def milestone_order_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Days from incident to load, per delivered file."""
-    return rep.late_arrival_lag(silver(spark, folder))
+    return rep.late_arrival_lag(incidents(spark, folder))
 
 
 def overdose_keyword_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Encounters mentioning an overdose or opioid term, with naloxone use."""
-    return rep.keyword_matches(silver(spark, folder))
+    return rep.keyword_matches(incidents(spark, folder))
 
 
 def monthly_change_by_county(spark: SparkSession, folder: str) -> DataFrame:
     """Month-over-month change in incidents per county."""
-    return rep.monthly_change(silver(spark, folder))
+    return rep.monthly_change(incidents(spark, folder))
 
 
 def provider_response_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Provider pairs ranked by median minutes to scene within each county."""
-    return rep.provider_response_ranking(silver(spark, folder))
+    return rep.provider_response_ranking(incidents(spark, folder))
 
 
 def approx_response_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quartiles and 90th percentile of minutes to scene per county."""
-    return rep.response_quantiles(silver(spark, folder))
+    return rep.response_quantiles(incidents(spark, folder))
 
 
 def response_time_sla_by_county(spark: SparkSession, folder: str, threshold_mins: int = 8) -> DataFrame:
     """Share of encounters reaching the scene within the threshold, per county and month."""
-    return rep.response_sla(silver(spark, folder), threshold_mins)
+    return rep.response_sla(incidents(spark, folder), threshold_mins)
 
 
 def county_incident_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Each county's incidents grouped into bursts separated by gaps over 30 minutes."""
-    return rep.incident_bursts(silver(spark, folder), 30)
+    return rep.incident_bursts(incidents(spark, folder), 30)
 
 
 # DuckDB statements of what some of these jobs return, over the input tables
