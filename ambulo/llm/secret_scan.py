@@ -12,6 +12,7 @@ import base64
 import binascii
 import re
 import zlib
+from array import array
 from collections.abc import Callable
 from urllib.parse import unquote_to_bytes
 
@@ -39,6 +40,8 @@ ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}"
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 #: A compressed block is unpacked up to so many bytes; what lies beyond is searched as a further block.
 UNPACKED_AT_ONCE = 1 << 20
+#: A further block begins with so many bytes of the one before, so that no secret is cut in two.
+OVERLAP = 1 << 12
 SPAN = StructType(
     [
         StructField("kind", StringType()),
@@ -59,26 +62,25 @@ def matches(text: str) -> list[tuple[str, int, int]]:
     ]
 
 
-def unescaped(text: str) -> tuple[str, list[int], list[int]] | None:
+def unescaped(text: str) -> tuple[str, array, array] | None:
     """The text without its URL and Unicode escapes, and where each character begins and ends in it."""
     parts: list[str] = []
-    starts: list[int] = []
-    ends: list[int] = []
+    starts, ends = array("i"), array("i")
     at = 0
     for match in ESCAPES.finditer(text):
         code = match[0]
         new = unquote_to_bytes(code).decode("utf-8", "replace") if code[0] == "%" else chr(int(code[2:], 16))
         parts += text[at : match.start()], new
-        starts += range(at, match.start())
-        ends += range(at + 1, match.start() + 1)
+        starts.extend(range(at, match.start()))
+        ends.extend(range(at + 1, match.start() + 1))
         size = match.end() - match.start()
-        starts += [match.start() + i * size // len(new) for i in range(len(new))]
-        ends += [match.start() - (-(i + 1) * size // len(new)) for i in range(len(new))]
+        starts.extend(match.start() + i * size // len(new) for i in range(len(new)))
+        ends.extend(match.start() - (-(i + 1) * size // len(new)) for i in range(len(new)))
         at = match.end()
     if not parts:
         return None
-    starts += range(at, len(text))
-    ends += range(at + 1, len(text) + 1)
+    starts.extend(range(at, len(text)))
+    ends.extend(range(at + 1, len(text) + 1))
     return "".join([*parts, text[at:]]), starts, ends
 
 
@@ -93,9 +95,10 @@ def unpacked(data: bytes) -> list[str]:
         except zlib.error:
             pass
         if any(blocks):
-            return [block.decode("utf-8", "replace") for block in blocks]
+            before = [b"", *(block[-OVERLAP:] for block in blocks)]
+            return [(tail + block).decode("utf-8", "replace") for tail, block in zip(before, blocks)]
     try:
-        text = data.decode("ascii")
+        text = data.decode("utf-8")
     except UnicodeDecodeError:
         return []
     return [text] if all(c.isprintable() or c in "\t\r\n" for c in text) else []
@@ -108,7 +111,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int, bool]]:
     seen, work = {text}, [(text, None, None)]
     while work:
         layer, starts, ends = work.pop()
-        inner: list[tuple[str, list[int], list[int]]] = []
+        inner: list[tuple[str, array, array]] = []
         if ("%" in layer or "\\" in layer) and (found := unescaped(layer)):
             inner.append(found)
         for run in BASE64.finditer(layer):
@@ -120,13 +123,13 @@ def find_secrets(text: str) -> list[tuple[str, int, int, bool]]:
             except binascii.Error:
                 continue
             for new in unpacked(data):
-                inner.append((new, [run.start()] * len(new), [run.end()] * len(new)))
+                inner.append((new, array("i", [run.start()]) * len(new), array("i", [run.end()]) * len(new)))
         for new, begin, end in inner:
             if new in seen:
                 continue
             seen.add(new)
             if starts is not None:
-                begin, end = [starts[i] for i in begin], [ends[i - 1] for i in end]
+                begin, end = array("i", (starts[i] for i in begin)), array("i", (ends[i - 1] for i in end))
             spans.update((kind, begin[a], end[b - 1]) for kind, a, b in matches(new))
             work.append((new, begin, end))
     known = set(plain)

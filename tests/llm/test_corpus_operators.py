@@ -295,6 +295,15 @@ def test_secrets_as_they_stand_and_behind_encodings():
     assert secret_scan.masked(f"a {key} b") == "a [SECRET] b" and secret_scan.masked(None) is None
 
 
+def test_secrets_in_large_compressed_blocks_and_accented_text():
+    secret = "password=" + "hunter22"
+    for before in range(secret_scan.UNPACKED_AT_ONCE - len(secret), secret_scan.UNPACKED_AT_ONCE + 1, 3):
+        packed = base64.b64encode(zlib.compress(b" " * before + secret.encode() + b" " * 9000)).decode()
+        assert secret_scan.find_secrets(f"see {packed}") == [("assign", 4, 4 + len(packed), False)]
+    accented = base64.b64encode(f"clé été: {secret}".encode()).decode()
+    assert secret_scan.find_secrets(accented) == [("assign", 0, len(accented), False)]
+
+
 def test_secret_scan_of_a_table(docs, texts):
     assert answers(secret_scan.scan_secrets(docs), "doc_id") == sorted([(i,) for i, _ in texts], key=str)
 
