@@ -108,7 +108,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int, bool]]:
     """(kind, start, end, plain) by start, then kind, then end; plain ones need no decoding."""
     plain = matches(text)
     spans = set(plain)
-    seen, work = {text}, [(text, None, None)]
+    seen, work = {(text, 0, len(text))}, [(text, None, None)]
     while work:
         layer, starts, ends = work.pop()
         inner: list[tuple[str, array, array]] = []
@@ -125,11 +125,14 @@ def find_secrets(text: str) -> list[tuple[str, int, int, bool]]:
             for new in unpacked(data):
                 inner.append((new, array("i", [run.start()]) * len(new), array("i", [run.end()]) * len(new)))
         for new, begin, end in inner:
-            if new in seen:
+            if not new:
                 continue
-            seen.add(new)
             if starts is not None:
                 begin, end = array("i", (starts[i] for i in begin)), array("i", (ends[i - 1] for i in end))
+            place = new, begin[0], end[-1]  # the same text may stand encoded in several places
+            if place in seen:
+                continue
+            seen.add(place)
             spans.update((kind, begin[a], end[b - 1]) for kind, a, b in matches(new))
             work.append((new, begin, end))
     known = set(plain)

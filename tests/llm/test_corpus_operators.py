@@ -304,6 +304,14 @@ def test_secrets_in_large_compressed_blocks_and_accented_text():
     assert secret_scan.find_secrets(accented) == [("assign", 0, len(accented), False)]
 
 
+def test_repeated_encoded_secrets():
+    for data in (b"password=hunter22", zlib.compress(b"password=hunter22")):
+        code = base64.b64encode(data).decode()
+        found = secret_scan.find_secrets(f"{code} and {code}")
+        assert found == [("assign", at, at + len(code), False) for at in (0, len(code) + 5)]
+        assert secret_scan.masked(f"{code} and {code}.") == "[SECRET] and [SECRET]."
+
+
 def test_secret_scan_of_a_table(docs, texts):
     assert answers(secret_scan.scan_secrets(docs), "doc_id") == sorted([(i,) for i, _ in texts], key=str)
 
