@@ -4,6 +4,7 @@ The texts are made up for these tests, credentials included.
 """
 
 import base64
+import gzip
 import hashlib
 import os
 import random
@@ -312,6 +313,20 @@ def test_repeated_encoded_secrets():
         assert secret_scan.masked(f"{code} and {code}.") == "[SECRET] and [SECRET]."
 
 
+@pytest.mark.parametrize("pack", [bytes, zlib.compress, gzip.compress])
+def test_encoded_secrets_behind_prefixes_and_over_line_ends(pack):
+    code = base64.b64encode(pack(b"password=hunter22")).decode()
+    for before in ("https://x.io/callback/", "data_", "a-", "id/", "x/y/z/"):
+        text = f"see {before}{code} there"
+        assert secret_scan.masked(text) == f"see {before}[SECRET] there"
+    noise = " ".join(hashlib.sha256(bytes([i])).hexdigest()[:20] for i in range(40))
+    for before in range(0, 120, 7):
+        code = base64.encodebytes(pack(f"{noise[:before]} password=hunter22 {noise}".encode())).decode().strip()
+        for lines in (code, code.replace("\n", "\r\n"), code.replace("\n", "\n  ")):
+            text = f"blob:\n{lines}\nThe next line"
+            assert secret_scan.find_secrets(text) == [("assign", 6, 6 + len(lines), False)]
+
+
 def test_secret_scan_of_a_table(docs, texts):
     assert answers(secret_scan.scan_secrets(docs), "doc_id") == sorted([(i,) for i, _ in texts], key=str)
 
