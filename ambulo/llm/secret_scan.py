@@ -50,6 +50,8 @@ SHORTEST = 12
 UTF8 = re.compile(
     rb"(?:[\t\n\r\x20-\x7e]++|[\xc2-\xdf][\x80-\xbf]|[\xe0-\xef][\x80-\xbf]{2}|[\xf0-\xf4][\x80-\xbf]{3})++"
 )
+#: Latin letters and signs as UTF-16, of which all secrets and their encodings consist, in both byte orders.
+UTF16 = (re.compile(rb"(?:[\t\n\r\x20-\x7e]\0){12,}+"), re.compile(rb"(?:\0[\t\n\r\x20-\x7e]){12,}+"))
 COMPRESSED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
 #: A compressed block is unpacked up to so many bytes; what lies beyond is searched as a further block.
 UNPACKED_AT_ONCE = 1 << 20
@@ -125,6 +127,9 @@ def texts_in(data: bytes) -> Iterator[tuple[int, int, int, str]]:
         for block in unpacked(memoryview(data)[head.start() :]):
             for *_, text in texts_in(block):
                 yield head.start(), 0, len(data), text
+    for pattern in UTF16 if b"\0" in data else ():
+        for stretch in pattern.finditer(data):
+            yield 0, 0, len(data), stretch[0].replace(b"\0", b"").decode()
     for stretch in UTF8.finditer(data):
         if len(stretch[0]) >= SHORTEST:
             yield stretch.start(), SHORTEST, stretch.end(), stretch[0].decode("utf-8", "replace")

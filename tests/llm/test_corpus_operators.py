@@ -327,6 +327,14 @@ def test_encoded_secrets_behind_prefixes_and_over_line_ends(pack):
             assert secret_scan.find_secrets(text) == [("assign", 6, 6 + len(lines), False)]
 
 
+@pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig", "utf-16", "utf-16-le", "utf-16-be"])
+def test_encoded_secrets_in_text_with_special_characters(encoding):
+    for text in ("clé\u00a0: {}", "日本\u3000{}\u3000日本", "a\u200b{}", "\0{}\0", "{}", "\x1b[1m{}\x1b[0m"):
+        for secret, kind in (("password=hunter22", "assign"), ("AKIA" + "ABCD1234" * 2, "access")):
+            code = base64.b64encode(text.format(secret).encode(encoding)).decode()
+            assert secret_scan.find_secrets(f"see {code}.") == [(kind, 4, 4 + len(code), False)]
+
+
 def test_secret_scan_of_a_table(docs, texts):
     assert answers(secret_scan.scan_secrets(docs), "doc_id") == sorted([(i,) for i, _ in texts], key=str)
 
