@@ -55,8 +55,11 @@ UTF16 = (re.compile(rb"(?:[\t\n\r\x20-\x7e]\0){12,}+"), re.compile(rb"(?:\0[\t\n
 COMPRESSED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
 #: A compressed block is unpacked up to so many bytes; what lies beyond is searched as a further block.
 UNPACKED_AT_ONCE = 1 << 20
-#: A further block begins with so many bytes of the one before, so that no secret is cut in two.
-OVERLAP = 1 << 12
+#: What may go on in the next block, read from a block's end backwards: the last word, the encoded lines
+#: before it, and the word before those, which may name a password.
+OPEN = re.compile(
+    rb"\S*+(?:[ \t\r\0]*+\n[ \t\r\0]*+[A-Za-z0-9+/_=%\\\0-]++)*+[\s\0\"':=]*+\S*+"
+)
 SPAN = StructType(
     [
         StructField("kind", StringType()),
@@ -104,17 +107,22 @@ def unescaped(text: str) -> tuple[str, array, array] | None:
 
 
 def unpacked(data: memoryview) -> Iterator[bytes]:
-    """What compressed data holds, in blocks; nothing if it is not compressed."""
-    engine, before = zlib.decompressobj(47), b""
+    """What compressed data holds, in blocks that cut no secret or encoded run; nothing if it is not compressed."""
+    engine, held = zlib.decompressobj(47), []
     try:
         while data and not engine.eof:
             block = engine.decompress(data, UNPACKED_AT_ONCE)
             data = engine.unconsumed_tail
-            yield before + block
-            before = block[-OVERLAP:]
-        yield before + engine.flush()
+            cut = len(block) - OPEN.match(block[::-1]).end() if data else 0
+            if cut:
+                yield b"".join([*held, block[:cut]])
+                held = []
+            held.append(block[cut:])
+        held.append(engine.flush())
     except zlib.error:
-        return
+        pass
+    if any(held):
+        yield b"".join(held)
 
 
 def texts_in(data: bytes) -> Iterator[tuple[int, int, int, str]]:

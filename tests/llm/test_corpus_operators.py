@@ -335,6 +335,17 @@ def test_encoded_secrets_in_text_with_special_characters(encoding):
             assert secret_scan.find_secrets(f"see {code}.") == [(kind, 4, 4 + len(code), False)]
 
 
+@pytest.mark.parametrize("encode", [base64.b64encode, base64.encodebytes])
+def test_long_encoded_runs_across_unpacked_blocks(encode, monkeypatch):
+    monkeypatch.setattr(secret_scan, "UNPACKED_AT_ONCE", 1 << 14)
+    noise = random.Random(5).randbytes(9000).hex(" ").encode()
+    inner = encode(zlib.compress(noise + b" password=hunter22 " + noise))
+    assert len(inner) > 1 << 14
+    for before in (3000, 9000, 16000):
+        packed = base64.b64encode(zlib.compress(b"some words " * (before // 11) + inner + b" more words" * 3000)).decode()
+        assert secret_scan.find_secrets(f"see {packed}") == [("assign", 4, 4 + len(packed), False)]
+
+
 def test_secret_scan_of_a_table(docs, texts):
     assert answers(secret_scan.scan_secrets(docs), "doc_id") == sorted([(i,) for i, _ in texts], key=str)
 
