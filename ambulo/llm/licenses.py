@@ -3,37 +3,24 @@
 Word triples of the templates are hashed, and of each few neighbours the least
 hash is kept in an inverted index. A text's own kept hashes look up candidate
 templates and where they would begin; a banded alignment around that place
-reports how much of the template is there, and its span.
+reports how much of the template is there, and its span. Phrases that tell a
+licence from its relatives must be there word for word.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
+from ambulo.llm.license_texts import EXACT, TEMPLATES
 from ambulo.llm.rows import map_texts
 
-#: Common licence notices, by identifier.
-TEMPLATES = {
-    "MIT": "Released under the MIT License.",
-    "MIT-text": (
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files, to deal in the Software without restriction"
-    ),
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0": "licensed under the GNU General Public License, version 3.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "BSD-text": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met"
-    ),
-}
 WORDS_HASHED = 3
 #: Of so many neighbouring hashes the least is kept; any shared run of their span of words is found.
 WINDOW = 2
@@ -68,10 +55,13 @@ def winnowed(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class LicenseScanner:
     """Finds templates in texts."""
 
-    def __init__(self, templates: Mapping[str, str], least_coverage: float):
+    def __init__(self, templates: Mapping[str, str], least_coverage: float, exact: Mapping[str, Sequence[str]] = EXACT):
         self.least, self.names = least_coverage, list(templates)
         words = [WORD.findall(text.lower()) for text in templates.values()]
-        self.numbers = {word: i for i, word in enumerate(sorted({w for ws in words for w in ws}), 1)}
+        phrases = [[p.lower().split("|") for p in exact.get(name, ())] for name in self.names]
+        named = {w for ps in phrases for p in ps for either in p for w in WORD.findall(either)}
+        self.numbers = {word: i for i, word in enumerate(sorted(named.union(*words)), 1)}
+        self.phrases = [[[self.spelled(WORD.findall(either)) for either in p] for p in ps] for ps in phrases]
         self.templates = [np.array([self.numbers[w] for w in ws], np.int64) for ws in words]
         self.index: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for i, template in enumerate(self.templates):
@@ -79,6 +69,14 @@ class LicenseScanner:
                 self.index[int(key)].append((i, int(at)))
         self.keys = np.array(sorted(self.index), np.uint64)
 
+    def spelled(self, words: Sequence[str]) -> str:
+        """One character for each word, so that phrases are found as parts of a string."""
+        return "".join(chr(self.numbers.get(word, 0)) for word in words)
+
+    def named(self, i: int, part: str) -> bool:
+        """Whether a part of a text, as spelled, has the exact phrases of template i."""
+        return all(any(either in part for either in phrase) for phrase in self.phrases[i])
+
     def align(self, ids: np.ndarray, template: np.ndarray, begin: int) -> tuple[int, int, int]:
         """Most words matched in order within the band, and the first and last word's place in the text."""
         best: list[tuple[int, int, int]] = [(0, -1, -1)] * (2 * BAND + 2)
@@ -96,22 +94,34 @@ class LicenseScanner:
     def scan(self, text: str) -> list[tuple]:
         """(template, start, end, matched words, coverage) of each notice, by start; ends are exclusive."""
         lowered = text.lower()
-        ids = np.array([self.numbers.get(word, 0) for word in WORD.findall(lowered)], np.int64)
+        words = WORD.findall(lowered)
+        ids = np.array([self.numbers.get(word, 0) for word in words], np.int64)
         keys, places = winnowed(ids)
         hits = np.flatnonzero(np.isin(keys, self.keys))
+        if not len(hits):
+            return []
         begins = {(i, int(places[h]) - at) for h in hits for i, at in self.index[int(keys[h])]}
-        found, spans = [], None
+        spelled, found = self.spelled(words), []
         seen: dict[int, int] = {}
         for i, begin in sorted(begins):
+            size = len(self.templates[i])
             if begin <= seen.get(i, -(10**9)) + BAND:
                 continue  # the last alignment covered this place
+            if not self.named(i, spelled[max(0, begin - BAND) : max(0, begin + size + BAND)]):
+                continue
             matched, first, last = self.align(ids, self.templates[i], begin)
-            if matched >= self.least * len(self.templates[i]):
+            if matched >= self.least * size and self.named(i, spelled[first : last + 1]):
                 seen[i] = begin
-                spans = spans or [m.span() for m in WORD.finditer(lowered)]
-                coverage = matched / len(self.templates[i])
-                found.append((self.names[i], spans[first][0], spans[last][1], matched, coverage))
-        return sorted(found, key=lambda match: match[1:3])
+                found.append((matched, matched / size, -first, last, i))
+        best: list[tuple] = []
+        for match in sorted(found, reverse=True):
+            if all(match[3] < -other[2] or -match[2] > other[3] for other in best):
+                best.append(match)
+        spans = [m.span() for m in WORD.finditer(lowered)] if best else []
+        return sorted(
+            ((self.names[i], spans[-first][0], spans[last][1], matched, share) for matched, share, first, last, i in best),
+            key=lambda match: match[1:3],
+        )
 
 
 def scan_licenses(
@@ -125,7 +135,8 @@ def scan_licenses(
     ``matched_words`` and ``coverage``.
 
     Offsets are characters of the text. Null, empty and notice-free texts have
-    no row; overlapping notices of different templates are all reported.
+    no row. Of templates that fit one place, the one with most matched words is
+    reported, and of equals the one with the higher coverage.
     """
 
     def make() -> Callable[[list[str]], tuple]:

@@ -250,6 +250,22 @@ def test_licenses(spark):
         assert r.coverage == 1 or r.template == "MIT-text" and 0.8 < r.coverage < 1
 
 
+def test_related_licenses_are_told_apart():
+    scan = licenses.LicenseScanner(licenses.TEMPLATES, 0.8).scan
+    notices = {
+        "Licensed under CC BY 4.0": ["CC-BY-4.0"],
+        "Licensed under CC BY-SA 4.0": ["CC-BY-SA-4.0"],
+        "Licensed under CC BY-NC 4.0": ["CC-BY-NC-4.0"],
+        "licensed under the GNU General Public License, version 2": ["GPL-2.0"],
+        "licensed under the GNU General Public License v3": ["GPL-3.0-brief"],
+        "licensed under the GNU Affero General Public License, version 3": ["AGPL-3.0"],
+        "licensed under the GNU Lesser General Public License, version 3": ["LGPL-3.0"],
+        "Licensed under the Apache License 2.0": ["Apache-2.0"],
+        "Released under the Example License": [],
+    }
+    assert {notice: [match[0] for match in scan(notice)] for notice in notices} == notices
+
+
 def test_sharding(spark, docs):
     shards = [f"s{i}" for i in range(10)]
     table, fewer = sharding.slot_table(shards, 1009), sharding.slot_table(shards[:-1], 1009)
