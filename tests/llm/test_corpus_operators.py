@@ -250,6 +250,29 @@ def test_licenses(spark):
         assert r.coverage == 1 or r.template == "MIT-text" and 0.8 < r.coverage < 1
 
 
+def test_real_license_notices():
+    scan = licenses.LicenseScanner(licenses.TEMPLATES, 0.8).scan
+    gnu = """# This {0} is free software; you can redistribute it and/or modify
+# it under the terms of the GNU {1} as published by
+# the Free Software Foundation; either version {2} of the License, or
+# (at your option) any later version."""
+    notices = {
+        gnu.format("program", "General Public License", "3"): "GPL-3.0-grant",
+        gnu.format("program", "General Public License", "2"): "GPL-2.0-grant",
+        gnu.format("library", "Lesser General Public License", "2.1"): "LGPL-2.1-grant",
+        gnu.format("program", "Affero General Public License", "3"): "AGPL-3.0-grant",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "CC-BY-SA-4.0-header",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License": "CC-BY-4.0-header",
+    }
+    for notice, name in notices.items():
+        ((found, start, end, _, coverage),) = scan(f"x 1\n{notice}\n\nimport os")
+        assert found == name and coverage > 0.9 and end > len(notice)
+    for name in licenses.TEMPLATES:  # whole texts are found whole, and as nothing else
+        text = licenses.TEMPLATES[name]
+        ((found, start, end, _, coverage),) = scan(f"/* {text} */")
+        assert (found, start, end, coverage) == (name, 3, 3 + len(re.sub(r"\W+$", "", text)), 1)
+
+
 def test_related_licenses_are_told_apart():
     scan = licenses.LicenseScanner(licenses.TEMPLATES, 0.8).scan
     notices = {
