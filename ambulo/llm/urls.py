@@ -19,6 +19,8 @@ from ambulo.llm.components import connected_components
 _TAG = r"(?is)<{tag}\b[^>]*\b{name}\s*=\s*[\"']?{value}\b[^>]*>"
 CANONICAL_TAG = _TAG.format(tag="link", name="rel", value="canonical")
 REFRESH_TAG = _TAG.format(tag="meta", name="http-equiv", value="refresh")
+#: Names of signs in character references.
+REFERENCES = {"&": "amp", '"': "quot", "'": "apos", "<": "lt", ">": "gt"}
 
 
 def host_of(url: Column) -> Column:
@@ -38,6 +40,14 @@ def address_of(url: Column) -> Column:
     return F.concat(host_of(url), path_of(url), F.coalesce(query, F.lit("")))
 
 
+def unescaped(value: Column) -> Column:
+    """An attribute's value with its character references to ASCII signs, such as ``&amp;``, replaced by the signs."""
+    for sign in [*string.punctuation.replace("&", ""), "&"]:  # the ampersand last, so that nothing is replaced twice
+        named = f"|{REFERENCES[sign]}" if sign in REFERENCES else ""
+        value = F.regexp_replace(value, f"(?i)&(?:#0*{ord(sign)}|#x0*{ord(sign):x}{named});", f"\\{sign}")
+    return value
+
+
 def page_links(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
     """``source`` and ``target`` URL for each page's canonical link and refresh redirect, if it has them."""
     url, html = F.col(url_column), F.col(html_column)
@@ -46,6 +56,7 @@ def page_links(pages: DataFrame, url_column: str = "url", html_column: str = "ht
     )
     refresh = F.regexp_extract(F.regexp_extract(html, REFRESH_TAG, 0), r"(?i)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)
     named = pages.select(url.alias("source"), F.explode(F.array(canonical, refresh)).alias("named")).where("named != ''")
+    named = named.select("source", unescaped(F.col("named")).alias("named"))
     origin = F.regexp_extract("source", r"(?s)^(.*?://[^/?#]*)", 1)
     scheme = F.regexp_extract("source", r"(?s)^(.*?:)//", 1)
     target = (

@@ -232,6 +232,18 @@ def test_url_rules_and_aliases(spark):
     assert answers(found, "page_id", "host", "path", "rule", "verdict") == sorted([(p[0], *p[3:]) for p in pages], key=str)
 
 
+def test_links_with_character_references(spark):
+    link = '<link rel="canonical" href="{}">'.format
+    named = ["http://bad.net/x?a=1&amp;b=2", "http://bad.net/x?a=1&#038;b=2", "http:&#x2F;&#x2F;bad.net/x?a&#x3D;1&#X26;b=2"]
+    pages = [(i, f"http://shop.com/{i}", link(target)) for i, target in enumerate([*named, "http://bad.net/x?a=1&amp;amp;b=2"])]
+    found = urls.page_links(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    targets = ["http://bad.net/x?a=1&b=2"] * 3 + ["http://bad.net/x?a=1&amp;b=2"]
+    assert answers(found, "source", "target") == [(f"http://shop.com/{i}", target) for i, target in enumerate(targets)]
+    pages = [(0, "http://shop.com/?a=1&b=2", None), (1, "http://bad.net/", link("http://shop.com/?a=1&amp;b=2"))]
+    judged = urls.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), [("block", "net/")])
+    assert answers(judged, "page_id", "verdict") == [(0, "block"), (1, "block")]
+
+
 def test_url_filter_runs_without_python(spark):
     frame = spark.createDataFrame([(1, "http://a.net/", "<p>")], "page_id long, url string, html string")
     plan = urls.judge_urls(frame, [("block", "net/")])._jdf.queryExecution().toString()
