@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ambulo.llm import exact, licenses, packing, pieces, quality, secret_scan, sharding, simhash, toxicity, urls
+from ambulo.llm import clusters, codes, exact, licenses, packing, pieces, quality, secret_scan, sharding, simhash, toxicity, urls
 from ambulo.llm.rows import tokenizer_file
 from ambulo.session import fresh_dir
 
@@ -103,3 +103,17 @@ def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder)
     judged = quality.judge_quality(docs, quality.train_quality(docs, training_labels(spark, folder)))
     return judged.select("doc_id", *quality.STATISTICS[:5], "base_failed", "kept", "quality")
+
+
+def embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/embeddings.parquet")
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each embedding, with inertias and a digest of its centroid."""
+    return clusters.cluster_vectors(embeddings(spark, folder))
+
+
+def compress_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """A four-byte code of each embedding, with its error and that of its label."""
+    return codes.compress_vectors(embeddings(spark, folder))

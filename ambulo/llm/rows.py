@@ -65,9 +65,20 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
 
     Cuts the lineage, survives lost executors, and gives later joins true sizes.
     """
-    path = fresh_dir(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return StoredTable(rows, label).rows
+
+
+class StoredTable:
+    """Rows written to a new folder of the shared checkpoint folder, which can be deleted once they are used up."""
+
+    def __init__(self, rows: DataFrame, label: str):
+        self.spark, self.path = rows.sparkSession, fresh_dir(rows.sparkSession, label)
+        rows.write.parquet(self.path)
+        self.rows = self.spark.read.schema(rows.schema).parquet(self.path)
+
+    def delete(self) -> None:
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def keep_rows(docs: DataFrame, keep: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
