@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ambulo.llm import clusters, codes, exact, licenses, packing, pieces, quality, secret_scan, sharding, simhash, toxicity, urls
+from ambulo.llm import clusters, codes, exact, licenses, packing, page_text, pieces, quality, secret_scan, sharding, simhash, toxicity, urls
 from ambulo.llm.rows import tokenizer_file
 from ambulo.session import fresh_dir
 
@@ -117,3 +117,8 @@ def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def compress_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """A four-byte code of each embedding, with its error and that of its label."""
     return codes.compress_vectors(embeddings(spark, folder))
+
+
+def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    return page_text.extract_text(spark.read.parquet(f"{folder}/pages.parquet"))
