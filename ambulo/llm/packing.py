@@ -18,12 +18,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
+from tokenizers.pre_tokenizers import ByteLevel, WhitespaceSplit
 
 from ambulo.llm.rows import map_texts, stored
 from ambulo.operators.sequences import number_rows
@@ -32,57 +33,66 @@ from ambulo.operators.sequences import number_rows
 LARGE_PART = 8
 #: Groups into which large lengths are rounded.
 SIZE_GROUPS = 32
-#: Words whose ids a worker remembers.
-REMEMBERED = 400_000
+#: Bytes of text encoded at once: each distinct word in them is encoded once.
+BYTES_AT_ONCE = 8 << 20
 
 
 class WordEncoder:
     """Encodes texts with a tokenizer that drops white space and letter case.
 
-    Words between white space are encoded apart, and each distinct one once.
-    A word of Latin letters, whose normal form is its lower case, goes straight
-    to the tokenizer's merges; any other word takes the tokenizer's full path.
+    Texts are cut at white space, and each distinct word of the texts given at
+    once is encoded once. Words of Latin letters, whose normal form is their
+    lower case, go straight to the tokenizer's merges, many at once, with any
+    marks behind them encoded apart; other words take the tokenizer's full path.
     """
 
-    plain = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)").fullmatch
-    separators = frozenset("\x1c\x1d\x1e\x1f")  # str.split() cuts at these, the tokenizer keeps them
+    plain = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-&(-/:-@\[-`{-~]*)$"
+    separators = re.compile("[\x1c-\x1f]").search  # the cut at white space takes these away, the tokenizer keeps them
 
     def __init__(self, tokenizer: str):
         self.library = Tokenizer.from_str(tokenizer)
-        self.merges = self.library.model
+        self.merges = Tokenizer(self.library.model)
+        self.merges.pre_tokenizer = WhitespaceSplit()
         as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self.letters = {c: as_bytes(chr(c))[0][0] for c in range(ord("ß"), 256) if chr(c).isalpha()}
-        self.known: dict[str, bytes] = {}
-        self.marks = {"": b""}
-
-    def full(self, words: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in self.library.encode_batch_fast(words, add_special_tokens=False)]
-
-    def words(self, words: list[str]) -> dict[str, bytes]:
-        found, others = {}, []
-        for word in words:
-            if match := self.plain(word):
-                letters, marks = match.groups()
-                if marks not in self.marks:
-                    self.marks[marks] = self.full([marks])[0]
-                low = letters.lower()
-                if (ids := found.get(low) or self.known.get(low)) is None:
-                    tokens = self.merges.tokenize(low.translate(self.letters))
-                    ids = found[low] = b"".join([t.id.to_bytes(4, "little") for t in tokens])
-                found[word] = ids + self.marks[marks]
-            else:
-                others.append(word)
-        return found | dict(zip(others, self.full(others)))
+        self.letters = [(chr(c), as_bytes(chr(c))[0][0]) for c in range(ord("ß"), 256) if chr(c).isalpha()]
+        vocabulary = self.library.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith(self.library.model.end_of_word_suffix)]] = True
+
+    def full(self, texts: list[str]) -> list[bytes]:
+        return [np.array(x.ids, "<u4").tobytes() for x in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def stems(self, words: pa.Array) -> pa.Array:
+        """The ids of lower-case words of letters; the tokens that end a word tell them apart."""
+        text = " ".join(words.to_pylist())
+        for letter, as_bytes in self.letters:
+            text = text.replace(letter, as_bytes)
+        ids = np.array(self.merges.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        ends = 4 * np.flatnonzero(self.ends[ids]) + 4
+        offsets = np.concatenate([[0], ends]).astype(np.int64)
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+
+    def words(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words."""
+        parts = pc.extract_regex(words, self.plain)
+        others = pc.filter(words, parts.is_null())
+        letters = pc.utf8_lower(pc.struct_field(parts.drop_null(), "letters")).dictionary_encode()
+        marks = pc.struct_field(parts.drop_null(), "marks").dictionary_encode()
+        behind = pa.array(self.full(marks.dictionary.to_pylist()), pa.large_binary())
+        joined = pc.binary_join_element_wise(
+            self.stems(letters.dictionary).take(letters.indices), behind.take(marks.indices), pa.scalar(b"", pa.large_binary())
+        )
+        place = np.argsort(np.argsort(parts.is_null().to_numpy(zero_copy_only=False), kind="stable"))
+        return pa.concat_arrays([joined, pa.array(self.full(others.to_pylist()), pa.large_binary())]).take(pa.array(place))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit numbers."""
-        cut = [[text] if self.separators.intersection(text) else text.split() for text in texts]
-        fresh = {w for words in cut for w in words}.difference(self.known)
-        if len(self.known) + len(fresh) > REMEMBERED:
-            self.known = {}
-            fresh = {w for words in cut for w in words}
-        self.known |= self.words(list(fresh))
-        return [b"".join(map(self.known.__getitem__, words)) for words in cut]
+        whole = {i: ids for i, text in enumerate(texts) if self.separators(text) for ids in self.full([text])}
+        cut = pc.utf8_split_whitespace(pa.array(["" if i in whole else text for i, text in enumerate(texts)], pa.large_string()))
+        words = cut.flatten().dictionary_encode()
+        _, offsets, buffer = self.words(words.dictionary).take(words.indices).buffers()
+        at = np.frombuffer(offsets, np.int64)[cut.offsets.to_numpy()].tolist()
+        return [whole.get(i) or buffer[start:end].to_pybytes() for i, (start, end) in enumerate(zip(at, at[1:]))]
 
 
 @lru_cache(maxsize=2)
@@ -122,7 +132,7 @@ def token_pieces(
         StructField("length", LongType()),
         StructField("tokens", BinaryType()),
     ]
-    return map_texts(docs, make, fields, id_column, text_column)
+    return map_texts(docs, make, fields, id_column, text_column, BYTES_AT_ONCE)
 
 
 class Run:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -29,6 +31,7 @@ def map_texts(
     fields: Sequence[StructField],
     id_column: str = "doc_id",
     text_column: str = "text",
+    bytes_at_once: int | None = None,
 ) -> DataFrame:
     """``doc_id`` and the columns that a function computes from each text.
 
@@ -36,7 +39,8 @@ def map_texts(
     of texts (null texts arrive as empty ones) and returns the columns in the
     order of ``fields``. A first column named by None in place of the usual
     lists may give, for each output row, the index of its text, so that a text
-    can make several rows. Other columns of ``docs`` are never read, so their
+    can make several rows. The lists have ``TEXTS_AT_ONCE`` texts, or about
+    ``bytes_at_once`` bytes of text (one longer text comes alone). Other columns of ``docs`` are never read, so their
     names cannot clash.
     """
     rows = docs.select(
@@ -47,8 +51,7 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work, arrow = make(), to_arrow_schema(schema)
         for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(at, TEXTS_AT_ONCE)
+            for part in _parts(batch, bytes_at_once):
                 ids, columns = part.column(0), list(work(part.column(1).to_pylist()))
                 if len(columns) > len(fields):
                     ids = ids.take(pa.array(columns.pop(0), pa.int64()))
@@ -60,20 +63,31 @@ def map_texts(
     return rows.mapInArrow(run, schema)
 
 
-def stored(rows: DataFrame, label: str) -> DataFrame:
+def _parts(batch: pa.RecordBatch, size: int | None) -> Iterator[pa.RecordBatch]:
+    """A batch of (id, text) cut by ``size`` bytes of text, or else by rows."""
+    if size is None:
+        steps = range(0, batch.num_rows, TEXTS_AT_ONCE)
+    else:
+        ends = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False))
+        steps = np.unique(ends // size, return_index=True)[1].tolist()
+    for start, end in zip(steps, [*steps[1:], batch.num_rows]):
+        yield batch.slice(start, end - start)
+
+
+def stored(rows: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """The rows written once to the shared checkpoint folder and read back.
 
     Cuts the lineage, survives lost executors, and gives later joins true sizes.
     """
-    return StoredTable(rows, label).rows
+    return StoredTable(rows, label, compression).rows
 
 
 class StoredTable:
     """Rows written to a new folder of the shared checkpoint folder, which can be deleted once they are used up."""
 
-    def __init__(self, rows: DataFrame, label: str):
+    def __init__(self, rows: DataFrame, label: str, compression: str = "snappy"):
         self.spark, self.path = rows.sparkSession, fresh_dir(rows.sparkSession, label)
-        rows.write.parquet(self.path)
+        rows.write.parquet(self.path, compression=compression)
         self.rows = self.spark.read.schema(rows.schema).parquet(self.path)
 
     def delete(self) -> None:
