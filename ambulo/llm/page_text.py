@@ -142,7 +142,7 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
     aligned whole, in memory that grows with their lines.
     """
     lines = page_lines(pages, id_column, url_column, html_column)
-    lines = stored(lines.withColumn("row", F.monotonically_increasing_id()), "page-lines")
+    lines = stored(lines.withColumn("row", F.monotonically_increasing_id()), "page-lines", "zstd")
     of = lambda name: F.transform("lines", lambda line: line[name])
     address = F.coalesce("url", F.lit(""))
     keys = lines.where(F.size("lines") > 0).select(
