@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ambulo.functions.text import _col
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 
 
 def parse_int(c: str | Column) -> Column:

@@ -33,13 +33,13 @@ _MIN = r"([0-5]\d)"
 
 ISO_PATTERN = r"(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T]" + _H24 + ":" + _MIN + r"(?::" + _MIN + r"(?:\.(\d)\d*)?)?)?"
 US24_PATTERN = r"(\d{1,2})/(\d{1,2})/(\d{4})(?: " + _H24 + ":" + _MIN + r"(?::" + _MIN + r")?)?"
-US12_PATTERN = r"(\d{1,2})/(\d{1,2})/(\d{4}) " + _H12 + ":" + _MIN + r"(?::" + _MIN + r")? ?([AaPp])[Mm]"
+US12_PATTERN = r"(\d{1,2})/(\d{1,2})/(\d{4}) " + _H12 + ":" + _MIN + r"(?::" + _MIN + r")? ([AaPp])[Mm]"
 COMPACT_PATTERN = r"(\d{4})(\d{2})(\d{2})"
 
 # One anchored alternation of the four forms. Groups: ISO 1-7, US 24-hour
 # 8-13, US 12-hour 14-20, compact 21-23. Groups of the alternatives that did
 # not match are replaced by empty text, so one template serves all forms.
-ANY_PATTERN = "^(?:" + "|".join((ISO_PATTERN, US24_PATTERN, US12_PATTERN, COMPACT_PATTERN)) + ")$"
+ANY_PATTERN = r"\A(?:" + "|".join((ISO_PATTERN, US24_PATTERN, US12_PATTERN, COMPACT_PATTERN)) + r")\z"
 CANONICAL = "$1$10$16$21|$2$8$14$22|$3$9$15$23|$4$11$17|$5$12$18|$6$13$19|$7|$20"
 
 # Names of the accepted forms, as reported by :func:`timestamp_form`.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, OneHotEncoder, StringIndexer, VectorAssembler
@@ -17,7 +17,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ambulo.session import checkpoint_root
+from ambulo.session import checkpoint_root, fresh_dir
 
 
 def held_out(df: DataFrame, id_col: str, fraction_pct: int = 20) -> F.Column:
@@ -28,12 +28,17 @@ def fit_and_score(rows: DataFrame, features: Sequence[str], estimator) -> DataFr
     """Fit on the training rows and score the held-out ones.
 
     The narrow feature rows are checkpointed first: each fitting pass then reads
-    them instead of deriving silver again, and plans stay small.
+    them instead of deriving silver again, and plans stay small. The fitted
+    model is saved and loaded before it scores: one that has just been fitted
+    holds on to the session, which cannot be sent to tasks once the session has
+    observed a metric.
     """
     checkpoint_root(rows.sparkSession)
     rows = rows.checkpoint(eager=True)
     test = held_out(rows, "silver_id")
-    return categorical_pipeline(features, estimator).fit(rows.filter(~test)).transform(rows.filter(test))
+    path = fresh_dir(rows.sparkSession, "fitted-model")
+    categorical_pipeline(features, estimator).fit(rows.filter(~test)).save(path)
+    return PipelineModel.load(path).transform(rows.filter(test))
 
 
 def categorical_pipeline(cols: Sequence[str], estimator) -> Pipeline:

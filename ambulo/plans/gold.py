@@ -190,16 +190,30 @@ def dimension_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+#: The dimension that each of the fact's 13 key columns points to.
+KEY_ROLES = {role: d.name for d in spec.DIMENSIONS for role in d.roles} | dict.fromkeys(spec.DATE_ROLES, "date")
+
+
+def fact_references(members: dict[str, DataFrame], dates: DataFrame) -> dict[str, DataFrame]:
+    """The valid keys of each of the fact's 13 key columns."""
+    references = {role: members[d.name].select(d.key) for d in spec.DIMENSIONS for role in d.roles}
+    return references | {role: dates.select("date_key") for role in spec.DATE_ROLES}
+
+
+def unique_keys() -> dict[str, dict[str, F.Column]]:
+    """The primary and natural key of each dimension, dates included."""
+    keys = {"date": {"primary": F.col("date_key"), "natural": F.col("full_date")}}
+    for d in spec.DIMENSIONS:
+        live = [F.col("is_current")] if d.kind == "current" else []
+        keys[d.name] = {"primary": F.col(d.key), "natural": integrity.natural_key(d.attributes, live)}
+    return keys
+
+
 def fact_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows whose dimension or date keys point at no member."""
     star = _star(spark, folder)
-    refs: dict[str, DataFrame] = {}
-    for d in spec.DIMENSIONS:
-        for role in d.roles:
-            refs[role] = star.members[d.name].select(d.key)
-    for role in spec.DATE_ROLES:
-        refs[role] = star.dates.select("date_key")
-    return integrity.orphan_keys(star.fact, "encounter_key", refs)
+    references = fact_references(star.members, star.dates)
+    return integrity.orphan_keys(star.fact.select("encounter_key", *references).checkpoint(eager=True), "encounter_key", references)
 
 
 def unknown_member_share(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,8 +9,11 @@ inputs ends in the same state as one clean run.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +21,7 @@ from pyspark.sql import types as T
 
 from ambulo import spec
 from ambulo.operators import silver as silver_ops
-from ambulo.operators import state, summary
+from ambulo.operators import integrity, state, summary
 from ambulo.operators import facts as fact_ops
 from ambulo.operators.sequences import number_rows
 from ambulo.plans import gold as gold_plans
@@ -158,22 +161,33 @@ def _next_range(wh: Warehouse, load: int, mark: int, top: int, load_rows: int) -
     return load, upper
 
 
-def _known_hashes(wh: Warehouse, load: int, by_run: bool) -> DataFrame | None:
-    """Fingerprints that silver holds apart from one load's own, with the run they entered from if ``by_run``.
+ATTACHED = "attached"
 
-    They come from the warehouse's other loads and, for bronze history that was
-    published before this warehouse began, from the valid rows up to its mark.
+
+def _known_records(wh: Warehouse, load: int, hashes: DataFrame, by_run: bool) -> DataFrame | None:
+    """Which of the records in ``hashes`` silver holds apart from one load's own, with the run they entered from if ``by_run``.
+
+    They are looked up in the index that the loads keep. Bronze history that was
+    published before this warehouse began enters it once, with its first load.
     """
-    own = wh.own("silver_clean", exclude={"load": load})
-    entered_from = F.col("run_id") if by_run else F.lit(None).cast("string")
-    known = own.select("record_hash", entered_from.alias("run_id")) if own is not None else None
-    logs = wh.attached.get("watermark_log", [])
-    before = state.mark_of(logs[0], spec.SILVER_PIPELINE) if logs and wh.generation("silver") == "0" else 0
-    if before:
-        history = silver_ops.known_hashes_from_bronze(wh.without_withdrawn(wh.read("bronze")), before)
-        history = history.withColumn("run_id", F.lit(None).cast("string"))
-        known = history if known is None else known.unionByName(history)
-    return known
+    index, logs = wh.records("silver_records"), wh.attached.get("watermark_log", [])
+    if logs and wh.generation("silver") == "0" and wh.own("attached_records") is None:
+        before = state.mark_of(logs[0], spec.SILVER_PIPELINE)
+        if before:
+            index.append(silver_ops.valid_fingerprints(silver_ops.rows_after(wh.read("bronze"), 0, before)), ATTACHED, "silver_id")
+        wh.append("attached_records", wh.spark.range(1).select(F.lit(before).cast("bigint").alias("mark")), value=0)
+    found = index.find(hashes)
+    if found is None:
+        return None
+    entered_from = F.when(F.col("load") != ATTACHED, F.col("run_id")) if by_run else F.lit(None).cast("string")
+    others = wh.without_withdrawn(found.filter(F.col("load") != str(load)))
+    return others.select("record_hash", entered_from.alias("run_id")).distinct().checkpoint(eager=True)
+
+
+def _keep_records(wh: Warehouse, table: str, load: object, row_id: str) -> None:
+    """Enter the rows that a load wrote to ``silver_clean`` or ``fact`` into the index of that table's records."""
+    written = wh.spark.read.parquet(f"{wh.path(table)}/load={load}")
+    wh.records("fact_records" if table == "fact" else "silver_records").append(written, str(load), row_id)
 
 
 def run_silver(
@@ -207,7 +221,6 @@ def run_silver(
         counts, batch = (0, 0, 0), first_load(step_id)
         while mark < upper:
             load, last = _next_range(wh, batch, mark, upper, load_rows)
-            known = _known_hashes(wh, load, by_run=twins == "run")
             existing_rejects = wh.own("silver_reject", exclude={"load": load})
             # typed once: rejects, twin winners and clean rows all read this checkpoint
             pending = wh.without_withdrawn(silver_ops.rows_after(bronze, mark, last))
@@ -216,11 +229,13 @@ def run_silver(
             valid = typed.filter(F.col("error_type").isNull())
             if existing_rejects is not None:
                 valid = silver_ops.exclude_rejected(valid, existing_rejects)
+            known = _known_records(wh, load, valid.select("record_hash"), by_run=twins == "run")
             clean = silver_ops.project_clean(silver_ops.drop_known_records(valid, known, twins, mark, batch_size))
             wh.write_partition("silver_reject", rejects, "load", load)
             _maybe_stop(stop_after, "rejects")
             wh.write_partition("silver_clean", clean, "load", load)
             _maybe_stop(stop_after, "clean")
+            _keep_records(wh, "silver_clean", load, "silver_id")
             finished = wh.spark.range(1).select(F.lit(load).cast("bigint").alias("load"), F.lit(last).cast("bigint").alias("upper"))
             wh.append("silver_loads", finished, value=load)
             loaded = (typed.count(), _partition_rows(wh, "silver_clean", load), _partition_rows(wh, "silver_reject", load))
@@ -286,6 +301,7 @@ def withdraw_run(wh: Warehouse, run_id: str) -> DataFrame:
     typed = silver_ops.standardize(copies).checkpoint(eager=True)
     restored = silver_ops.drop_known_records(typed.filter(F.col("error_type").isNull()), None)
     wh.write_partition("silver_clean", silver_ops.project_clean(restored), "load", load)
+    _keep_records(wh, "silver_clean", load, "silver_id")
     wh.append("withdrawals", wh.spark.range(1).select(F.lit(run_id).alias("run_id"), F.lit(load).cast("bigint").alias("load")), value=load)
     _log_step(wh, step_id, run_id, "WITHDRAW_LOAD", "SUCCESS", (removed.count(), _partition_rows(wh, "silver_clean", load), 0))
     return change(removed, "removed").unionByName(change(restored, "restored"))
@@ -294,14 +310,64 @@ def withdraw_run(wh: Warehouse, run_id: str) -> DataFrame:
 # ------------------------------------------------------------------ gold
 
 
-def run_gold(wh: Warehouse, run_id: str, stop_after: str | None = None, full_refresh: bool = False) -> StepResult:
+#: Corrects or adds members and facts of a gold load before they are written.
+Amend = Callable[[gold_plans.Star], gold_plans.Star]
+
+
+class BrokenKeys(ValueError):
+    """New members repeat a key, or new facts point at no member; ``problem`` is ``duplicate_key`` or ``orphan_key``."""
+
+    def __init__(self, problem: str, found: list[str]):
+        super().__init__(f"{problem}: {'; '.join(found)}")
+        self.problem = problem
+
+
+def _new_to_fact(wh: Warehouse, silver: DataFrame, run_id: str) -> DataFrame:
+    """Silver rows that the published fact lacks."""
+    found, published = wh.records("fact_records").find(silver.select("record_hash")), wh.own("gold_published", exclude={"event": run_id})
+    if found is None or published is None:
+        return silver
+    live = wh.without_withdrawn(found.join(published.select(F.col("event").alias("load")), "load", "left_semi"))
+    return fact_ops.new_facts(silver, live.withColumnRenamed("row_id", "encounter_key"))
+
+
+def _check_keys(wh: Warehouse, old: dict[str, DataFrame], run_id: str) -> None:
+    """Refuse what a gold load has written, if new members repeat a key or new facts point at no member."""
+    written = lambda name: wh.spark.read.parquet(f"{wh.path(name)}/load={run_id}")
+    new, keys = {"date": written("date_dim")} | {d.name: written(f"dim_{d.name}") for d in spec.DIMENSIONS}, gold_plans.unique_keys()
+    values = [integrity.unique_values(rows, name, keys[name], added) for members, added in ((old, False), (new, True)) for name, rows in members.items()]
+    values = reduce(DataFrame.unionByName, values).checkpoint(eager=True)
+    members = values.filter("key_kind = 'primary'").select("dimension", F.col("key_value").cast("int").alias("key_value"))
+    repeated, missing = integrity.repeated_values(values), integrity.missing_keys(written("fact"), gold_plans.KEY_ROLES, members)
+    place = lambda *columns: F.concat_ws(" ", *[F.col(c).cast("string") for c in columns]).alias("place")
+    problems = repeated.select(F.lit("duplicate_key").alias("problem"), place("dimension", "key_kind", "key_value")).unionByName(
+        missing.select(F.lit("orphan_key").alias("problem"), place("key_name", "key_value"))
+    )
+    if found := problems.orderBy("problem", "place").limit(20).collect():
+        raise BrokenKeys(found[0]["problem"], [row["place"] for row in found if row["problem"] == found[0]["problem"]])
+
+
+def run_gold(
+    wh: Warehouse,
+    run_id: str,
+    stop_after: str | None = None,
+    full_refresh: bool = False,
+    runs: Sequence[str] | None = None,
+    amend: Amend | None = None,
+) -> StepResult:
     """Publish silver rows not yet in the fact: dates, dimension members, fact, summaries.
 
-    Writes go to partitions named for ``run_id`` (overwritten on replay);
-    dimension members are appended before facts, and a replay computes the
-    same members and keys because it compares with the other partitions only.
-    The last silver load covered is recorded at the very end, so whatever
-    stopped earlier is covered again, under any run id.
+    Everything is written to partitions named for ``run_id`` first, which nobody
+    reads before the load is published. Then the keys of all seven dimensions
+    and the fact's 13 references are checked. If they hold, the runs' summaries
+    are recounted and the load is listed as published, with the last silver load
+    that it covered; else it fails with :class:`BrokenKeys`, the earlier gold
+    stays as it was, and the next load covers the same silver rows again. So
+    does whatever stops earlier, under any run id.
+
+    ``runs`` names the landed loads whose rows are published (default: all);
+    others wait for a later gold load. ``amend`` may correct or add members and
+    facts before they are written.
     """
     spark = wh.spark
     step_id = _next_step_id(wh)
@@ -311,30 +377,41 @@ def run_gold(wh: Warehouse, run_id: str, stop_after: str | None = None, full_ref
             wh.begin_generation("gold", f"r{step_id}-{uuid.uuid4().hex[:8]}")
         load = {"load": run_id}
         published = wh.own("gold_published", exclude={"event": run_id})
-        before = published.agg(F.max("silver_load")).first()[0] if published is not None else 0
-        silver = finished_silver(wh, before)
+        before = published.agg(F.max(F.struct("silver_load", "silver"))).first()[0] if published is not None else None
+        silver = finished_silver(wh, before["silver_load"] if before else 0)
+        if silver is not None and runs is not None:
+            silver = silver.filter(F.col("run_id").isin(*runs))
         last = silver.agg(F.max("load")).first()[0] if silver is not None else None
         counts = (0, 0, 0)
         if last is not None:
-            new_rows = fact_ops.new_facts(silver.drop("load"), wh.own("fact", exclude=load)).checkpoint(eager=True)
+            new_rows = _new_to_fact(wh, silver.drop("load"), run_id).checkpoint(eager=True)
             given = {d.name: wh.read(f"dim_{d.name}", exclude=load) for d in spec.DIMENSIONS}
             given = {name: members.drop("load") for name, members in given.items() if members is not None}
             star = gold_plans.build_star(spark, new_rows, given, materialized=True)
             dates_before = wh.own("date_dim", exclude=load)
-            dates = star.dates if dates_before is None else star.dates.join(dates_before.select("date_key"), "date_key", "left_anti")
-            wh.write_partition("date_dim", dates, "load", run_id)
-            _maybe_stop(stop_after, "dates")
+            if dates_before is not None:
+                star.dates = star.dates.join(dates_before.select("date_key"), "date_key", "left_anti")
             for d in spec.DIMENSIONS:
-                added = star.members[d.name]
                 if d.name in given:
-                    added = added.join(given[d.name].select(d.key), d.key, "left_anti")
-                wh.write_partition(f"dim_{d.name}", added, "load", run_id)
+                    star.members[d.name] = star.members[d.name].join(given[d.name].select(d.key), d.key, "left_anti")
+            if amend:
+                star = amend(star)
+            wh.write_partition("date_dim", star.dates, "load", run_id)
+            _maybe_stop(stop_after, "dates")
+            with ThreadPoolExecutor() as pool:  # small tables: together they take as long as one
+                list(pool.map(lambda d: wh.write_partition(f"dim_{d.name}", star.members[d.name], "load", run_id), spec.DIMENSIONS))
             _maybe_stop(stop_after, "dimensions")
             wh.write_partition("fact", star.fact, "load", run_id)
             _maybe_stop(stop_after, "fact")
-            refresh_summaries(wh, silver.select("run_id").distinct())
+            _check_keys(wh, given if dates_before is None else given | {"date": dates_before.drop("load")}, run_id)
+            _keep_records(wh, "fact", run_id, "encounter_key")
+            rebuilt = before is not None and before["silver"] != wh.generation("silver")
+            refresh_summaries(wh, None if rebuilt else silver.select("run_id").distinct())
             _maybe_stop(stop_after, "summary")
-            wh.append("gold_published", spark.range(1).select(F.lit(last).alias("silver_load")), value=run_id)
+            if runs is not None:  # the same silver loads are covered again, for the runs that wait
+                last = before["silver_load"] if before else 0
+            event = spark.range(1).select(F.lit(last).cast("bigint").alias("silver_load"), F.lit(wh.generation("silver")).alias("silver"))
+            wh.append("gold_published", event, value=run_id)
             counts = (new_rows.count(), spark.read.parquet(f"{wh.path('fact')}/load={run_id}").count(), 0)
         if full_refresh:
             wh.commit_generation("gold")
@@ -349,7 +426,8 @@ def run_gold(wh: Warehouse, run_id: str, stop_after: str | None = None, full_ref
 def refresh_summaries(wh: Warehouse, runs: DataFrame | None = None, load_time: datetime | None = None) -> None:
     """Count the daily summaries of the given runs (all, if None) anew from all their silver rows.
 
-    Only those runs' partitions are replaced.
+    Only those runs' partitions are replaced. With all runs, the summaries of
+    those that silver no longer has rows of are cleared.
     """
     clean = finished_silver(wh)
     if clean is None:
@@ -359,6 +437,10 @@ def refresh_summaries(wh: Warehouse, runs: DataFrame | None = None, load_time: d
     rows = summary.daily_summary(clean, by_run=True).withColumn("load_utc", F.lit(load_time or utc_now()).cast("timestamp_ntz"))
     by_run = rows.withColumn("run", F.col("run_id")).repartition("run")
     by_run.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(wh.path("daily_summary"))
+    if runs is None:
+        left = {row["run_id"] for row in clean.select("run_id").distinct().collect()}
+        for run in {name.split("=", 1)[1] for name in wh.partitions("daily_summary")} - left:
+            replace_run(wh, rows.drop("run_id", "load_utc").limit(0), run, load_time)
 
 
 def replace_run(wh: Warehouse, rows: DataFrame, run_id: str, load_time: datetime | None = None) -> None:

@@ -8,6 +8,7 @@ dimensions), runs the load with its writes, and returns what the load wrote.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,7 +89,8 @@ def silver_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return _clean(wh)
 
 
-def _refreshed_silver(spark: SparkSession, folder: str) -> Warehouse:
+def refreshed_silver(spark: SparkSession, folder: str) -> Warehouse:
+    """A new warehouse over the input tables in ``folder`` with all of bronze in silver."""
     wh = attach(spark, folder)
     loads.run_silver(wh, str(uuid.uuid4()), full_refresh=True)
     return wh
@@ -96,21 +98,21 @@ def _refreshed_silver(spark: SparkSession, folder: str) -> Warehouse:
 
 def gold_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """Publish all of silver into an empty fact against the given dimensions."""
-    wh = _refreshed_silver(spark, folder)
+    wh = refreshed_silver(spark, folder)
     loads.run_gold(wh, str(uuid.uuid4()))
     return _fact(wh)
 
 
 def gold_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Empty gold (keeping only unknown members) and rebuild it from all of silver."""
-    wh = _refreshed_silver(spark, folder)
+    wh = refreshed_silver(spark, folder)
     loads.run_gold(wh, str(uuid.uuid4()), full_refresh=True)
     return _fact(wh)
 
 
 def gold_restart_after_crash(spark: SparkSession, folder: str, stop_after: str = "dimensions") -> DataFrame:
     """A gold load stopped between its writes and rerun; the fact afterwards."""
-    wh = _refreshed_silver(spark, folder)
+    wh = refreshed_silver(spark, folder)
     run_id = str(uuid.uuid4())
     try:
         loads.run_gold(wh, run_id, stop_after=stop_after)
@@ -122,7 +124,7 @@ def gold_restart_after_crash(spark: SparkSession, folder: str, stop_after: str =
 
 def daily_summary_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
     """Per-run daily county summaries of the silver rows each run added."""
-    wh = _refreshed_silver(spark, folder)
+    wh = refreshed_silver(spark, folder)
     loads.refresh_summaries(wh)
     return wh.read("daily_summary").select(*SUMMARY_COLUMNS)
 
@@ -140,7 +142,7 @@ def nightly_warehouse_cycle(spark: SparkSession, folder: str) -> DataFrame:
     Each night lands its files, loads silver and publishes gold. Returns one
     row per fact the nights added, described through the final dimensions.
     """
-    wh = _refreshed_silver(spark, folder)
+    wh = refreshed_silver(spark, folder)
     loads.run_gold(wh, str(uuid.uuid4()))
     deliveries = table(spark, folder, "ems_deliveries")
     nights = {}
@@ -188,8 +190,28 @@ def withdraw_load(spark: SparkSession, folder: str, run_id: str | None = None) -
 
     Without a ``run_id``, the first run of the file loaded most often goes.
     """
-    wh = _refreshed_silver(spark, folder)
+    wh = refreshed_silver(spark, folder)
     loads.run_gold(wh, str(uuid.uuid4()))
     changes = loads.withdraw_run(wh, run_id or most_repeated_run(wh.read("bronze")))
     loads.run_gold(wh, str(uuid.uuid4()))
     return changes
+
+
+def publish_run_by_run(wh: Warehouse, amend: Callable[[int], loads.Amend | None] = lambda attempt: None) -> DataFrame:
+    """Publish silver load after load, in landing order, each attempt also with what earlier ones could not publish.
+
+    ``amend`` may give the function that corrects an attempt's members and facts
+    (see :func:`loads.run_gold`). One row per attempt: its outcome, the problem
+    that stopped it, the facts it added and the size of the fact afterwards.
+    """
+    first_rows = loads.finished_silver(wh).groupBy("run_id").agg(F.min("silver_id").alias("first"))
+    runs, rows, facts = [row["run_id"] for row in first_rows.orderBy("first").collect()], [], 0
+    for attempt, run_id in enumerate(runs, 1):
+        added, problem = 0, None
+        try:
+            added = loads.run_gold(wh, f"publish-{run_id}", runs=runs[:attempt], amend=amend(attempt)).rows_out
+        except loads.BrokenKeys as error:
+            problem = error.problem
+        facts += added
+        rows.append((attempt, run_id, "FAILED" if problem else "SUCCESS", problem, added, facts))
+    return wh.spark.createDataFrame(rows, "attempt int, run_id string, status string, problem string, facts_added long, fact_rows long")

@@ -24,7 +24,7 @@ _MIN = r"([0-5]\d)"
 _FORMS = {
     "iso": (r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T]" + _H24 + ":" + _MIN + r"(?::" + _MIN + r"(?:\.(\d)\d*)?)?)?$", ["y", "mo", "d", "h", "mi", "sec", "f"]),
     "us24": (r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: " + _H24 + ":" + _MIN + r"(?::" + _MIN + r")?)?$", ["mo", "d", "y", "h", "mi", "sec"]),
-    "us12": (r"^(\d{1,2})/(\d{1,2})/(\d{4}) " + _H12 + ":" + _MIN + r"(?::" + _MIN + r")? ?([AaPp])[Mm]$", ["mo", "d", "y", "h", "mi", "sec", "ap"]),
+    "us12": (r"^(\d{1,2})/(\d{1,2})/(\d{4}) " + _H12 + ":" + _MIN + r"(?::" + _MIN + r")? ([AaPp])[Mm]$", ["mo", "d", "y", "h", "mi", "sec", "ap"]),
     "compact": (r"^(\d{4})(\d{2})(\d{2})$", ["y", "mo", "d"]),
 }
 

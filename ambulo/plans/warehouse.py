@@ -10,6 +10,8 @@ the same partitions with the same content.
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -17,23 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
-def folder_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists in whatever store it names."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
-def _children(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
-
+from ambulo.plans.files import child_folders, folder_exists, written_folders
+from ambulo.plans.record_index import RecordIndex
 
 # Tables whose rows belong to the load that landed them, and go when it is withdrawn.
 ROWS_OF_RUNS = ("silver_clean", "silver_reject", "fact", "daily_summary")
@@ -46,10 +33,16 @@ LAYERS = {
     "daily_summary": "gold",
     "silver_ranges": "silver",
     "silver_loads": "silver",
+    "silver_records": "silver",
+    "attached_records": "silver",
     "gold_published": "gold",
+    "fact_records": "gold",
     **{f"dim_{n}": "gold" for n in ("county", "complaint", "symptom", "provider", "disposition", "destination_type")},
 }
 
+# Tables whose partitions, named for a gold load, are read once that load is published.
+PUBLISHED = tuple(name for name in LAYERS if name in ("fact", "date_dim") or name.startswith("dim_"))
+
 
 @dataclass
 class Warehouse:
@@ -60,6 +53,9 @@ class Warehouse:
     generation and then appends a pointer event, so nothing is deleted and a
     refresh stopped half-way leaves the previous generation in place. Attached
     sources of a refreshed layer are no longer read.
+
+    ``buckets`` is the number of buckets of new record indexes (see
+    :class:`RecordIndex`); by default, the session's shuffle partitions.
     """
 
     spark: SparkSession
@@ -67,16 +63,13 @@ class Warehouse:
     attached: dict[str, list[DataFrame]] = field(default_factory=dict)
     pending: dict[str, str] = field(default_factory=dict)
     schemas: dict[str, T.StructType] = field(default_factory=dict)
+    buckets: int | None = None
 
     def generation(self, layer: str) -> str:
         if layer in self.pending:
             return self.pending[layer]
-        p = f"{self.root.rstrip('/')}/generations"
-        if not folder_exists(self.spark, p) or not _children(self.spark, p):
-            return "0"
-        log = self.spark.read.parquet(p).filter(F.col("layer") == F.lit(layer))
-        row = log.agg(F.max_by("gen", "seq")).first()
-        return row[0] if row is not None and row[0] is not None else "0"
+        events = [name.split(".") for name in written_folders(self.spark, f"{self.root.rstrip('/')}/generations")]
+        return max(((int(moment), gen) for of, moment, gen in events if of == layer), default=(0, "0"))[1]
 
     def begin_generation(self, layer: str, gen: str) -> None:
         """Direct writes and reads of ``layer`` to a new generation until it is committed."""
@@ -84,12 +77,8 @@ class Warehouse:
 
     def commit_generation(self, layer: str) -> None:
         gen = self.pending.pop(layer)
-        import time
-
-        row = self.spark.range(1).select(
-            F.lit(layer).alias("layer"), F.lit(gen).alias("gen"), F.lit(time.time_ns()).cast("bigint").alias("seq")
-        )
-        row.coalesce(1).write.mode("overwrite").parquet(f"{self.root.rstrip('/')}/generations/event={layer}-{gen}")
+        event = self.spark.range(1).select(F.lit(layer).alias("layer"), F.lit(gen).alias("generation"))
+        event.coalesce(1).write.mode("overwrite").parquet(f"{self.root.rstrip('/')}/generations/{layer}.{time.time_ns()}.{gen}")
 
     def path(self, name: str) -> str:
         layer = LAYERS.get(name)
@@ -113,7 +102,10 @@ class Warehouse:
         if not folder_exists(self.spark, p):
             return None
         left_out = {f"{col}={value}" for col, value in (exclude or {}).items()}
-        parts = [c for c in _children(self.spark, p) if c not in left_out]
+        parts = [c for c in child_folders(self.spark, p) if c not in left_out]
+        if name in PUBLISHED:
+            published = {c.split("=", 1)[1] for c in written_folders(self.spark, self.path("gold_published"))}
+            parts = [c for c in parts if c.split("=", 1)[1] in published]
         if not parts:
             return None
         folders = [f"{p}/{c}" for c in parts]
@@ -140,6 +132,10 @@ class Warehouse:
             out = out.unionByName(f, allowMissingColumns=True)
         return out
 
+    def records(self, name: str) -> RecordIndex:
+        """The index of the records that a table holds (``silver_records`` or ``fact_records``)."""
+        return RecordIndex(self.spark, self.path(name), self.buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+
     def write_partition(self, name: str, df: DataFrame, column: str, value: object, files: int | None = None) -> None:
         """Replace one partition ``column=value`` of a table (an empty ``df`` clears it)."""
         out = df.drop(column) if column in df.columns else df
@@ -149,13 +145,11 @@ class Warehouse:
 
     def append(self, name: str, df: DataFrame, column: str = "event", value: object | None = None) -> None:
         """Append event rows as a new partition of their own."""
-        import uuid
-
         tag = value if value is not None else uuid.uuid4().hex
         df.coalesce(1).write.mode("overwrite").parquet(f"{self.path(name)}/{column}={tag}")
 
     def partitions(self, name: str) -> list[str]:
-        return _children(self.spark, self.path(name))
+        return child_folders(self.spark, self.path(name))
 
 
 def events(spark: SparkSession, rows: Sequence[dict], schema: T.StructType) -> DataFrame:

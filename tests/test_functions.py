@@ -59,3 +59,11 @@ def test_unicode_upper_and_spaces(spark):
     row = df.select(F.trim("a").alias("a"), F.upper("b").alias("b")).first()
     assert row["a"] == " x"
     assert row["b"] == "STRASSE"
+
+
+def test_near_misses_are_refused(spark):
+    times = ["1/5/2024 1:05PM", "2024-01-05\n", "20240105\n", "1/5/2024 1:05 PM\n", "1/5/2024 1:05 PM"]
+    rows = spark.createDataFrame([(x,) for x in times], "v string")
+    assert [r[0] is None for r in rows.select(parse_timestamp("v")).collect()] == [True, True, True, True, False]
+    numbers = spark.createDataFrame([("5\n",), ("5",)], "v string")
+    assert [r[0] for r in numbers.select(parse_int("v")).collect()] == [None, 5]

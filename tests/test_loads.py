@@ -1,9 +1,14 @@
 """Restartable loads: a crash between writes followed by a rerun ends like one clean run."""
 
+from dataclasses import replace
+
+import pytest
 from pyspark.sql import functions as F
 
 from ambulo import spec
+from ambulo.operators import silver as silver_ops
 from ambulo.plans import loads
+from ambulo.plans.record_index import RecordIndex
 from ambulo.plans.warehouse import Warehouse
 from ambulo.session import fresh_dir
 from ambulo.streaming.jobs import silver_stream
@@ -214,3 +219,70 @@ def test_gold_full_refresh_is_repeatable(spark):
     assert first == second and len(first) > 12
     assert runs_with_summary == {"run-1", "run-2"}
     assert {r["county_name"] for r in wh.read("dim_county").collect()} == {"UNKNOWN", "Lake", "Hill"}
+
+
+def test_gold_between_two_batches_of_one_file_loses_no_line(spark):
+    rows = golden_bronze(spark)
+    wh = _wh(spark, rows.unionByName(rows.withColumns({"bronze_id": F.col("bronze_id") + 18, "source_row_num": F.col("source_row_num") + 18})))
+    loads.run_silver(wh, "s1", upper=3)
+    loads.run_gold(wh, "g1")
+    loads.run_silver(wh, "s2")
+    loads.run_gold(wh, "g2")
+    assert {r[0] for r in wh.own("fact").select("encounter_key").collect()} == {r[0] for r in loads.finished_silver(wh).select("silver_id").collect()}
+    assert wh.own("fact").count() == wh.read("daily_summary").agg(F.sum("total_incidents")).first()[0] == 24
+
+
+def test_gold_with_broken_keys_is_not_published(spark):
+    wh = _wh(spark, golden_bronze(spark))
+    loads.run_silver(wh, "s1")
+
+    def second_unknown(star):  # made-up members and facts that break a key
+        twin = star.members["county"].limit(1).selectExpr("77 county_key", "'unknown' county_name", "0 unknown_flag")
+        return replace(star, members=star.members | {"county": star.members["county"].unionByName(twin)})
+
+    def orphan(star):
+        return replace(star, fact=star.fact.withColumn("symptom_key", F.when(F.col("encounter_key") == 1, 999).otherwise(F.col("symptom_key"))))
+
+    tables = ("fact", "date_dim", "daily_summary", *[f"dim_{d.name}" for d in spec.DIMENSIONS])
+    for run_id, amend, problem in (("g1", second_unknown, "duplicate_key"), ("g2", orphan, "orphan_key")):
+        with pytest.raises(loads.BrokenKeys) as failed:
+            loads.run_gold(wh, run_id, amend=amend)
+        assert failed.value.problem == problem
+        assert wh.read("step_log").filter(F.col("run_id") == run_id).agg(F.max_by("status", "event_utc")).first()[0] == "FAILED"
+        assert all(wh.read(name) is None for name in tables)
+    loads.run_gold(wh, "g3")
+    wh.attached["bronze"].append(_changed(spark, "run-2", 101, **NEW_VALUES))
+    before = {name: wh.read(name).count() for name in tables}
+    loads.run_silver(wh, "s2")
+    with pytest.raises(loads.BrokenKeys):
+        loads.run_gold(wh, "g4", amend=second_unknown)
+    assert {name: wh.read(name).count() for name in tables} == before
+    assert loads.run_gold(wh, "g5").rows_out == wh.own("fact").count() - before["fact"] > 0
+
+
+def test_records_are_found_without_moving_the_history(spark):
+    index = RecordIndex(spark, fresh_dir(spark, "records"), buckets=5)
+    rows = silver_ops.add_record_hash(golden_bronze(spark)).withColumnRenamed("bronze_id", "silver_id")
+    assert index.find(rows) is None
+    index.append(rows, "first", "silver_id")
+    again = RecordIndex(spark, index.path, buckets=99)
+    again.append(rows.withColumn("run_id", F.lit("run-2")), "second", "silver_id")
+    wanted = rows.filter("silver_id <= 2").select("record_hash")
+    found = again.find(wanted)
+    hashes = {r[0] for r in wanted.collect()}
+    want = {(r.record_hash, run, r.silver_id, load) for r in rows.collect() if r.record_hash in hashes for run, load in ((r.run_id, "first"), ("run-2", "second"))}
+    assert {tuple(r) for r in found.collect()} == want
+    plan = again.find(wanted)._jdf.queryExecution().executedPlan().toString()
+    history = plan[: plan.index("Exchange")]  # the first branch of the join
+    assert "Bucketed: true" in history or "SelectedBucketsCount: 5 out of 5" in history
+
+
+def test_emptied_run_loses_its_summary(spark):
+    first = golden_bronze(spark, "run-1", 101)
+    wh = _wh(spark, first)
+    loads.run_silver(wh, "s1")
+    loads.run_gold(wh, "g1")
+    wh.attached["bronze"].append(golden_bronze(spark, "run-0", 1))  # the same records, landed earlier
+    loads.run_silver(wh, "s2", full_refresh=True)
+    loads.run_gold(wh, "g2")
+    assert {r[0] for r in wh.read("daily_summary").select("run_id").distinct().collect()} == {"run-0"}

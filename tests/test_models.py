@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import functions as F
 
 from ambulo.operators import reports
+from ambulo.operators.bronze import count_loaded
 from ambulo.plans import models
 from ambulo.plans.inputs import silver
 
@@ -18,6 +19,12 @@ def test_classifier_beats_chance_on_held_out_rows(spark, medium):
     assert wins / (len(pos) * len(neg)) > 0.7
 
 
+def test_models_score_after_a_metric_was_observed(spark, small):
+    counted, observed = count_loaded(spark.range(5))
+    assert counted.count() == observed.get["rows"] == 5
+    assert models.naloxone_use_classifier(spark, small).count() > 0
+
+
 def test_regression_beats_the_mean_on_held_out_rows(spark, medium):
     scored = models.transport_time_regression(spark, medium)
     mean = scored.agg(F.avg("actual_mins")).first()[0]
