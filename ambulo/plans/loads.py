@@ -25,6 +25,7 @@ from ambulo.operators import integrity, state, summary
 from ambulo.operators import facts as fact_ops
 from ambulo.operators.sequences import number_rows
 from ambulo.plans import gold as gold_plans
+from ambulo.plans.files import written_folders
 from ambulo.plans.warehouse import Warehouse, events
 from ambulo.sources import landing
 from ambulo.sources.tables import SCHEMAS
@@ -65,16 +66,20 @@ def ingest(wh: Warehouse, lines: DataFrame, ingest_id: str | None = None, load_t
     different folders may share a name); ``run_files`` keeps each run's path. A
     file with any over-wide value lands nothing and its run is audited FAILED.
     Accepted lines get bronze ids after the current maximum, in (file, line)
-    order. Returns the landed rows.
+    order; where the lines tell when their file ``arrived``, in that order first.
+    Returns the landed rows. An ingest that is repeated under its id after it
+    has finished lands nothing more.
     """
-    spark = wh.spark
+    if ingest_id and f"event={ingest_id}-end" in written_folders(wh.spark, wh.path("run_audit_log")):
+        return wh.spark.read.parquet(f"{wh.path('bronze')}/ingest={ingest_id}")
     ingest_id = ingest_id or uuid.uuid4().hex
     load_time = load_time or utc_now()
     if "path" not in lines.columns:
         lines = lines.withColumn("path", F.col("file_name"))
     parsed = landing.parse_lines(lines, file_cols=("path", "file_name"))
     bad = landing.width_violations(parsed, file_cols=("path",)).select("path").distinct()
-    files = lines.select("path", "file_name").distinct().withColumn("run_id", guid_of(ingest_id, "path"))
+    arrived = [c for c in ("arrived",) if c in lines.columns]
+    files = lines.select("path", "file_name", *arrived).distinct().withColumn("run_id", guid_of(ingest_id, "path"))
     files = files.join(bad.withColumn("refused", F.lit(True)), "path", "left").checkpoint(eager=True)
     wh.append("run_files", files.select("run_id", "path"), value=ingest_id)
     started = files.select(
@@ -82,10 +87,10 @@ def ingest(wh: Warehouse, lines: DataFrame, ingest_id: str | None = None, load_t
         F.lit(None).cast("bigint").alias("rows_bronze"), F.lit(None).cast("string").alias("error_message"),
     )
     wh.append("run_audit_log", started, value=f"{ingest_id}-start")
-    accepted = parsed.join(files.filter(F.col("refused").isNull()).select("path", "run_id"), "path")
-    current = wh.read("bronze")
+    accepted = parsed.join(files.filter(F.col("refused").isNull()).select("path", "run_id", *arrived), "path")
+    current = wh.read("bronze", exclude={"ingest": ingest_id})
     top = state.high_water_mark(current).first()[0] if current is not None else 0
-    numbered = number_rows(accepted, ["file_name", "path", "source_row_num"], "bronze_id", start=int(top))
+    numbered = number_rows(accepted, [*arrived, "file_name", "path", "source_row_num"], "bronze_id", start=int(top))
     landed = numbered.select(
         "bronze_id", "run_id", "file_name", F.lit(load_time).cast("timestamp_ntz").alias("load_utc"), "source_row_num", *spec.RAW_COLUMNS
     )
