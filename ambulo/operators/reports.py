@@ -345,3 +345,26 @@ def peak_in_progress(clean: DataFrame, start: str, ends: Sequence[str]) -> DataF
     return open_now.join(best, [COUNTY_GROUP, "day", "encounters"]).groupBy(COUNTY_GROUP, "day", "encounters").agg(F.min("at").alias("at")).select(
         F.col(COUNTY_GROUP).alias("county"), F.col("day").alias("notified_date"), F.col("encounters").alias("peak_encounters"), F.col("at").alias("peak_at")
     )
+
+
+def monthly_revisions(clean: DataFrame, loads: DataFrame) -> DataFrame:
+    """How each month's incident total grew load after load.
+
+    ``loads`` holds ``run_id`` and ``min_bronze_id`` of every landed load. A month
+    has a row for each load from the first that brought one of its incidents,
+    also for later ones that brought none. Windows run over loads and over
+    (month, load), never over incidents.
+    """
+    number = F.row_number().over(Window.orderBy("min_bronze_id")).alias("load_number")
+    numbered = loads.select("run_id", number)
+    added = clean.groupBy(F.trunc("incident_date", "month").alias("incident_month"), "run_id").agg(F.count(F.lit(1)).alias("incidents_added"))
+    added = added.join(numbered, "run_id").drop("run_id")
+    last = numbered.agg(F.max("load_number")).scalar()
+    months = added.groupBy("incident_month").agg(F.min("load_number").alias("first"), F.sum("incidents_added").alias("total"))
+    every = months.select("incident_month", "total", F.explode(F.sequence("first", last)).alias("load_number"))
+    filled = every.join(added, ["incident_month", "load_number"], "left").fillna(0, ["incidents_added"])
+    known = F.sum("incidents_added").over(Window.partitionBy("incident_month").orderBy("load_number"))
+    return filled.withColumn("incidents_known", known).join(numbered, "load_number").select(
+        "incident_month", "run_id", "load_number", "incidents_added", "incidents_known",
+        (F.col("incidents_known") / F.col("total")).alias("share_of_latest"),
+    )

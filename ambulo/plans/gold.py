@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ambulo import spec
+from ambulo.functions.dates import date_from_key
 from ambulo.operators import dimensions as dims
 from ambulo.operators import facts as fact_ops
 from ambulo.operators import integrity
@@ -236,44 +239,72 @@ def unknown_member_share(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def star_response_report(spark: SparkSession, folder: str, by: str = "county_name") -> DataFrame:
-    """Response and transport times and flag counts by a dimension attribute or a date role.
+def role_attributes() -> dict[str, tuple[str, str, str]]:
+    """For each role a report can group by: the fact's key column, its dimension, and the attribute (dates: the day)."""
+    roles = {}
+    for d in spec.DIMENSIONS:
+        for key, sources in d.roles.items():
+            names = sources if d.kind == "shared" or d.name == "destination_type" else d.attributes
+            roles |= {name: (key, d.name, attribute) for name, attribute in zip(names, d.attributes)}
+    return roles | {key.removesuffix("_key"): (key, "date", "") for key in spec.DATE_ROLES}
+
 
-    ``by`` is an attribute of one of the dimensions (e.g. ``county_name``,
-    ``provider_type_service_level``) or a date role key (e.g.
-    ``incident_date_key``), reported as the date.
+def report_by_role(star: Star, roles: Sequence[str], ignore_case: bool = True) -> DataFrame:
+    """Response and transport times and flag counts for every value of the given roles (see :func:`role_attributes`).
+
+    Facts are summed up by key within each task, so names are looked up for the
+    few keys and not for the facts, and the unknown member gives UNKNOWN.
     """
-    star = _star(spark, folder)
-    fact = star.fact
-    if by in spec.DATE_ROLES:
-        group = dims_date_label(by)
-        grouped = fact.withColumn("group_value", group)
-    else:
-        owner = next(d for d in spec.DIMENSIONS if by in d.attributes)
-        role = next(iter(owner.roles))
-        members = star.members[owner.name]
-        if owner.kind == "current":
-            members = members.filter(F.col("is_current"))
-        lookup = members.select(F.col(owner.key).alias(role), F.col(by).cast("string").alias("group_value"))
-        grouped = fact.join(lookup, role, "left")
-    return grouped.groupBy("group_value").agg(
-        F.count(F.lit(1)).alias("encounters"),
-        F.avg("provider_to_scene_mins").alias("avg_scene_mins"),
-        F.avg("provider_to_destination_mins").alias("avg_destination_mins"),
-        F.count_if(F.col("injury_flg") == "Y").alias("injuries"),
-        F.count_if(F.col("naloxone_given_flg") == "Y").alias("naloxone"),
+    found = {role: role_attributes()[role] for role in roles}
+    keys = {key: name for key, name, _ in found.values()}
+    minutes = {"scene": "provider_to_scene_mins", "destination": "provider_to_destination_mins"}
+    stacked = star.fact.select(
+        F.explode(F.array(*[F.struct(F.lit(k).alias("key_column"), F.col(k).cast("int").alias("key")) for k in keys])).alias("k"),
+        *[F.col(c).cast("bigint").alias(name) for name, c in minutes.items()], "injury_flg", "naloxone_given_flg",
+    )
+    sums = [F.count(F.lit(1)).alias("encounters"), *[f(name).alias(f"{name}_{f.__name__}") for name in minutes for f in (F.sum, F.count)]]
+    flags = [F.count_if(F.col(c) == "Y").alias(name) for name, c in (("injuries", "injury_flg"), ("naloxone", "naloxone_given_flg"))]
+    by_key = stacked.groupBy("k.key_column", "k.key").agg(*sums, *flags)
+
+    def named(name: str) -> DataFrame:
+        """The roles and values that a dimension's keys stand for."""
+        own = [(role, key, attribute) for role, (key, of, attribute) in found.items() if of == name]
+        text = lambda attribute: F.upper(attribute) if ignore_case else F.col(attribute)
+        values = [F.struct(F.lit(key).alias("key_column"), F.lit(role).alias("role"), text(attribute).alias("value")) for role, key, attribute in own]
+        return star.members[name].select(F.col(spec.DIMENSION_BY_NAME[name].key).alias("key"), F.explode(F.array(*values)).alias("v")).select("key", "v.*")
+
+    parts = []
+    if names := [named(name) for name in dict.fromkeys(keys.values()) if name != "date"]:
+        parts.append(by_key.join(reduce(DataFrame.unionByName, names), ["key_column", "key"]))
+    if days := [F.lit(x) for role, (key, name, _) in found.items() if name == "date" for x in (key, role)]:
+        role = F.try_element_at(F.create_map(*days), F.col("key_column"))
+        parts.append(by_key.withColumns({"role": role, "value": date_from_key("key").cast("string")}).filter("role is not null"))
+    mean = lambda name: F.try_divide(F.sum(f"{name}_sum").cast("double"), F.sum(f"{name}_count")).alias(f"avg_{name}_mins")
+    return reduce(DataFrame.unionByName, parts).groupBy("role", "value").agg(
+        F.sum("encounters").alias("encounters"), *map(mean, minutes), F.sum("injuries").alias("injuries"), F.sum("naloxone").alias("naloxone")
     )
 
 
-def dims_date_label(role: str):
-    from ambulo.functions.dates import date_from_key
+def star_report_all_roles(spark: SparkSession, folder: str) -> DataFrame:
+    """Response times and flag counts for every value of every role, the two dispositions apart."""
+    star = _star(spark, folder)
+    return report_by_role(replace(star, fact=star.fact.checkpoint(eager=True)), list(role_attributes()))
+
+
+def star_response_report(spark: SparkSession, folder: str, by: str = "county_name") -> DataFrame:
+    """Response and transport times and flag counts by a dimension attribute or a date role.
 
-    return date_from_key(F.col(role)).cast("string")
+    ``by`` is one of :func:`role_attributes`, for example ``county_name``,
+    ``disposition_hospital`` or ``incident_date``, or else the name of an
+    attribute or date key, which stands for its first role.
+    """
+    roles = role_attributes()
+    by = by if by in roles else next(role for role, (key, _, attribute) in roles.items() if by in (key, attribute))
+    return report_by_role(_star(spark, folder), [by], ignore_case=False).drop("role").withColumnRenamed("value", "group_value")
 
 
 def summary_fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Daily summary totals (summed over runs) against fact counts per date and county group."""
-    from ambulo.functions.dates import date_from_key
     from ambulo.operators import summary
 
     clean = silver(spark, folder)

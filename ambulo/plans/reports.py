@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ambulo.operators import reports as rep
-from ambulo.operators import summary
-from ambulo.plans.inputs import incidents, silver
+from ambulo.operators import state, summary
+from ambulo.plans.inputs import bronze, incidents, silver
 from ambulo.plans.silver_sql import SILVER_SQL, spark_upper
 
 
@@ -95,6 +95,11 @@ def county_incident_bursts(spark: SparkSession, folder: str) -> DataFrame:
     return rep.incident_bursts(incidents(spark, folder), 30)
 
 
+def monthly_total_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """How each month's incident total grew load after load, to tell when it is complete enough to publish."""
+    return rep.monthly_revisions(incidents(spark, folder), state.bronze_runs(bronze(spark, folder)))
+
+
 # DuckDB statements of what some of these jobs return, over the input tables
 # registered as views under their names.
 DAILY_COUNTY_SUMMARY_SQL = f"""
@@ -238,3 +243,16 @@ def peak_encounters_in_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Per county and day, the most encounters in progress at once: how many units must be on duty."""
     milestones = ("unit_arrived_on_scene_dttm", "unit_arrived_to_patient_dttm", "unit_left_scene_dttm", "patient_arrived_destination_dttm")
     return rep.peak_in_progress(silver(spark, folder), "unit_notified_by_dispatch_dttm", milestones)
+
+MONTHLY_TOTAL_REVISIONS_SQL = f"""
+WITH {SILVER_SQL},
+runs AS (SELECT run_id, CAST(row_number() OVER (ORDER BY min(bronze_id)) AS INTEGER) AS load_number FROM ems_raw GROUP BY run_id),
+added AS (SELECT CAST(date_trunc('month', incident_date) AS DATE) AS incident_month, run_id, count(*) AS n FROM silver GROUP BY ALL),
+firsts AS (SELECT incident_month, min(load_number) AS first, sum(n) AS total FROM added JOIN runs USING (run_id) GROUP BY 1),
+every AS (SELECT incident_month, run_id, load_number, CAST(coalesce(n, 0) AS BIGINT) AS n, total
+          FROM firsts JOIN runs ON load_number >= first LEFT JOIN added USING (incident_month, run_id))
+SELECT incident_month, run_id, load_number, n AS incidents_added,
+       CAST(sum(n) OVER (PARTITION BY incident_month ORDER BY load_number) AS BIGINT) AS incidents_known,
+       CAST(sum(n) OVER (PARTITION BY incident_month ORDER BY load_number) AS DOUBLE) / total AS share_of_latest
+FROM every
+"""

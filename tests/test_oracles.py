@@ -52,6 +52,7 @@ CASES = [
     (gold.disposition_dimension_shared, gold.DISPOSITION_DIMENSION_SHARED_SQL),
     (reports.provider_response_ranking, reports.PROVIDER_RESPONSE_RANKING_SQL),
     (quality.redelivered_files, quality.REDELIVERED_FILES_SQL),
+    (reports.monthly_total_revisions, reports.MONTHLY_TOTAL_REVISIONS_SQL),
     (reports.response_time_sla_by_county, reports.RESPONSE_TIME_SLA_BY_COUNTY_SQL),
 ]
 
