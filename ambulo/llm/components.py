@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from ambulo.llm.rows import stored
 
 
+def _lowest(links: DataFrame) -> DataFrame:
+    """The lowest neighbour of each node, stored so that the links of a node with many meet it in many tasks."""
+    return stored(links.groupBy("a").agg(F.min("b").alias("low")), "lowest-neighbours")
+
+
 def _hang(links: DataFrame, every: DataFrame) -> DataFrame:
     """Hang each larger neighbour of a node on the smallest node in reach of one link."""
-    lowest = every.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+    lowest = _lowest(every).select("a", F.least("a", "low").alias("low"))
     return links.join(lowest, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
 
 
@@ -34,7 +39,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = state
         both = links.union(links.select("b", "a"))
         larger = _hang(both.where("b > a"), both)
-        lowest = larger.groupBy("a").agg(F.min("b").alias("low"))
+        larger = stored(larger, "larger-links")
+        lowest = _lowest(larger)
         smaller = larger.join(lowest, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         links = smaller.union(lowest).distinct()
     return links.union(links.select("b", "b")).distinct().toDF("node", "component")

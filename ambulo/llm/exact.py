@@ -13,17 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ambulo.llm.rows import stored
+from ambulo.plans.files import child_folders
 
 
 class DigestIndex:
-    """Digests of the texts kept so far, at ``path`` in a shared store.
+    """Digests of the texts kept so far, below ``path`` in a shared store.
 
-    ``buckets`` is fixed when the index is created; choose it so that a bucket
-    of the index at its planned size fits a task.
+    ``buckets`` is fixed when the index is created (by default, the session's
+    shuffle partitions); choose it so that a bucket of the index at its planned
+    size fits a task.
     """
 
-    def __init__(self, spark: SparkSession, path: str, id_type: str = "bigint", buckets: int = 64):
-        self.spark, self.buckets = spark, buckets
+    def __init__(self, spark: SparkSession, path: str, id_type: str = "bigint", buckets: int | None = None):
+        begun = [int(name.split("=")[1]) for name in child_folders(spark, path)]
+        buckets = next(iter(begun), buckets) or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.spark, self.buckets, path = spark, buckets, f"{path}/buckets={buckets}"
         self.table = f"digest_index_{hashlib.md5(path.encode()).hexdigest()}"
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.table} (digest BINARY, keep_id {id_type}, batch STRING) USING parquet "
@@ -70,6 +74,7 @@ def deduplicate(
     decided = found.join(index.entries(), "digest").select(
         "digest", "group_size", "keep_id", F.when(F.col("batch") == batch, F.col("row")).alias("keep_row")
     )
+    decided = stored(decided, "decided-digests")  # in no order of its own, so that a text held by many rows meets it in many tasks
     return rows.join(decided, "digest").select(
         "doc_id",
         "keep_id",

@@ -442,3 +442,33 @@ def test_held_out_accuracy(spark, data_dir, label, score):
     rows = scored.join(answers_known, "doc_id").select(score, "label").collect()
     high, low = [r[0] for r in rows if r[1]], [r[0] for r in rows if not r[1]]
     assert np.mean([(a > b) + 0.5 * (a == b) for a in high for b in low]) > 0.85
+
+
+def test_digest_index_keeps_its_buckets(spark, docs):
+    path = fresh_dir(spark, "index")
+    first = exact.deduplicate(docs, exact.DigestIndex(spark, path, buckets=3), "first")
+    assert first.where("kept").count() == first.select("digest").distinct().count()
+    again = exact.DigestIndex(spark, path, buckets=7)
+    assert again.buckets == 3 and exact.deduplicate(docs, again, "second").where("kept").count() == 0
+
+
+def test_copies_of_one_text_are_dealt_to_many_tasks(spark):
+    """Half of all rows share one text; with skewed joins split early, no task gets them all."""
+    texts = spark.range(40_000).selectExpr("id doc_id", "if(id % 2 = 0, 'same', concat('text ', id)) text")
+    settings = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.files.maxPartitionBytes": "64k",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        found = exact.deduplicate(texts.repartition(16), exact.DigestIndex(spark, fresh_dir(spark, "index")), "all")
+        dealt = found.where("group_size = 20000").select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(row["count"] for row in dealt) == 20_000 and max(row["count"] for row in dealt) < 10_000
