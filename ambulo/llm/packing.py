@@ -34,7 +34,7 @@ LARGE_PART = 8
 #: Groups into which large lengths are rounded.
 SIZE_GROUPS = 32
 #: Bytes of text encoded at once: each distinct word in them is encoded once.
-BYTES_AT_ONCE = 8 << 20
+BYTES_AT_ONCE = 4 << 20
 
 
 class WordEncoder:

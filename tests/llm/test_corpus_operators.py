@@ -453,8 +453,8 @@ def test_digest_index_keeps_its_buckets(spark, docs):
 
 
 def test_copies_of_one_text_are_dealt_to_many_tasks(spark):
-    """Half of all rows share one text; with skewed joins split early, no task gets them all."""
-    texts = spark.range(40_000).selectExpr("id doc_id", "if(id % 2 = 0, 'same', concat('text ', id)) text")
+    """Most rows share one text; with skewed joins split early, no task gets them all."""
+    texts = spark.range(40_000).selectExpr("xxhash64(id) doc_id", "if(id % 4 > 0, 'same', concat('text ', id)) text")
     settings = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
@@ -467,8 +467,8 @@ def test_copies_of_one_text_are_dealt_to_many_tasks(spark):
         spark.conf.set(name, value)
     try:
         found = exact.deduplicate(texts.repartition(16), exact.DigestIndex(spark, fresh_dir(spark, "index")), "all")
-        dealt = found.where("group_size = 20000").select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+        dealt = Counter(row["task"] for row in found.withColumn("task", F.spark_partition_id()).collect() if row["group_size"] == 30_000)
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
-    assert sum(row["count"] for row in dealt) == 20_000 and max(row["count"] for row in dealt) < 10_000
+    assert dealt.total() == 30_000 and max(dealt.values()) < 10_000
