@@ -18,12 +18,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from ambulo import spec
 from ambulo.operators import silver as silver_ops
 from ambulo.operators import integrity, state, summary
 from ambulo.operators import facts as fact_ops
-from ambulo.operators.sequences import number_rows
 from ambulo.plans import gold as gold_plans
 from ambulo.plans.files import written_folders
 from ambulo.plans.warehouse import Warehouse, events
@@ -76,23 +76,25 @@ def ingest(wh: Warehouse, lines: DataFrame, ingest_id: str | None = None, load_t
     load_time = load_time or utc_now()
     if "path" not in lines.columns:
         lines = lines.withColumn("path", F.col("file_name"))
-    parsed = landing.parse_lines(lines, file_cols=("path", "file_name"))
-    bad = landing.width_violations(parsed, file_cols=("path",)).select("path").distinct()
     arrived = [c for c in ("arrived",) if c in lines.columns]
-    files = lines.select("path", "file_name", *arrived).distinct().withColumn("run_id", guid_of(ingest_id, "path"))
-    files = files.join(bad.withColumn("refused", F.lit(True)), "path", "left").checkpoint(eager=True)
-    wh.append("run_files", files.select("run_id", "path"), value=ingest_id)
+    parsed = landing.parse_lines(lines, file_cols=("path", "file_name", *arrived))
+    current = wh.read("bronze", exclude={"ingest": ingest_id})
+    top = state.high_water_mark(current).first()[0] if current is not None else 0
+    # one pass finds each file's length and whether it is refused; the lines themselves never move
+    files = landing.file_summaries(lines, parsed, ("path", "file_name", *arrived))
+    before = Window.orderBy(*arrived, "file_name", "path").rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.lit(int(top)) + F.coalesce(F.sum(F.when(F.col("refused"), 0).otherwise(F.col("last_line"))).over(before), F.lit(0))
+    wh.append("run_files", files.select(guid_of(ingest_id, "path").alias("run_id"), *files.columns, offset.alias("offset")), value=ingest_id)
+    files = wh.spark.read.parquet(f"{wh.path('run_files')}/event={ingest_id}")
     started = files.select(
         "run_id", "file_name", F.lit(load_time).cast("timestamp_ntz").alias("event_utc"), F.lit("RUNNING").alias("status"),
         F.lit(None).cast("bigint").alias("rows_bronze"), F.lit(None).cast("string").alias("error_message"),
     )
     wh.append("run_audit_log", started, value=f"{ingest_id}-start")
-    accepted = parsed.join(files.filter(F.col("refused").isNull()).select("path", "run_id", *arrived), "path")
-    current = wh.read("bronze", exclude={"ingest": ingest_id})
-    top = state.high_water_mark(current).first()[0] if current is not None else 0
-    numbered = number_rows(accepted, [*arrived, "file_name", "path", "source_row_num"], "bronze_id", start=int(top))
-    landed = numbered.select(
-        "bronze_id", "run_id", "file_name", F.lit(load_time).cast("timestamp_ntz").alias("load_utc"), "source_row_num", *spec.RAW_COLUMNS
+    accepted = parsed.join(files.filter(~F.col("refused")).select("path", "run_id", "offset"), "path")
+    landed = accepted.select(
+        (F.col("offset") + F.col("source_row_num")).alias("bronze_id"), "run_id", "file_name",
+        F.lit(load_time).cast("timestamp_ntz").alias("load_utc"), "source_row_num", *spec.RAW_COLUMNS,
     )
     wh.write_partition("bronze", landed, "ingest", ingest_id)
     written = wh.spark.read.schema(landed.schema).parquet(f"{wh.path('bronze')}/ingest={ingest_id}")
@@ -100,7 +102,7 @@ def ingest(wh: Warehouse, lines: DataFrame, ingest_id: str | None = None, load_t
     closed = files.join(counts, "run_id", "left").select(
         "run_id", "file_name", F.lit(utc_now()).cast("timestamp_ntz").alias("event_utc"),
         F.when(F.col("refused"), F.lit("FAILED")).otherwise(F.lit("SUCCESS")).alias("status"),
-        F.when(F.col("refused").isNull(), F.coalesce("n", F.lit(0))).cast("bigint").alias("rows_bronze"),
+        F.when(~F.col("refused"), F.coalesce("n", F.lit(0))).cast("bigint").alias("rows_bronze"),
         F.when(F.col("refused"), F.lit("file refused: a value exceeds its column width")).alias("error_message"),
     )
     wh.append("run_audit_log", closed, value=f"{ingest_id}-end")
