@@ -18,10 +18,10 @@ def edit_pairs(rows: DataFrame, cols: Sequence[str], id_col: str = "silver_id")
     leave-one-out key: the XOR of position-salted 64-bit value hashes under
     two seeds, with that column's hashes taken out) and differing
     in that column are an edit pair. Each row's digests are computed once and
-    checkpointed (which also keeps the
-    plans below small); rows are collapsed to distinct contents, so identical
-    copies are paired once as contents and expanded back to ids only for real
-    pairs. No pair is formed that is not part of the result.
+    checkpointed. Identical copies are collapsed to one content, keys that only
+    one content has are dropped by an aggregate (which combines within tasks)
+    before anything is joined, and each pair of contents is formed once and
+    expanded to ids only then.
     """
     checkpoint_root(rows.sparkSession)
     cols = list(cols)
@@ -52,22 +52,18 @@ def edit_pairs(rows: DataFrame, cols: Sequence[str], id_col: str = "silver_id")
         ]
     )
     digests = summed.select(F.col(id_col).alias("row_id"), F.col("__t1").alias("c1"), F.col("__t2").alias("c2"), loo.alias("loo")).checkpoint(eager=True)
-    keys = digests.select("c1", "c2", F.explode("loo").alias("l")).select("c1", "c2", "l.col", "l.k1", "l.k2").distinct()
-    left = keys.select(F.col("c1").alias("a1"), F.col("c2").alias("a2"), F.col("col").alias("a_col"), F.col("k1").alias("a_k1"), F.col("k2").alias("a_k2"))
-    right = keys.select(F.col("c1").alias("b1"), F.col("c2").alias("b2"), F.col("col").alias("b_col"), F.col("k1").alias("b_k1"), F.col("k2").alias("b_k2"))
-    content_pairs = left.join(
-        right,
-        (F.col("a_col") == F.col("b_col")) & (F.col("a_k1") == F.col("b_k1")) & (F.col("a_k2") == F.col("b_k2"))
-        & ((F.col("a1") != F.col("b1")) | (F.col("a2") != F.col("b2"))),
+    contents = digests.groupBy("c1", "c2").agg(F.first("loo").alias("loo"))
+    keys = contents.select(F.struct("c1", "c2").alias("content"), F.explode("loo").alias("key"))
+    shared = keys.groupBy("key").agg(F.min("content").alias("least"), F.max("content").alias("most")).where("least != most").select("key")
+    keys = keys.join(shared, "key").checkpoint(eager=True)
+    content_pairs = keys.select("key", F.col("content").alias("a")).join(keys.select("key", F.col("content").alias("b")), "key").where("a < b")
+    ids = digests.select("row_id", F.struct("c1", "c2").alias("content"))
+    pairs = content_pairs.join(ids.select(F.col("row_id").alias("a_id"), F.col("content").alias("a")), "a").join(
+        ids.select(F.col("row_id").alias("b_id"), F.col("content").alias("b")), "b"
     )
-    later = digests.select(F.col("row_id").alias(id_col), F.col("c1").alias("l1"), F.col("c2").alias("l2"))
-    earlier = digests.select(F.col("row_id").alias("earlier_" + id_col), F.col("c1").alias("e1"), F.col("c2").alias("e2"))
     names = F.array(*[F.lit(c) for c in cols])
-    pairs = content_pairs.join(later, (F.col("a1") == F.col("l1")) & (F.col("a2") == F.col("l2"))).join(
-        earlier, (F.col("b1") == F.col("e1")) & (F.col("b2") == F.col("e2"))
-    )
-    return pairs.filter(F.col(id_col) > F.col("earlier_" + id_col)).select(
-        id_col, "earlier_" + id_col, F.get(names, F.col("a_col")).alias("changed_column")
+    return pairs.select(
+        F.greatest("a_id", "b_id").alias(id_col), F.least("a_id", "b_id").alias("earlier_" + id_col), F.get(names, F.col("key.col")).alias("changed_column")
     )
 
 

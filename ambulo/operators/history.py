@@ -10,6 +10,7 @@ from pyspark.sql.window import Window
 
 from ambulo.functions.text import match_key
 from ambulo.operators.dimensions import OPEN_END, OPEN_START
+from ambulo.session import checkpoint_root
 
 
 def scd2_versions(
@@ -31,8 +32,9 @@ def scd2_versions(
     over per-day first/last summaries, and the next version's start is a
     ``lead`` inside the slice or over the days holding a start, so no window
     ever holds a whole key's rows: a key holding a third of all rows is split
-    by day.
+    by day. The narrow rows are checkpointed, as several passes read them.
     """
+    checkpoint_root(rows.sparkSession)
     keys = [f"__key{i}" for i in range(len(key_cols))]
     base = rows.filter(F.col(tracked).isNotNull()).select(
         *[match_key(c).alias(k) for c, k in zip(key_cols, keys)],
@@ -42,7 +44,7 @@ def scd2_versions(
         F.col(time_col).alias("__t"),
         F.col(tie_col).alias("__id"),
         F.col(date_col).alias("__d"),
-    )
+    ).checkpoint(eager=True)
     slice_w = Window.partitionBy(*keys, "__d").orderBy("__t", "__id")
     with_prev = base.withColumn("__prev", F.lag("__level").over(slice_w))
     inner_starts = with_prev.filter(F.col("__prev").isNotNull() & (F.col("__prev") != F.col("__level")))
@@ -91,19 +93,16 @@ def asof_lookup(
     """The version in effect on each row's date (start <= date < end).
 
     An equi-join on the upper-cased attributes (NULL matches NULL) narrows the
-    candidates to one member's versions, a few rows each; the date range is a
-    filter on that join, and the highest matching key wins.
+    candidates to one member's versions, a few rows each, and the date range is
+    part of the join, so a row without a version stays and gets ``fallback``.
+    The highest matching key wins.
     """
     mk = [f"__a{i}" for i in range(len(attrs))]
-    v = versions.select(*[match_key(a).alias(m) for a, m in zip(attrs, mk)], key, "effective_start", "effective_end")
-    probe = facts.select(id_col, date_col, *[match_key(a).alias(m) for a, m in zip(attrs, mk)])
-    joined = probe.join(v, mk, "left").filter(
-        F.col(key).isNull() | ((F.col("effective_start") <= F.col(date_col)) & (F.col(date_col) < F.col("effective_end")))
-    )
-    best = joined.groupBy(id_col).agg(F.max(key).alias(key))
-    return probe.select(id_col).join(best, id_col, "left").select(
-        id_col, F.coalesce(F.col(key), F.lit(fallback)).cast("int").alias(key)
-    )
+    v = versions.select(*[match_key(a).alias(m) for a, m in zip(attrs, mk)], F.col(key).alias("__key"), "effective_start", "effective_end")
+    probe = facts.select(id_col, F.col(date_col).alias("__on"), *[match_key(a).alias(f"{m}f") for a, m in zip(attrs, mk)])
+    same = [F.col(f"{m}f") == F.col(m) for m in mk]
+    joined = probe.join(v, [*same, F.col("effective_start") <= F.col("__on"), F.col("__on") < F.col("effective_end")], "left")
+    return joined.groupBy(id_col).agg(F.coalesce(F.max("__key"), F.lit(fallback)).cast("int").alias(key))
 
 
 def apply_scd2(

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -41,11 +41,9 @@ def fit_and_score(rows: DataFrame, features: Sequence[str], estimator) -> DataFr
     return PipelineModel.load(path).transform(rows.filter(test))
 
 
-def categorical_pipeline(cols: Sequence[str], estimator) -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}__i", handleInvalid="keep") for c in cols]
-    enc = OneHotEncoder(inputCols=[f"{c}__i" for c in cols], outputCols=[f"{c}__v" for c in cols], handleInvalid="keep")
-    vec = VectorAssembler(inputCols=[f"{c}__v" for c in cols], outputCol="features")
-    return Pipeline(stages=[*idx, enc, vec, estimator])
+def categorical_pipeline(cols: Sequence[str], estimator, buckets: int = 1 << 14) -> Pipeline:
+    """Hash each column's values to indicator features, so that no list of values is gathered however many there are."""
+    return Pipeline(stages=[FeatureHasher(inputCols=list(cols), outputCol="features", numFeatures=buckets), estimator])
 
 
 def naloxone_classifier(clean: DataFrame) -> DataFrame:
@@ -71,7 +69,7 @@ def naloxone_classifier(clean: DataFrame) -> DataFrame:
 
 def transport_regression(clean: DataFrame) -> DataFrame:
     """Held-out predictions of minutes to destination from county, provider,
-    destination type and hour, by a linear regression on one-hot features."""
+    destination type and hour, by a linear regression on hashed features."""
     feats = ["county", "provider", "destination", "hour"]
     rows = clean.filter(F.col("provider_to_destination_mins").isNotNull()).select(
         "silver_id",

@@ -23,14 +23,6 @@ def county_group(df: DataFrame) -> DataFrame:
     return df.withColumn(COUNTY_GROUP, F.upper("incident_county"))
 
 
-def county_names(clean: DataFrame) -> DataFrame:
-    """Each county group with the spelling on its lowest silver id over all rows
-    (one aggregate; a row per county group)."""
-    return county_group(clean).groupBy(COUNTY_GROUP).agg(
-        F.min(F.struct("silver_id", F.col("incident_county").alias("spelling"))).getField("spelling").alias("incident_county")
-    )
-
-
 def first_county(col: str = "incident_county") -> Column:
     """Aggregate giving the (silver id, spelling) pair with the lowest id."""
     return F.min(F.struct("silver_id", F.col(col).alias("spelling"))).alias("__first")
@@ -107,12 +99,12 @@ def dense_daily_series(clean: DataFrame) -> DataFrame:
 
 def top_complaints(clean: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most frequent dispatch complaints per county, ties kept (dense rank)."""
-    rows = county_group(clean).filter(F.col("chief_complaint_dispatch").isNotNull())
-    cells = rows.groupBy(COUNTY_GROUP, F.upper("chief_complaint_dispatch").alias("__complaint")).agg(
+    cells = county_group(clean).groupBy(COUNTY_GROUP, F.upper("chief_complaint_dispatch").alias("__complaint")).agg(
+        first_county(),
         F.min(F.struct("silver_id", F.col("chief_complaint_dispatch").alias("spelling"))).alias("__cfirst"),
         F.count(F.lit(1)).alias("incidents"),
     )
-    named = cells.join(county_names(clean), COUNTY_GROUP).withColumn(
+    named = show_county(cells).filter(F.col("__complaint").isNotNull()).withColumn(
         "chief_complaint_dispatch", F.min("__cfirst").over(Window.partitionBy("__complaint")).getField("spelling")
     )
     ranked = named.withColumn(
@@ -230,16 +222,16 @@ def provider_response_ranking(clean: DataFrame) -> DataFrame:
     The exact lower median uses ``percentile_disc``, whose buffer holds one
     counter per distinct value (minutes take few values), merged map-side.
     """
-    rows = county_group(clean).filter(F.col("provider_to_scene_mins").isNotNull())
-    cells = rows.groupBy(
+    cells = county_group(clean).groupBy(
         COUNTY_GROUP,
         F.upper("provider_type_structure").alias("provider_type_structure"),
         F.upper("provider_type_service").alias("provider_type_service"),
     ).agg(
-        F.count(F.lit(1)).alias("encounters"),
+        first_county(),
+        F.count("provider_to_scene_mins").alias("encounters"),
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY provider_to_scene_mins)").cast("int").alias("median_mins"),
     )
-    ranked = cells.join(county_names(clean), COUNTY_GROUP).withColumn(
+    ranked = show_county(cells).filter(F.col("encounters") > 0).withColumn(
         "rank", F.rank().over(Window.partitionBy(COUNTY_GROUP).orderBy("median_mins")).cast("int")
     )
     return ranked.select(
@@ -311,12 +303,12 @@ def incident_bursts(clean: DataFrame, gap_minutes: int = 30) -> DataFrame:
 def response_sla(clean: DataFrame, threshold_mins: int = 8) -> DataFrame:
     """Per county and month: encounters with stated scene minutes, how many
     reached the scene within ``threshold_mins``, and that share."""
-    rows = county_group(clean).filter(F.col("provider_to_scene_mins").isNotNull())
-    cells = rows.groupBy(COUNTY_GROUP, F.trunc("incident_date", "month").alias("month")).agg(
-        F.count(F.lit(1)).alias("encounters"),
+    cells = county_group(clean).groupBy(COUNTY_GROUP, F.trunc("incident_date", "month").alias("month")).agg(
+        first_county(),
+        F.count("provider_to_scene_mins").alias("encounters"),
         F.count_if(F.col("provider_to_scene_mins") <= F.lit(threshold_mins)).alias("within_threshold"),
     )
-    return cells.join(county_names(clean), COUNTY_GROUP).select(
+    return show_county(cells).filter(F.col("encounters") > 0).select(
         "incident_county", "month", "encounters", "within_threshold",
         (F.col("within_threshold") / F.col("encounters")).alias("share_within"),
     )

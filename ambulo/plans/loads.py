@@ -59,7 +59,9 @@ def guid_of(seed: str, col: str) -> F.Column:
 # ------------------------------------------------------------------ ingest
 
 
-def ingest(wh: Warehouse, lines: DataFrame, ingest_id: str | None = None, load_time: datetime | None = None) -> DataFrame:
+def ingest(
+    wh: Warehouse, lines: DataFrame, ingest_id: str | None = None, load_time: datetime | None = None, quote: str | None = None
+) -> DataFrame:
     """Land delivered lines (file_name, line_no, line) into bronze.
 
     One run per file, or per ``path`` where the lines have one (files in
@@ -67,7 +69,8 @@ def ingest(wh: Warehouse, lines: DataFrame, ingest_id: str | None = None, load_t
     file with any over-wide value lands nothing and its run is audited FAILED.
     Accepted lines get bronze ids after the current maximum, in (file, line)
     order; where the lines tell when their file ``arrived``, in that order first.
-    Returns the landed rows. An ingest that is repeated under its id after it
+    For a feed that quotes its values, give ``quote`` and the records of
+    ``landing.join_quoted_lines``. Returns the landed rows. An ingest that is repeated under its id after it
     has finished lands nothing more.
     """
     if ingest_id and f"event={ingest_id}-end" in written_folders(wh.spark, wh.path("run_audit_log")):
@@ -77,7 +80,7 @@ def ingest(wh: Warehouse, lines: DataFrame, ingest_id: str | None = None, load_t
     if "path" not in lines.columns:
         lines = lines.withColumn("path", F.col("file_name"))
     arrived = [c for c in ("arrived",) if c in lines.columns]
-    parsed = landing.parse_lines(lines, file_cols=("path", "file_name", *arrived))
+    parsed = landing.parse_lines(lines, file_cols=("path", "file_name", *arrived), quote=quote)
     current = wh.read("bronze", exclude={"ingest": ingest_id})
     top = state.high_water_mark(current).first()[0] if current is not None else 0
     # one pass finds each file's length and whether it is refused; the lines themselves never move

@@ -1,6 +1,8 @@
 import itertools
+from datetime import date
 
 from ambulo.operators.edits import connected_components, edit_pairs
+from ambulo.operators.history import asof_lookup
 
 
 def test_edit_pairs_match_brute_force(spark):
@@ -41,3 +43,13 @@ def test_components_match_union_find(spark):
         ra, rb = find(a), find(b)
         parent[max(ra, rb)] = min(ra, rb)
     assert got == {v: find(v) for e in edges for v in e}
+
+
+def test_versions_in_effect_on_a_date(spark):
+    # made-up members: a change of version on a date, a missing attribute, an unknown member and a date before any version
+    day = date.fromisoformat
+    versions = [(2, "Fire", None, day("1900-01-01"), day("2024-02-01")), (3, "FIRE", None, day("2024-02-01"), day("9999-12-31")), (4, "Air", "x", day("2024-01-01"), day("9999-12-31"))]
+    facts = [(1, "fire", None, day("2024-01-31")), (2, "fire", None, day("2024-02-01")), (3, "air", "X", day("2023-12-31")), (4, "air", None, day("2024-03-01")), (5, "AIR", "x", day("2024-03-01"))]
+    v = spark.createDataFrame(versions, "k int, a string, b string, effective_start date, effective_end date")
+    f = spark.createDataFrame(facts, "id long, a string, b string, on date")
+    assert {tuple(r) for r in asof_lookup(f, v, ["a", "b"], "k", "on", "id", 1).collect()} == {(1, 2), (2, 3), (3, 1), (4, 1), (5, 4)}

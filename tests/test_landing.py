@@ -1,5 +1,8 @@
+import csv
 import os
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from ambulo import spec
@@ -60,6 +63,36 @@ def test_quoted_feed_option(spark):
     assert got == [("p,q", "r", "s")]
 
 
+@pytest.mark.parametrize("line_end", ["\r\n", "\n"])
+def test_quoted_files_equal_the_csv_module(spark, tmp_path, line_end):
+    # made-up values: line ends, separators and quotes in every mix
+    draw = random.Random(3)
+    rows = [["".join(draw.choices(["a", "é", " ", ",", '"', "\n", "\r\n", "bc"], k=draw.randrange(5))) for _ in range(4)] for _ in range(3000)]
+    rows += [["long", "x,\"\n" * 20000, "", ""], ["", "", "", ""]]
+    for name, part in (("a.csv", rows[:1200]), ("b.csv", rows[1200:])):
+        with open(tmp_path / name, "w", newline="") as f:
+            csv.writer(f, lineterminator=line_end).writerows([["h1", "h2", "h3", "h4"], *part])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = landing.read_text_lines(spark, str(tmp_path), line_end)
+        records = landing.join_quoted_lines(lines, line_end=line_end, slice_lines=100)
+        got = landing.parse_lines(records, ["a", "b", "c", "d"], quote='"').orderBy("file_name", "source_row_num").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = []
+    for name in ("a.csv", "b.csv"):
+        with open(tmp_path / name, newline="") as f:
+            want += [(name, *row) for row in list(csv.reader(f))[1:]]
+    assert [(r["file_name"], *r[2:]) for r in got] == want
+
+
+def test_odd_quoted_lines(spark):
+    # made-up lines: too few and too many fields, text after a closing quote, a quote that nothing closes
+    df = spark.createDataFrame([("a.csv", i, line) for i, line in enumerate(['"p""q"', 'a,"b,c",d,"e,f"', '"a"x,5 b,', "", 'k,"open,l'], 2)], "path string, line_no bigint, line string")
+    got = landing.split_fields(landing.join_quoted_lines(df), ["a", "b", "c"], quote='"').orderBy("line_no").select("a", "b", "c")
+    assert [tuple(r) for r in got.collect()] == [('p"q', "", ""), ("a", "b,c", "d,e,f"), ("ax", "5 b", ""), ("", "", ""), ("k", "open,l", "")]
+
+
 def test_contract_and_lineage(spark):
     from datetime import datetime
 
