@@ -20,7 +20,7 @@ from ambulo.plans import loads
 from ambulo.plans.inputs import bronze, table
 from ambulo.plans.warehouse import Warehouse
 from ambulo.session import fresh_dir
-from ambulo.sources.landing import read_text_lines
+from ambulo.sources.landing import join_quoted_lines, read_text_lines
 
 SUMMARY_COLUMNS = (
     "gold_id", "run_id", "load_utc", "incident_date", "incident_county", "total_incidents", "injury_yes", "naloxone_yes",
@@ -165,13 +165,15 @@ def nightly_warehouse_cycle(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def land_delivery_folder(spark: SparkSession, folder: str, root: str) -> DataFrame:
+def land_delivery_folder(spark: SparkSession, folder: str, root: str, quote: str | None = None) -> DataFrame:
     """Land every delivered file below ``root`` after the bronze rows in ``folder``; returns the landed lines.
 
-    ``night`` is the name of the folder a file lies in.
+    ``night`` is the name of the folder a file lies in. With ``quote``, the files
+    quote their values, which may then hold line ends.
     """
     wh = attach(spark, folder, marks=False, dims=False)
-    landed = loads.ingest(wh, read_text_lines(spark, root))
+    lines = read_text_lines(spark, root)
+    landed = loads.ingest(wh, join_quoted_lines(lines, quote) if quote else lines, quote=quote)
     night = F.regexp_extract("path", r"([^/]+)/[^/]+$", 1).try_cast("bigint")
     nights = wh.own("run_files").select("run_id", night.alias("night"))
     return landed.join(nights, "run_id").select("bronze_id", "run_id", "night", "file_name", "source_row_num", *spec.RAW_COLUMNS)
