@@ -5,7 +5,8 @@ ones with an ending: ``-text`` is the whole licence, ``-header`` the standard
 header of a source file, ``-grant`` and ``-opening`` their first sentences,
 which often stand alone, and ``-brief`` a notice with a short version number.
 ``EXACT`` has the phrases that tell a licence from its relatives; of
-alternatives, divided by ``|``, one must be there.
+alternatives, divided by ``|``, one must be there. Square brackets are around
+what each licensor words anew, such as a holder's name.
 """
 
 from __future__ import annotations
@@ -22,14 +23,14 @@ The above copyright notice and this permission notice shall be included in all c
 Software.
 
 THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
-WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
-COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL [THE AUTHORS OR
+COPYRIGHT HOLDERS] BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
 OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 _ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
 granted, provided that the above copyright notice and this permission notice appear in all copies.
 
-THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
-IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
+THE SOFTWARE IS PROVIDED "AS IS" AND [THE AUTHOR] DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL [THE AUTHOR] BE LIABLE FOR ANY SPECIAL, DIRECT,
 INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
 ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE."""
@@ -45,15 +46,15 @@ disclaimer.
 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
 disclaimer in the documentation and/or other materials provided with the distribution.
 {}
-THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+THIS SOFTWARE IS PROVIDED BY [THE COPYRIGHT HOLDERS AND CONTRIBUTORS] "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
 INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
-DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+DISCLAIMED. IN NO EVENT SHALL [THE COPYRIGHT HOLDER OR CONTRIBUTORS] BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
 SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
 LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN
 CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
 SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 _BSD_THIRD = """
-3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+3. Neither the name of [the copyright holder nor the names of its contributors] may be used to endorse or promote products
 derived from this software without specific prior written permission.
 """
 _APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
@@ -66,6 +67,20 @@ Unless required by applicable law or agreed to in writing, software distributed
 language governing permissions and limitations under the License."""
 _MPL = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
 distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+_UNLICENSE = """This is free and unencumbered software released into the public domain.
+
+Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as
+a compiled binary, for any purpose, commercial or non-commercial, and by any means."""
+_ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event will [the authors] be
+held liable for any damages arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it
+and redistribute it freely, subject to the following restrictions:
+
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the original software. If you
+use this software in a product, an acknowledgment in the product documentation would be appreciated but is not required.
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software.
+3. This notice may not be removed or altered from any source distribution."""
 _GNU_GRANT = """This {work} is free software: you can redistribute it and/or modify it under the terms of the {name} as
 published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
 version."""
@@ -89,6 +104,13 @@ TEMPLATES = {
     "Apache-2.0-header": _APACHE,
     "MPL-2.0": "Licensed under the Mozilla Public License, version 2.0.",
     "MPL-2.0-header": _MPL,
+    "Unlicense-opening": _UNLICENSE,
+    "Zlib-text": _ZLIB,
+    "BSL-1.0-header": "Distributed under the Boost Software License, Version 1.0.",
+    "CC0-1.0": "Licensed under CC0 1.0.",
+    "CC0-1.0-header": (
+        "To the extent possible under law, [the author] has waived all copyright and related or neighboring rights to this work"
+    ),
 }
 EXACT = {
     "MIT": ("mit license",),
@@ -98,10 +120,13 @@ EXACT = {
     "Apache-2.0-header": ("apache license version 2 0",),
     "MPL-2.0": ("mozilla public license version 2 0|mozilla public license 2 0|mozilla public license v 2 0",),
     "MPL-2.0-header": ("mozilla public license v 2 0",),
+    "BSL-1.0-header": ("boost software license",),
+    "CC0-1.0": ("cc0",),
 }
 for _id, _name, _version, _work in (
     ("GPL-2.0", "GNU General Public License", "2", "program"),
     ("GPL-3.0", "GNU General Public License", "3", "program"),
+    ("LGPL-2.0", "GNU Library General Public License", "2", "library"),
     ("LGPL-2.1", "GNU Lesser General Public License", "2.1", "library"),
     ("LGPL-3.0", "GNU Lesser General Public License", "3", "library"),
     ("AGPL-3.0", "GNU Affero General Public License", "3", "program"),

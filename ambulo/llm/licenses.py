@@ -4,7 +4,9 @@ Word triples of the templates are hashed, and of each few neighbours the least
 hash is kept in an inverted index. A text's own kept hashes look up candidate
 templates and where they would begin; a banded alignment around that place
 reports how much of the template is there, and its span. Phrases that tell a
-licence from its relatives must be there word for word.
+licence from its relatives must be there word for word. What each licensor
+words anew, such as a holder's name, parts a template: the alignment begins
+afresh after it, however long it is there, and its words are not counted.
 """
 
 from __future__ import annotations
@@ -26,7 +28,11 @@ WORDS_HASHED = 3
 WINDOW = 2
 #: Words by which a copy may be shifted against its template.
 BAND = 4
+#: Most words in place of a part that each licensor words anew.
+OWN_WORDS = 60
 WORD = re.compile(r"[a-z0-9]+")
+#: A part of a template that each licensor words anew; captured, so that splitting keeps it.
+OWN_PART = re.compile(r"\[([^\]]*)\]")
 MATCH = StructType(
     [
         StructField("template", StringType()),
@@ -57,12 +63,16 @@ class LicenseScanner:
 
     def __init__(self, templates: Mapping[str, str], least_coverage: float, exact: Mapping[str, Sequence[str]] = EXACT):
         self.least, self.names = least_coverage, list(templates)
-        words = [WORD.findall(text.lower()) for text in templates.values()]
+        parted = [[WORD.findall(part) for part in OWN_PART.split(text.lower())] for text in templates.values()]
+        words = [[w for part in parts for w in part] for parts in parted]
         phrases = [[p.lower().split("|") for p in exact.get(name, ())] for name in self.names]
         named = {w for ps in phrases for p in ps for either in p for w in WORD.findall(either)}
         self.numbers = {word: i for i, word in enumerate(sorted(named.union(*words)), 1)}
         self.phrases = [[[self.spelled(WORD.findall(either)) for either in p] for p in ps] for ps in phrases]
         self.templates = [np.array([self.numbers[w] for w in ws], np.int64) for ws in words]
+        # Every other part is the licensor's own; of those only the usual length counts.
+        self.parts = [[(np.array([self.numbers[w] for w in p], np.int64), k % 2 == 1) for k, p in enumerate(parts)] for parts in parted]
+        self.sizes = [sum(len(part) for part, own in parts if not own) for parts in self.parts]
         self.index: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for i, template in enumerate(self.templates):
             for key, at in zip(*winnowed(template)):
@@ -91,6 +101,23 @@ class LicenseScanner:
             best = row
         return max(best, key=lambda s: s[0])
 
+    def align_parts(self, ids: np.ndarray, i: int, begin: int) -> tuple[int, int, int]:
+        """As ``align``, for all parts of template i in turn."""
+        matched, first, last, own_words = 0, -1, -1, False
+        for part, own in self.parts[i]:
+            if own:
+                own_words, begin = True, begin + len(part)
+                continue
+            if own_words and last >= 0 and len(part):  # begins with the next place of its first two words
+                near = ids[last + 1 : last + 2 + OWN_WORDS + 1]
+                places = np.flatnonzero((near[:-1] == part[0]) & ((near[1:] == part[1]) if len(part) > 1 else True))
+                begin = last + 1 + int(places[0]) if len(places) else begin
+            found, low, high = self.align(ids, part, begin)
+            if found:
+                matched, first, last = matched + found, low if first < 0 else first, max(last, high)
+            begin = (high + 1) if found else begin + len(part)
+        return matched, first, last
+
     def scan(self, text: str) -> list[tuple]:
         """(template, start, end, matched words, coverage) of each notice, by start; ends are exclusive."""
         lowered = text.lower()
@@ -104,12 +131,12 @@ class LicenseScanner:
         spelled, found = self.spelled(words), []
         seen: dict[int, int] = {}
         for i, begin in sorted(begins):
-            size = len(self.templates[i])
+            size, reach = self.sizes[i], len(self.templates[i]) + BAND + len(self.parts[i]) // 2 * OWN_WORDS
             if begin <= seen.get(i, -(10**9)) + BAND:
                 continue  # the last alignment covered this place
-            if not self.named(i, spelled[max(0, begin - BAND) : max(0, begin + size + BAND)]):
+            if not self.named(i, spelled[max(0, begin - BAND) : max(0, begin + reach)]):
                 continue
-            matched, first, last = self.align(ids, self.templates[i], begin)
+            matched, first, last = self.align_parts(ids, i, begin)
             if matched >= self.least * size and self.named(i, spelled[first : last + 1]):
                 seen[i] = begin
                 found.append((matched, matched / size, -first, last, i))

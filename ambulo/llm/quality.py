@@ -75,12 +75,18 @@ def tree_inputs(numbers: np.ndarray) -> np.ndarray:
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, most_good: int = 8000, most_bad: int = 4000) -> BoostedTrees:
-    """Trees from ``labels`` (``doc_id``, ``quality``), fitted on at most so many texts; without any, all are good."""
+    """Trees from ``labels`` (``doc_id``, ``quality``), fitted on at most so many texts; without any, all are good.
+
+    The texts' statistics are taken in the tasks; the driver fits the trees on those alone.
+    """
+
+    def make() -> Callable[[list[str]], tuple]:
+        return lambda texts: tuple(np.array([statistics(text) for text in texts], np.int64).reshape(-1, len(STATISTICS)).T.tolist())
+
     sample = labelled_sample(docs, labels, "quality", {1: most_good, 0: most_bad})
-    if not len(sample):
-        sample.loc[0] = ["", 1]
-    rows = tree_inputs(np.array([statistics(text or "") for text in sample["text"]], float))
-    return fit_trees(rows, sample["label"].to_numpy(float), MONOTONIC)
+    counted = map_texts(sample, make, [StructField(name, LongType()) for name in STATISTICS], "label", "text")
+    rows = np.array(sorted(map(tuple, counted.collect())) or [(1, *statistics(""))], float)
+    return fit_trees(tree_inputs(rows[:, 1:]), rows[:, 0], MONOTONIC)
 
 
 def judge_quality(

@@ -181,15 +181,14 @@ def fit_toxicity(texts: Sequence[str], toxic: Sequence[int]) -> ToxicityModel:
     return ToxicityModel(model.stems, weights)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most_each: dict[int, int]) -> pd.DataFrame:
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most_each: dict[int, int]) -> DataFrame:
     """``text`` and ``label`` of at most so many documents for each label, picked by a hash of their id."""
     one_each = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
     picked = None
     for value, most in most_each.items():
         some = one_each.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
         picked = some if picked is None else picked.union(some)
-    rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "label").collect()
-    return pd.DataFrame(rows, columns=["text", "label"])
+    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "label")
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, most_toxic: int = 3000, most_clean: int = 9000) -> ToxicityModel:
@@ -197,8 +196,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most_toxic: int = 3000, m
 
     The driver fits it on a sample of at most ``most_toxic`` and ``most_clean`` texts.
     """
-    sample = labelled_sample(docs, labels, "toxic", {1: most_toxic, 0: most_clean})
-    return fit_toxicity(list(sample["text"]), list(sample["label"]))
+    sample = labelled_sample(docs, labels, "toxic", {1: most_toxic, 0: most_clean}).collect()
+    return fit_toxicity([row["text"] for row in sample], [row["label"] for row in sample])
 
 
 def score_toxicity(

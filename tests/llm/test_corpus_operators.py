@@ -285,6 +285,16 @@ def test_real_license_notices():
         assert (found, start, end, coverage) == (name, 3, 3 + len(re.sub(r"\W+$", "", text)), 1)
 
 
+@pytest.mark.parametrize("words", [1, 15, 40])
+def test_long_names_of_holders(words):
+    # made-up holders
+    scan, holder = licenses.LicenseScanner(licenses.TEMPLATES, 0.8).scan, " ".join(f"Holder{i}" for i in range(words))
+    for name in ("BSD-2-Clause-text", "BSD-3-Clause-text", "MIT-text", "ISC-text", "Zlib-text", "CC0-1.0-header"):
+        text = licenses.OWN_PART.sub(holder, licenses.TEMPLATES[name])
+        ((found, start, end, _, coverage),) = scan(f"x = 1\n{text}\nimport os")
+        assert (found, start, end, coverage) == (name, 6, 6 + len(re.sub(r"\W+$", "", text)), 1)
+
+
 def test_related_licenses_are_told_apart():
     scan = licenses.LicenseScanner(licenses.TEMPLATES, 0.8).scan
     notices = {
