@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 
 from ambulo.functions.flags import normalize_flag
 from ambulo.functions.text import clean_text
-from ambulo.functions.timestamps import timestamp_form
+from ambulo.functions.timestamps import canonical_time, timestamp_form
 
 
 def stack(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = (), name: str = "column_name", value: str = "value") -> DataFrame:
@@ -47,8 +47,9 @@ def flag_census(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def timestamp_census(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows per (time column, accepted form), including blank and invalid."""
-    stacked = stack(df, cols)
-    return stacked.groupBy("column_name", timestamp_form("value").alias("form")).agg(F.count(F.lit(1)).alias("rows"))
+    # the canonical text comes out of a generator, so that its regular expression runs once per value
+    texts = stack(df, cols).select("*", F.inline(F.array(F.struct(canonical_time("value").alias("text")))))
+    return texts.groupBy("column_name", timestamp_form("value", F.col("text")).alias("form")).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def spelling_variants(df: DataFrame, col: str) -> DataFrame:

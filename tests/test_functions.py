@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from ambulo import spec
 from ambulo.functions import normalize_flag, parse_int, parse_timestamp, record_hash, timestamp_form
-from ambulo.operators import silver
+from ambulo.operators import profiling, silver
 from tests.golden import EXPECTED_ERRORS, ROW1_HASH, golden_bronze
 
 
@@ -67,3 +67,11 @@ def test_near_misses_are_refused(spark):
     assert [r[0] is None for r in rows.select(parse_timestamp("v")).collect()] == [True, True, True, True, False]
     numbers = spark.createDataFrame([("5\n",), ("5",)], "v string")
     assert [r[0] for r in numbers.select(parse_int("v")).collect()] == [None, 5]
+
+
+def test_census_rewrites_each_time_once(spark):
+    # made-up times
+    rows = spark.createDataFrame([("2024-01-05", "1/5/2024 1:05 PM"), ("2024-02-30", None)], "a string, b string")
+    census = profiling.timestamp_census(rows, ["a", "b"])
+    assert census._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") == 1
+    assert {tuple(r) for r in census.collect()} == {("a", "iso_date", 1), ("a", "invalid", 1), ("b", "us_12h", 1), ("b", "blank", 1)}
