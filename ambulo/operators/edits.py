@@ -3,61 +3,73 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ambulo.functions.hashing import normalized_values
 from ambulo.session import checkpoint_root
 
 
-def edit_pairs(rows: DataFrame, cols: Sequence[str], id_col: str = "silver_id") -> DataFrame:
+def _salted(cols: Sequence[str]) -> list[Column]:
+    """One 64-bit hash per normalised value, salted with its position."""
+    return [F.xxhash64(F.lit(i), v) for i, v in enumerate(normalized_values(cols))]
+
+
+def half_digests(cols: Sequence[str]) -> Column:
+    """Digests ``even`` and ``odd`` of a row's normalised values: the XOR of their
+    salted hashes over every other column. Together they tell contents apart."""
+    hashes = _salted(cols)
+    return F.struct(reduce(Column.bitwiseXOR, hashes[0::2]).alias("even"), reduce(Column.bitwiseXOR, hashes[1::2], F.lit(0).cast("bigint")).alias("odd"))
+
+
+def edit_pairs(rows: DataFrame, cols: Sequence[str], id_col: str = "silver_id", halves: DataFrame | None = None) -> DataFrame:
     """Pairs of rows whose normalised values differ in exactly one column.
 
-    For each column, rows sharing a digest of all *other* columns (a
-    leave-one-out key: the XOR of position-salted 64-bit value hashes under
-    two seeds, with that column's hashes taken out) and differing
-    in that column are an edit pair. Each row's digests are computed once and
-    checkpointed. Identical copies are collapsed to one content, keys that only
-    one content has are dropped by an aggregate (which combines within tasks)
-    before anything is joined, and each pair of contents is formed once and
-    expanded to ids only then.
+    Such rows agree in all even or in all odd columns. So two digests per row
+    first find the few rows that share one half with another content; only
+    their values are looked up. For each column, those sharing a digest of all
+    *other* columns (a leave-one-out key: the half digests with that value's
+    hash taken out) and differing in that column are an edit pair. Identical
+    copies are collapsed to one content, keys that only one content has are
+    dropped by an aggregate (which combines within tasks) before anything is
+    joined, and each pair of contents is formed once and expanded to ids only
+    then.
+
+    ``halves`` may give the ids of the rows to compare with their
+    :func:`half_digests` (a column ``halves``); by default, all ``rows`` are.
     """
     checkpoint_root(rows.sparkSession)
     cols = list(cols)
-    n = len(cols)
-    values = rows.select(id_col, *[v.alias(f"__v{i}") for i, v in enumerate(normalized_values(cols))])
-
-    # One position-salted 64-bit hash per value and seed; a tuple's digest is
-    # the XOR of its values' hashes under two seeds (128 bits), and a
-    # leave-one-out key is that XOR with one value's hashes taken out again:
-    # 2n hashes per row instead of n * n.
-    h1 = [F.xxhash64(F.lit(j), F.col(f"__v{j}")) for j in range(n)]
-    h2 = [F.xxhash64(F.lit(1000 + j), F.col(f"__v{j}")) for j in range(n)]
-    hashed = values.select(id_col, *[h.alias(f"__h{j}") for j, h in enumerate(h1)], *[h.alias(f"__g{j}") for j, h in enumerate(h2)])
-    total1 = F.col("__h0")
-    total2 = F.col("__g0")
-    for j in range(1, n):
-        total1 = total1.bitwiseXOR(F.col(f"__h{j}"))
-        total2 = total2.bitwiseXOR(F.col(f"__g{j}"))
-    summed = hashed.withColumn("__t1", total1).withColumn("__t2", total2)
+    given = halves if halves is not None else rows.withColumn("halves", half_digests(cols))
+    digests = given.select(F.col(id_col).alias("row_id"), "halves.even", "halves.odd").checkpoint(eager=True)
+    alike = []
+    for half, other in (("even", "odd"), ("odd", "even")):
+        shared = digests.groupBy(half).agg(F.min(other).alias("least"), F.max(other).alias("most")).where("least != most").select(half)
+        alike.append(digests.join(shared, half, "left_semi").select("row_id", "even", "odd"))
+    near = alike[0].unionByName(alike[1]).distinct().checkpoint(eager=True)
+
+    # one row of each content stands for its copies
+    chosen = near.groupBy("even", "odd").agg(F.min("row_id").alias("row_id"))
+    values = rows.select(F.col(id_col).alias("row_id"), *cols).join(chosen, "row_id")
+    hashed = values.select("even", "odd", F.array(*_salted(cols)).alias("hashes")).checkpoint(eager=True)
     loo = F.array(
         *[
             F.struct(
                 F.lit(i).alias("col"),
-                F.col("__t1").bitwiseXOR(F.col(f"__h{i}")).alias("k1"),
-                F.col("__t2").bitwiseXOR(F.col(f"__g{i}")).alias("k2"),
+                (F.col("even") if i % 2 else F.col("even").bitwiseXOR(h)).alias("k1"),
+                (F.col("odd").bitwiseXOR(h) if i % 2 else F.col("odd")).alias("k2"),
             )
-            for i in range(n)
+            for i, h in enumerate(F.get("hashes", F.lit(i)) for i in range(len(cols)))
         ]
     )
-    digests = summed.select(F.col(id_col).alias("row_id"), F.col("__t1").alias("c1"), F.col("__t2").alias("c2"), loo.alias("loo")).checkpoint(eager=True)
-    contents = digests.groupBy("c1", "c2").agg(F.first("loo").alias("loo"))
-    keys = contents.select(F.struct("c1", "c2").alias("content"), F.explode("loo").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("content").alias("least"), F.max("content").alias("most")).where("least != most").select("key")
-    keys = keys.join(shared, "key").checkpoint(eager=True)
+    keys = hashed.select(F.struct("even", "odd").alias("content"), F.explode(loo).alias("key"))
+    even, odd = F.col("content.even"), F.col("content.odd")
+    several = (F.min(even) != F.max(even)) | (F.min(odd) != F.max(odd))
+    keys = keys.join(keys.groupBy("key").agg(several.alias("several")).where("several").select("key"), "key", "left_semi").checkpoint(eager=True)
     content_pairs = keys.select("key", F.col("content").alias("a")).join(keys.select("key", F.col("content").alias("b")), "key").where("a < b")
-    ids = digests.select("row_id", F.struct("c1", "c2").alias("content"))
+    ids = near.select("row_id", F.struct("even", "odd").alias("content"))
     pairs = content_pairs.join(ids.select(F.col("row_id").alias("a_id"), F.col("content").alias("a")), "a").join(
         ids.select(F.col("row_id").alias("b_id"), F.col("content").alias("b")), "b"
     )

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from ambulo import spec
 from ambulo.operators import dimensions as dims
 from ambulo.operators import edits, history
-from ambulo.plans.inputs import incidents, table
+from ambulo.operators import silver as silver_ops
+from ambulo.plans.inputs import bronze, incidents, table
+from ambulo.session import checkpoint_root
 
 
 def provider_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,20 +35,27 @@ def provider_version_asof_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 def edited_record_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Clean records differing from an earlier clean record in exactly one raw column."""
-    return edits.edit_pairs(_raw_silver(spark, folder), spec.RAW_COLUMNS)
+    return _silver_edits(spark, folder)
 
 
 def encounter_link_components(spark: SparkSession, folder: str) -> DataFrame:
     """Chains of one-column edits, labelled by their smallest silver id."""
-    pairs = edits.edit_pairs(_raw_silver(spark, folder), spec.RAW_COLUMNS).checkpoint(eager=True)
+    pairs = _silver_edits(spark, folder).checkpoint(eager=True)
     comps = edits.connected_components(pairs, "silver_id", "earlier_silver_id")
     return comps.select(F.col("vertex").alias("silver_id"), "component_id")
 
 
-def _raw_silver(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver ids with their raw bronze values (the edit test compares raw text)."""
-    from ambulo.plans.inputs import bronze
+def _silver_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Edit pairs of silver, by the raw values of its rows in bronze.
 
-    ids = incidents(spark, folder).select("silver_id")
-    raw = bronze(spark, folder).withColumnRenamed("bronze_id", "silver_id")
-    return raw.join(ids, "silver_id", "left_semi")
+    One pass over bronze finds what decides which rows are in silver, and the
+    digests of their values; the values themselves stay where they lie.
+    """
+    checkpoint_root(spark)
+    landed = silver_ops.spread(bronze(spark, folder))
+    lines = silver_ops.classify_narrow(landed.withColumn("halves", edits.half_digests(spec.RAW_COLUMNS)), ("run_id", "halves"))
+    valid = lines.filter(F.col("error_type").isNull()).select(
+        F.col("bronze_id").alias("silver_id"), F.xxhash64("run_id").alias("run_id"), F.unhex("record_hash").alias("record_hash"), "halves"
+    )
+    silver = silver_ops.drop_known_records(valid.checkpoint(eager=True), None)
+    return edits.edit_pairs(landed.withColumnRenamed("bronze_id", "silver_id"), spec.RAW_COLUMNS, halves=silver)

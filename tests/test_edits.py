@@ -1,8 +1,39 @@
 import itertools
 from datetime import date
+from pathlib import Path
 
+from pyspark.sql import functions as F
+
+from ambulo import spec
 from ambulo.operators.edits import connected_components, edit_pairs
 from ambulo.operators.history import asof_lookup
+from ambulo.operators.reconcile import outstanding
+from ambulo.plans.history import encounter_link_components
+from ambulo.session import checkpoint_root
+
+
+def made_up_records(spark, n):
+    """Valid lines with a complaint and a place of their own; the last is an edit of the first."""
+    same = {"incident_dt": "2024-01-05", "incident_county": "Orla"} | {c: "Y" for c in spec.FLAG_COLUMNS}
+    own = {"chief_complaint_dispatch": F.col("id").cast("string"), "chief_complaint_anatomic_loc": (F.col("id") % (n - 1)).cast("string")}
+    raw = [own.get(c, F.lit(same.get(c, "a"))).alias(c) for c in spec.RAW_COLUMNS]
+    file = [F.lit("r").alias("run_id"), F.lit("f").alias("file_name"), F.lit(None).cast("timestamp_ntz").alias("load_utc")]
+    return spark.range(n).select((F.col("id") + 1).alias("bronze_id"), *file, (F.col("id") + 1).alias("source_row_num"), *raw)
+
+
+def bytes_kept(spark, job):
+    """What a job returns, and the bytes of the checkpoints that it writes."""
+    parts = lambda: {p: p.stat().st_size for p in Path(checkpoint_root(spark).removeprefix("file:")).rglob("part-*")}
+    before = parts()
+    rows = job().collect()
+    return rows, sum(size for p, size in parts().items() if p not in before)
+
+
+def test_edit_pairs_keep_little_of_records_without_edits(spark):
+    rows = made_up_records(spark, 5000).withColumnRenamed("bronze_id", "silver_id")
+    found, kept = bytes_kept(spark, lambda: edit_pairs(rows, spec.RAW_COLUMNS))
+    assert [tuple(r) for r in found] == [(5000, 1, "chief_complaint_dispatch")]
+    assert kept < 200 * 5000
 
 
 def test_edit_pairs_match_brute_force(spark):
