@@ -84,3 +84,10 @@ def test_versions_in_effect_on_a_date(spark):
     v = spark.createDataFrame(versions, "k int, a string, b string, effective_start date, effective_end date")
     f = spark.createDataFrame(facts, "id long, a string, b string, on date")
     assert {tuple(r) for r in asof_lookup(f, v, ["a", "b"], "k", "on", "id", 1).collect()} == {(1, 2), (2, 3), (3, 1), (4, 1), (5, 4)}
+
+
+def test_edit_chains_keep_little_of_records_without_edits(spark, tmp_path):
+    made_up_records(spark, 5000).write.parquet(f"{tmp_path}/ems_raw.parquet")
+    found, kept = bytes_kept(spark, lambda: encounter_link_components(spark, str(tmp_path)))
+    assert {tuple(r) for r in found} == {(1, 1), (5000, 1)}
+    assert kept < 300 * 5000
