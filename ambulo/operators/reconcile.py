@@ -50,8 +50,12 @@ def trace_rejects(rejects: DataFrame, bronze: DataFrame) -> DataFrame:
 
 
 def outstanding(rejects: DataFrame, valid: DataFrame, version: str = "version") -> DataFrame:
-    """Rejected records of which no valid line is a version, once per fingerprint with the first line that carried it."""
-    open_lines = rejects.join(valid.select(version).distinct(), version, "left_anti")
+    """Rejected records of which no valid line is a version, once per fingerprint with the first line that carried it.
+
+    The versions are as many as the valid lines, which Spark underestimates from
+    the size of compressed files; so they are merged, never sent to every task.
+    """
+    open_lines = rejects.join(valid.select(version).distinct().hint("merge"), version, "left_anti")
     first = F.min(F.struct("bronze_id", "file_name", "source_row_num", "error_type"))
     found = open_lines.groupBy("record_hash").agg(first.alias("f"), F.count(F.lit(1)).alias("lines"))
     return found.select("record_hash", "f.*", "lines")

@@ -201,7 +201,7 @@ def outstanding_rejects(spark: SparkSession, folder: str) -> DataFrame:
     A version agrees in every raw column but the incident time, the county and
     the flags. Deliveries with an over-wide value do not count: they will not load.
     """
-    version = record_hash([c for c in spec.RAW_COLUMNS if c not in CORRECTABLE], separator="\u001f", charset="UTF-8")
+    version = F.unhex(record_hash([c for c in spec.RAW_COLUMNS if c not in CORRECTABLE], separator="\u001f", charset="UTF-8"))
     keep = ("file_name", "source_row_num", "version")
     landed = silver_ops.classify_narrow(bronze(spark, folder).withColumn("version", version), keep)
     file_cols = ("night", "file_name")

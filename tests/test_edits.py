@@ -91,3 +91,11 @@ def test_edit_chains_keep_little_of_records_without_edits(spark, tmp_path):
     found, kept = bytes_kept(spark, lambda: encounter_link_components(spark, str(tmp_path)))
     assert {tuple(r) for r in found} == {(1, 1), (5000, 1)}
     assert kept < 300 * 5000
+
+
+def test_versions_of_rejects_are_not_broadcast(spark):
+    # made-up lines: the reject v1 has a valid version, v2 has none
+    rejects = spark.createDataFrame([("h1", 1, "f", 1, "x", "v1"), ("h2", 2, "f", 2, "x", "v2")], "record_hash string, bronze_id long, file_name string, source_row_num long, error_type string, version string")
+    found = outstanding(rejects, spark.createDataFrame([("v1",), ("v3",)], "version string"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [r["record_hash"] for r in found.collect()] == ["h2"]
