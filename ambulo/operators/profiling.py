@@ -59,10 +59,15 @@ def spelling_variants(df: DataFrame, col: str) -> DataFrame:
 
 
 def width_overflow(df: DataFrame, cols: Sequence[str], width: int = 255, id_col: str = "silver_id") -> DataFrame:
-    """(row, column, length) for values longer than ``width`` characters."""
+    """(row, column, length) for values longer than ``width`` characters.
+
+    Rows without such a value are left out first, which Spark does before the
+    joins that ``df`` comes from, so that they don't move.
+    """
+    wide = df.filter(F.greatest(*[F.length(c) for c in cols], F.lit(0)) > width)
     longs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.length(c).cast("int").alias("length")) for c in cols])
     over = F.filter(longs, lambda x: x["length"] > width)
-    return df.select(id_col, F.explode(over).alias("o")).select(id_col, "o.column_name", "o.length")
+    return wide.select(id_col, F.explode(over).alias("o")).select(id_col, "o.column_name", "o.length")
 
 
 def within_run_twins(hashed: DataFrame) -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from ambulo import spec
 from ambulo.operators.edits import connected_components, edit_pairs
 from ambulo.operators.history import asof_lookup
+from ambulo.operators.profiling import width_overflow
 from ambulo.operators.reconcile import outstanding
+from ambulo.operators.silver import silver_full
 from ambulo.plans.history import encounter_link_components
 from ambulo.session import checkpoint_root
 
@@ -99,3 +101,11 @@ def test_versions_of_rejects_are_not_broadcast(spark):
     found = outstanding(rejects, spark.createDataFrame([("v1",), ("v3",)], "version string"))
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
     assert [r["record_hash"] for r in found.collect()] == ["h2"]
+
+
+def test_rows_without_long_values_leave_before_the_joins(spark):
+    bronze = made_up_records(spark, 5).withColumn("primary_symptom", F.when(F.col("bronze_id") == 2, F.repeat(F.lit("a"), 300)).otherwise("a"))
+    found = width_overflow(silver_full(bronze), ["primary_symptom", "destination_type"])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("LeftSemi") < plan.index("greatest(")  # what is below the join happens before it
+    assert [tuple(r) for r in found.collect()] == [(2, "primary_symptom", 300)]
