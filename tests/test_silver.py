@@ -58,3 +58,19 @@ def test_rejects_once_per_line(spark):
     assert rejects.agg(F.max("reject_id")).first()[0] < 100
     msg = rejects.filter("reject_id = 5").first()["error_message"]
     assert msg == "Row rejected in silver validation. BronzeId=5"
+
+
+def test_rows_with_ids_finds_exactly_the_given_ids(spark):
+    ids = [1, 63, 64, 65, 127, 128, 4_000_000_000, 2**62 + 1]
+    rows = spark.createDataFrame([(i + d,) for i in ids for d in (0, 2)], "bronze_id long")
+    wanted = spark.createDataFrame([(i,) for i in ids], "bronze_id long")
+    expected = sorted(i + d for i in ids for d in (0, 2) if i + d in ids)
+    assert sorted(r[0] for r in silver.rows_with_ids(rows, wanted).collect()) == expected
+
+
+def test_loaded_rows_stay_where_they_lie(spark):
+    """Whole rows are not shuffled to find which of them load."""
+    clean = silver.silver_full(golden_bronze(spark))
+    plan = clean._jdf.queryExecution().optimizedPlan().toString()
+    joined = plan[plan.index("Join LeftSemi") :]
+    assert "rightHint=(strategy=broadcast)" in joined.splitlines()[0]
