@@ -10,6 +10,7 @@ from ambulo.operators import silver as ops
 from ambulo.operators import state
 from ambulo.plans.inputs import bronze, table
 from ambulo.plans.silver_sql import TYPED_SQL, timestamp_sql
+from ambulo.session import stored
 
 
 def silver_mark(spark: SparkSession, folder: str, pipeline: str = spec.SILVER_PIPELINE) -> int:
@@ -75,11 +76,12 @@ def known_record_filter(spark: SparkSession, folder: str, twins: str = "run", ba
     """Valid pending rows that survive the known-fingerprint filter and the twin rule."""
     raw = bronze(spark, folder)
     mark = silver_mark(spark, folder)
-    typed = ops.standardize(ops.rows_after(raw, mark))
-    valid = typed.filter(F.col("error_type").isNull())
-    known = ops.known_hashes_from_bronze(raw, mark) if mark > 0 else None
+    valid = stored(ops.valid_digests(ops.rows_after(raw, mark)), "pending")
+    # of the history, only what the pending rows repeat is looked at further
+    history = ops.valid_digests(ops.rows_after(raw, 0, mark)).select("record_hash")
+    known = history.join(valid.select("record_hash"), "record_hash", "left_semi") if mark > 0 else None
     kept = ops.drop_known_records(valid, known, twins=twins, mark=mark, batch_size=batch_size)
-    return kept.select(F.col("silver_id").alias("bronze_id"), "run_id", "record_hash")
+    return kept.select(F.col("silver_id").alias("bronze_id"), "run_id", F.hex("record_hash").alias("record_hash"))
 
 
 def silver_rows(spark: SparkSession, folder: str, twins: str = "run") -> DataFrame:
