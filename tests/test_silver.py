@@ -3,6 +3,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from ambulo.operators import silver, summary
+from ambulo.plans.silver import known_record_filter
 from tests.golden import golden_bronze
 
 
@@ -74,3 +75,14 @@ def test_loaded_rows_stay_where_they_lie(spark):
     plan = clean._jdf.queryExecution().optimizedPlan().toString()
     joined = plan[plan.index("Join LeftSemi") :]
     assert "rightHint=(strategy=broadcast)" in joined.splitlines()[0]
+
+
+def test_known_record_filter_with_pending_rows(spark, tmp_path):
+    bronze = golden_bronze(spark, "run-1", 1).unionByName(golden_bronze(spark, "run-2", 101))
+    bronze.write.parquet(f"{tmp_path}/ems_raw.parquet")
+    mark = "'SILVER_EMS' pipeline_name", "9L last_bronze_id", "timestamp_ntz'2024-02-01 00:00:00' updated_utc"
+    spark.range(1).selectExpr(*mark).write.parquet(f"{tmp_path}/watermark_log.parquet")
+    valid = silver.standardize(silver.rows_after(bronze, 9)).filter("error_type is null")
+    expected = silver.drop_known_records(valid, silver.known_hashes_from_bronze(bronze, 9)).select("silver_id", "run_id", "record_hash")
+    found = known_record_filter(spark, str(tmp_path))
+    assert expected.count() > 0 and sorted(found.collect()) == sorted(expected.collect())
