@@ -10,7 +10,7 @@ from ambulo.operators import dimensions as dims
 from ambulo.operators import edits, history
 from ambulo.operators import silver as silver_ops
 from ambulo.plans.inputs import bronze, incidents, table
-from ambulo.session import checkpoint_root
+from ambulo.session import stored
 
 
 def provider_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +40,7 @@ def edited_record_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def encounter_link_components(spark: SparkSession, folder: str) -> DataFrame:
     """Chains of one-column edits, labelled by their smallest silver id."""
-    pairs = _silver_edits(spark, folder).checkpoint(eager=True)
+    pairs = stored(_silver_edits(spark, folder).select("silver_id", "earlier_silver_id"), "pairs")
     comps = edits.connected_components(pairs, "silver_id", "earlier_silver_id")
     return comps.select(F.col("vertex").alias("silver_id"), "component_id")
 
@@ -51,11 +51,10 @@ def _silver_edits(spark: SparkSession, folder: str) -> DataFrame:
     One pass over bronze finds what decides which rows are in silver, and the
     digests of their values; the values themselves stay where they lie.
     """
-    checkpoint_root(spark)
     landed = silver_ops.spread(bronze(spark, folder))
     lines = silver_ops.classify_narrow(landed.withColumn("halves", edits.half_digests(spec.RAW_COLUMNS)), ("run_id", "halves"))
     valid = lines.filter(F.col("error_type").isNull()).select(
         F.col("bronze_id").alias("silver_id"), F.xxhash64("run_id").alias("run_id"), F.unhex("record_hash").alias("record_hash"), "halves"
     )
-    silver = silver_ops.drop_known_records(valid.checkpoint(eager=True), None)
+    silver = silver_ops.drop_known_records(stored(valid, "digests"), None)
     return edits.edit_pairs(landed.withColumnRenamed("bronze_id", "silver_id"), spec.RAW_COLUMNS, halves=silver)

@@ -5,6 +5,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from ambulo import spec
+from ambulo.operators import edits
 from ambulo.operators.edits import connected_components, edit_pairs
 from ambulo.operators.history import asof_lookup
 from ambulo.operators.profiling import width_overflow
@@ -38,6 +39,24 @@ def test_edit_pairs_keep_little_of_records_without_edits(spark):
     assert kept < 200 * 5000
 
 
+def test_values_of_edited_records_stay_where_they_lie(spark, monkeypatch):
+    # made-up lines: each second one is the line before it with another symptom
+    rows = made_up_records(spark, 100).withColumnRenamed("bronze_id", "silver_id")
+    pair = F.floor((F.col("silver_id") - 1) / 2).cast("string")
+    symptom = (F.col("silver_id") % 2).cast("string")
+    rows = rows.withColumns({"chief_complaint_dispatch": pair, "chief_complaint_anatomic_loc": pair, "primary_symptom": symptom})
+    plans, store = [], edits.stored
+    monkeypatch.setattr(edits, "stored", lambda found, label: plans.append(found._jdf.queryExecution().executedPlan().toString()) or store(found, label))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        found = {tuple(r) for r in edits.edit_pairs(rows, spec.RAW_COLUMNS).collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert found == {(i + 1, i, "primary_symptom") for i in range(1, 100, 2)}
+    reading_values = [plan for plan in plans if "xxhash64" in plan]
+    assert reading_values and not any("SortMergeJoin" in plan for plan in reading_values)
+
+
 def test_edit_pairs_match_brute_force(spark):
     # made-up records: chains of single-column edits, copies and unrelated rows
     rows = [
