@@ -55,3 +55,15 @@ def test_many_new_members_use_range_numbering(spark):
     starts = {"a": (start_a, "ka", ["name"], False), "b": (start_b, "kb", ["name"], False)}
     merged = {(r[0], r[1], r[2]) for r in dims.merge_many(values, starts).collect()}
     assert merged == {("a", i + 2, f"v{i:03d}") for i in range(50)} | {("b", i + 8, f"w{i:03d}") for i in range(30)}
+
+
+def test_long_texts_do_not_make_facts_move(spark):
+    # made-up complaints with a long note each, together well above what Spark broadcasts by itself
+    clean = silver.silver_full(golden_bronze(spark)).filter("silver_id = 1").crossJoin(spark.range(9000).withColumnRenamed("id", "n"))
+    note = F.concat(*[F.sha2(F.concat(F.lit(str(i)), F.col("n").cast("string")), 512) for i in range(20)])
+    clean = clean.withColumns({"silver_id": F.col("n") + 1, "chief_complaint_dispatch": note}).drop("n")
+    star = build_star(spark, clean, {})
+    assert "SortMergeJoin" not in star.fact._jdf.queryExecution().executedPlan().toString()
+    texts = star.members["complaint"].select("complaint_key", F.col("chief_complaint_dispatch").alias("text"))
+    found = star.fact.select("complaint_key", F.col("encounter_key").alias("silver_id")).join(texts, "complaint_key").join(clean, "silver_id")
+    assert found.filter("text = chief_complaint_dispatch").count() == 9000
