@@ -146,3 +146,14 @@ def test_outstanding_rejects_need_a_valid_version(spark):
     valid = spark.createDataFrame([("v2",), ("v2",)], "version string")
     got = {(r["record_hash"], r["bronze_id"], r["lines"]) for r in reconcile.outstanding(rejects, valid).collect()}
     assert got == {("h1", 3, 2), ("h3", 9, 1)}
+
+
+def test_withdrawal_keeps_only_fingerprints_of_copies(spark, monkeypatch):
+    bronze = golden_bronze(spark, "run-1", 1).unionByName(golden_bronze(spark, "run-2", 101))
+    wh = Warehouse(spark, fresh_dir(spark, "test-wh"), {"bronze": [bronze]})
+    loads.run_silver(wh, "s")
+    kept, store = {}, loads.stored
+    monkeypatch.setattr(loads, "stored", lambda rows, label: kept.setdefault(label, rows.columns) and store(rows, label))
+    loads.withdraw_run(wh, "run-1")
+    assert {label: sorted(columns) for label, columns in kept.items()} == {"copies": ["record_hash", "run_id", "silver_id"]}
+    assert _silver_state(wh) == _expected(bronze.filter("run_id = 'run-2'"))
