@@ -148,6 +148,27 @@ def test_outstanding_rejects_need_a_valid_version(spark):
     assert got == {("h1", 3, 2), ("h3", 9, 1)}
 
 
+def test_each_landed_load_is_published_once(spark, monkeypatch):
+    # made-up loads of different counties; members that repeat a key stop the second attempt
+    places = [("run-1", 1, "Lake"), ("run-2", 101, "Hill"), ("run-3", 201, "Moor"), ("run-4", 301, "Fen")]
+    parts = [golden_bronze(spark, run, first).withColumn("incident_county", F.lit(county)) for run, first, county in places]
+    wh = Warehouse(spark, fresh_dir(spark, "test-wh"), {"bronze": [parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])]})
+    loads.run_silver(wh, "s")
+    asked, run_gold = [], loads.run_gold
+    monkeypatch.setattr(loads, "run_gold", lambda wh, run_id, runs, amend: asked.append(list(runs)) or run_gold(wh, run_id, runs=runs, amend=amend))
+
+    def twice(star):
+        star.members["county"] = star.members["county"].unionByName(star.members["county"])
+        return star
+
+    rows = runs.publish_run_by_run(wh, {2: twice}.get).orderBy("attempt").collect()
+    assert [(r["status"], r["problem"]) for r in rows] == [("SUCCESS", None), ("FAILED", "duplicate_key"), ("SUCCESS", None), ("SUCCESS", None)]
+    assert asked == [["run-1"], ["run-2"], ["run-2", "run-3"], ["run-4"]]
+    sizes = Counter(r[1] for r in _silver_state(wh))
+    assert [r["facts_added"] for r in rows] == [sizes["run-1"], 0, sizes["run-2"] + sizes["run-3"], sizes["run-4"]]
+    assert wh.own("fact").count() == rows[-1]["fact_rows"] == sum(sizes.values())
+
+
 def test_withdrawal_keeps_only_fingerprints_of_copies(spark, monkeypatch):
     bronze = golden_bronze(spark, "run-1", 1).unionByName(golden_bronze(spark, "run-2", 101))
     wh = Warehouse(spark, fresh_dir(spark, "test-wh"), {"bronze": [bronze]})
