@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from ambulo import spec
-from ambulo.operators import integrity, silver
+from ambulo.operators import facts, integrity, silver
 from ambulo.plans.gold import build_star
 from tests.golden import golden_bronze
 
@@ -67,3 +67,17 @@ def test_long_texts_do_not_make_facts_move(spark):
     texts = star.members["complaint"].select("complaint_key", F.col("chief_complaint_dispatch").alias("text"))
     found = star.fact.select("complaint_key", F.col("encounter_key").alias("silver_id")).join(texts, "complaint_key").join(clean, "silver_id")
     assert found.filter("text = chief_complaint_dispatch").count() == 9000
+
+
+def test_facts_stay_when_lookups_exceed_the_broadcast_threshold(spark, monkeypatch):
+    clean = silver.silver_full(golden_bronze(spark))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all lookups were large
+    try:
+        found = build_star(spark, clean, {}).fact
+        assert "Exchange hash" not in found._jdf.queryExecution().executedPlan().toString()
+        monkeypatch.setattr(facts, "MOST_SENT", 1)
+        moved = build_star(spark, clean, {}).fact
+        assert "Broadcast" not in moved._jdf.queryExecution().executedPlan().toString()
+        assert sorted(found.collect()) == sorted(moved.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
