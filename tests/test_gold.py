@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from ambulo import spec
 from ambulo.operators import facts, integrity, silver
+from ambulo.plans import gold
 from ambulo.plans.gold import build_star
 from tests.golden import golden_bronze
 
@@ -81,3 +82,9 @@ def test_facts_stay_when_lookups_exceed_the_broadcast_threshold(spark, monkeypat
         assert sorted(found.collect()) == sorted(moved.collect())
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_reconciliation_types_rows_once(spark, small):
+    found = gold.summary_fact_reconciliation(spark, small)
+    assert "regexp_replace" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.count() > 0 and found.filter("difference <> 0").count() == 0
