@@ -1,3 +1,4 @@
+import re
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -75,3 +76,9 @@ def test_census_rewrites_each_time_once(spark):
     census = profiling.timestamp_census(rows, ["a", "b"])
     assert census._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") == 1
     assert {tuple(r) for r in census.collect()} == {("a", "iso_date", 1), ("a", "invalid", 1), ("b", "us_12h", 1), ("b", "blank", 1)}
+
+
+def test_seconds_are_added_only_to_times_that_need_them(spark):
+    times = spark.range(1).select(F.lit("2024-01-06 10:00:00").alias("v")).repartition(1).select(parse_timestamp("v").alias("ts"))
+    plan = times._jdf.queryExecution().analyzed().toString()
+    assert re.search(r"CASE WHEN endswith\(.*\) THEN .* ELSE timestampadd\(", plan, re.IGNORECASE)
